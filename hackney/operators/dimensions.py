@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hackney.sources import codes
+
 # Seed spellings that match any borough name containing them.
 ALIAS_NAMES = ["MANHATTAN", "BROOKLYN", "QUEENS"]
 # Tokens that match when both names contain the same one.
@@ -132,3 +134,24 @@ def borough_dimension(boroughs: DataFrame, best_match: DataFrame) -> DataFrame:
 def borough_coordinates(boroughs: DataFrame, coords: DataFrame) -> DataFrame:
     """Attach latitude and longitude to boroughs from a (borough_id, lat, lon) table."""
     return boroughs.join(coords, "borough_id", "left")
+
+
+def star_join(trips: DataFrame, best_match: DataFrame) -> DataFrame:
+    """Trips with code labels, zone names and borough ids; one output row per trip.
+
+    Every dimension is joined on its unique key with a left join, so no trip
+    is lost or repeated. The code tables are literal and the zone table is a
+    small stored file, so the planner broadcasts all of them and the trips are
+    never shuffled.
+    """
+    spark = trips.sparkSession
+    out = trips
+    for name, on in (("vendor", "VendorID"), ("payment_type", "payment_type_id"),
+                     ("rate_code", "RatecodeID"), ("trip_type", "trip_type_id")):
+        rows, key, label = codes.CODE_TABLES[name]
+        out = out.join(codes.code_table(spark, rows, key, label).withColumnRenamed(key, on), on, "left")
+    for role, on in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        z = best_match.select(F.col("location_id").alias(on), F.col("zone").alias(f"{role}_zone"),
+                              F.col("borough_id").alias(f"{role}_borough_id"))
+        out = out.join(z, on, "left")
+    return out

@@ -95,39 +95,46 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, target_path: str, key
 
     Target rows whose key appears in the batch are replaced; the rest of the
     batch is inserted. Only the pickup months present in the batch are read
-    and rewritten. The merged months are first written to a staging folder,
-    then swapped in by dynamic partition overwrite, so a retry after a
-    failure recomputes the same result. Returns the months rewritten.
+    and rewritten. Returns the months rewritten.
+    """
+    return merge_by_key(spark, with_pickup_month(batch), target_path, [key], PARTITION_COL,
+                        staging_root)
+
+
+def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str],
+                 partition_col: str, staging_root: str) -> list:
+    """Upsert ``batch`` into a table partitioned by ``partition_col``, matching on ``keys``.
+
+    A key must never change partition. Only the partitions present in the
+    batch are read and rewritten: the merged partitions are first written to
+    a staging folder, then swapped in by dynamic partition overwrite, so a
+    retry after a failure recomputes the same result.
     """
-    batch = with_pickup_month(batch)
     staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    # Materialise the batch once: it is read for the month list, the merge and the write.
-    write_partitioned(batch, staged_batch, [PARTITION_COL])
+    # Materialise the batch once: it is read for the partition list, the merge and the write.
+    write_partitioned(batch, staged_batch, [partition_col])
     batch = spark.read.parquet(staged_batch)
-    months = [r[0] for r in batch.select(PARTITION_COL).distinct().collect()]
-    if not months:
+    parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not parts:
         remove_own_path(spark, staged_batch)
         return []
-    columns = [c for c in batch.columns if c != PARTITION_COL]
+    columns = [c for c in batch.columns if c != partition_col]
+    staged_merge = None
+    source = batch
     if table_exists(spark, target_path):
-        current = (spark.read.parquet(target_path)
-                   .where(F.col(PARTITION_COL).isin(months)))
-        kept = current.join(batch.select(key), on=key, how="left_anti")
-        merged = kept.select(*columns, PARTITION_COL).unionByName(
-            batch.select(*columns, PARTITION_COL))
+        current = spark.read.parquet(target_path).where(F.col(partition_col).isin(parts))
+        kept = current.join(batch.select(*keys), list(keys), "left_anti")
+        merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
         staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-        write_partitioned(merged, staged_merge, [PARTITION_COL])
+        write_partitioned(merged, staged_merge, [partition_col])
         source = spark.read.parquet(staged_merge)
-    else:
-        staged_merge = None
-        source = batch
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        write_partitioned(source.select(*columns, PARTITION_COL), target_path, [PARTITION_COL])
+        write_partitioned(source.select(*columns, partition_col), target_path, [partition_col])
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     remove_own_path(spark, staged_batch)
     if staged_merge:
         remove_own_path(spark, staged_merge)
-    return months
+    return parts

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Zoneless trip times must never be shifted by a
 # session time zone, and adaptive execution sizes shuffles, splits skewed
 # partitions and turns joins against small tables into broadcasts using
-# runtime statistics.
+# runtime statistics. Constraint propagation is off: the quality rules are long
+# chains of derived predicates, for which inferring constraints grows the plan
+# exponentially, and every filter the jobs need is written out explicitly.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +21,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -33,6 +37,7 @@ def build_session(master: str = "local[*]", app_name: str = "hackney",
     """Create (or reuse) a session with the library's settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -44,17 +49,23 @@ def build_session(master: str = "local[*]", app_name: str = "hackney",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Taken from the SparkContext (which honours ``spark.checkpoint.dir``). The
-    library never invents a machine-local folder; callers that run without a
-    cluster setting (tests, notebooks) must set one first.
+    Taken from the SparkContext, which honours ``spark.checkpoint.dir``. Only
+    a local-mode session without that setting gets a private temporary
+    folder (there, the local disk is the whole cluster); on a cluster the
+    setting is required, because a machine-local folder would be lost with
+    its executor.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hackney-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
