@@ -228,3 +228,182 @@ def ambiguous_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     return ambiguous_keys_of(wh.staged("yellow"), "yellow", wh.as_of).unionByName(
         ambiguous_keys_of(wh.staged("green"), "green", wh.as_of))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# It states the staging and fact rules independently of the DataFrame code;
+# the tests compare both.
+
+STAGE_YELLOW_SQL = """
+SELECT CAST(round(VendorID) AS INTEGER) AS VendorID,
+       CAST(round(RatecodeID) AS INTEGER) AS RatecodeID,
+       CAST(round(PULocationID) AS INTEGER) AS PULocationID,
+       CAST(round(DOLocationID) AS INTEGER) AS DOLocationID,
+       CAST(round(passenger_count) AS INTEGER) AS passenger_count,
+       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee, Airport_fee,
+       CAST(round(payment_type) AS INTEGER) AS payment_type_id,
+       store_and_fwd_flag,
+       tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       source_file
+FROM yellow_trip_records
+"""
+
+_GREEN_JSON = """
+SELECT source_file, record
+FROM green_trip_records
+WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+"""
+
+
+def _json_int(key: str) -> str:
+    return f"CAST(round(TRY_CAST(record->>'$.{key}' AS DOUBLE)) AS INTEGER)"
+
+
+def _json_double(key: str) -> str:
+    return f"TRY_CAST(record->>'$.{key}' AS DOUBLE)"
+
+
+def _json_time(key: str) -> str:
+    return f"make_timestamp(TRY_CAST(record->>'$.{key}' AS BIGINT))"
+
+
+STAGE_GREEN_SQL = f"""
+WITH j AS ({_GREEN_JSON})
+SELECT {_json_int('VendorID')} AS VendorID, {_json_int('RatecodeID')} AS RatecodeID,
+       {_json_int('PULocationID')} AS PULocationID, {_json_int('DOLocationID')} AS DOLocationID,
+       {_json_int('passenger_count')} AS passenger_count,
+       {_json_double('trip_distance')} AS trip_distance, {_json_double('fare_amount')} AS fare_amount,
+       {_json_double('extra')} AS extra, {_json_double('mta_tax')} AS mta_tax,
+       {_json_double('tip_amount')} AS tip_amount, {_json_double('tolls_amount')} AS tolls_amount,
+       {_json_double('improvement_surcharge')} AS improvement_surcharge,
+       {_json_double('total_amount')} AS total_amount,
+       {_json_double('congestion_surcharge')} AS congestion_surcharge,
+       {_json_double('cbd_congestion_fee')} AS cbd_congestion_fee,
+       {_json_int('payment_type')} AS payment_type_id,
+       record->>'$.store_and_fwd_flag' AS store_and_fwd_flag,
+       {_json_time('lpep_pickup_datetime')} AS pickup_datetime,
+       {_json_time('lpep_dropoff_datetime')} AS dropoff_datetime,
+       source_file,
+       {_json_double('trip_type')} AS trip_type_id
+FROM j
+"""
+
+_STAGED_RULES = """
+pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL {extra_required}
+AND pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
+AND trip_distance >= 0 AND fare_amount >= 0 AND total_amount >= 0
+AND passenger_count BETWEEN 1 AND 8
+AND pickup_datetime < dropoff_datetime
+AND pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
+AND dropoff_datetime < TIMESTAMP '2026-07-01 00:00:00'
+"""
+
+_KEY_SQL = """md5(concat_ws('-',
+    coalesce(CAST(VendorID AS VARCHAR), '_null_'),
+    coalesce(CAST(payment_type_id AS VARCHAR), '_null_'),
+    coalesce(CAST(epoch_us(pickup_datetime) AS VARCHAR), '_null_'),
+    coalesce(CAST(epoch_us(dropoff_datetime) AS VARCHAR), '_null_'),
+    coalesce(CAST(passenger_count AS VARCHAR), '_null_'),
+    coalesce(CAST(CAST(round(CAST(tip_amount AS DOUBLE) * 1e8) AS BIGINT) AS VARCHAR), '_null_'),
+    coalesce(CAST(PULocationID AS VARCHAR), '_null_'),
+    coalesce(CAST(DOLocationID AS VARCHAR), '_null_'),
+    coalesce(CAST(CAST(round(fare_per_mile * 1e8) AS BIGINT) AS VARCHAR), '_null_')))"""
+
+YELLOW_PASSING_SQL = f"""
+WITH s AS ({STAGE_YELLOW_SQL}),
+f1 AS (SELECT * FROM s WHERE {_STAGED_RULES.format(extra_required='')}),
+d AS (
+  SELECT * REPLACE (coalesce(RatecodeID, 99) AS RatecodeID,
+                    coalesce(payment_type_id, 5) AS payment_type_id,
+                    coalesce(store_and_fwd_flag, 'N') AS store_and_fwd_flag),
+         date_diff('second', date_trunc('second', pickup_datetime),
+                   date_trunc('second', dropoff_datetime)) AS secs
+  FROM f1),
+f AS (
+  SELECT *, secs / 60.0::DOUBLE AS trip_minutes, secs / 3600.0::DOUBLE AS trip_hours,
+         CASE WHEN trip_distance > 0 AND secs > 0 THEN trip_distance / (secs / 3600.0::DOUBLE) END AS mph,
+         CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile
+  FROM d)
+SELECT {_KEY_SQL} AS yellow_id, CAST(pickup_datetime AS DATE) AS DateID, *
+FROM f
+WHERE trip_distance <= 100 AND secs BETWEEN 60 AND 28800
+  AND (mph IS NULL OR mph BETWEEN 1 AND 80)
+  AND (fare_per_mile IS NULL OR fare_per_mile BETWEEN 0.5 AND 20)
+  AND abs(total_amount - (coalesce(fare_amount, 0) + coalesce(tip_amount, 0)
+      + coalesce(tolls_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+      + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+      + coalesce(cbd_congestion_fee, 0) + coalesce(Airport_fee, 0))) < 0.01
+"""
+
+YELLOW_FACT_SQL = f"""
+WITH p AS ({YELLOW_PASSING_SQL})
+SELECT yellow_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID, passenger_count,
+       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee,
+       payment_type_id, store_and_fwd_flag, pickup_datetime, dropoff_datetime, Airport_fee,
+       trip_minutes, trip_hours, mph, fare_per_mile
+FROM p
+QUALIFY count(*) OVER (PARTITION BY yellow_id) = 1
+"""
+
+
+def _dec(c: str) -> str:
+    return f"CAST(round({c}, 2) AS DECIMAL(10,2)) AS {c}"
+
+
+GREEN_PASSING_SQL = f"""
+WITH s AS ({STAGE_GREEN_SQL}),
+f1 AS (SELECT * FROM s WHERE {_STAGED_RULES.format(extra_required='AND trip_type_id IS NOT NULL')}),
+d AS (
+  SELECT VendorID, coalesce(RatecodeID, 99) AS RatecodeID, PULocationID, DOLocationID,
+         passenger_count, {_dec('trip_distance')}, {_dec('fare_amount')}, {_dec('extra')},
+         {_dec('mta_tax')}, CAST(round(coalesce(tip_amount, 0), 2) AS DECIMAL(10,2)) AS tip_amount,
+         CAST(round(coalesce(tolls_amount, 0), 2) AS DECIMAL(10,2)) AS tolls_amount,
+         {_dec('improvement_surcharge')}, {_dec('total_amount')}, {_dec('congestion_surcharge')},
+         {_dec('cbd_congestion_fee')}, coalesce(payment_type_id, 5) AS payment_type_id,
+         coalesce(store_and_fwd_flag, 'N') AS store_and_fwd_flag, pickup_datetime,
+         dropoff_datetime, TRY_CAST(trip_type_id AS INTEGER) AS trip_type_id,
+         date_diff('second', date_trunc('second', pickup_datetime),
+                   date_trunc('second', dropoff_datetime)) AS secs
+  FROM f1),
+f AS (
+  SELECT *, secs / 60.0::DOUBLE AS trip_minutes, secs / 3600.0::DOUBLE AS trip_hours,
+         CASE WHEN trip_distance > 0 AND secs > 0
+              THEN CAST(trip_distance AS DOUBLE) / (secs / 3600.0::DOUBLE) END AS mph,
+         CASE WHEN trip_distance > 0
+              THEN CAST(fare_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE) END AS fare_per_mile
+  FROM d)
+SELECT {_KEY_SQL} AS green_id, CAST(pickup_datetime AS DATE) AS DateID, *
+FROM f
+WHERE trip_distance <= 100 AND secs BETWEEN 60 AND 28800
+  AND (mph IS NULL OR (trip_distance * 3600 >= secs AND trip_distance * 3600 <= secs * 80))
+  AND (fare_per_mile IS NULL
+       OR (fare_amount >= trip_distance * 0.5 AND fare_amount <= trip_distance * 20))
+  AND total_amount = coalesce(fare_amount, 0) + coalesce(tip_amount, 0)
+      + coalesce(tolls_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+      + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+      + coalesce(cbd_congestion_fee, 0)
+"""
+
+GREEN_FACT_SQL = f"""
+WITH p AS ({GREEN_PASSING_SQL})
+SELECT green_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID, passenger_count,
+       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee,
+       payment_type_id, store_and_fwd_flag, pickup_datetime, dropoff_datetime, trip_type_id,
+       trip_minutes, trip_hours, mph, fare_per_mile
+FROM p
+QUALIFY count(*) OVER (PARTITION BY green_id) = 1
+"""
+
+FACT_HIGH_WATER_MARKS_SQL = f"""
+SELECT 'yellow' AS service,
+       coalesce(max(pickup_datetime), TIMESTAMP '1900-01-01 00:00:00') AS high_water,
+       count(*) AS rows
+FROM ({YELLOW_FACT_SQL})
+UNION ALL
+SELECT 'green', coalesce(max(pickup_datetime), TIMESTAMP '1900-01-01 00:00:00'), count(*)
+FROM ({GREEN_FACT_SQL})
+"""
