@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hackney.operators import dimensions as D
+from hackney.plans.reports import TRIPS_SQL
 from hackney.plans.warehouse import warehouse
+from hackney.sources import codes
 
 STAR_VIEW = "trip_star"
 STAR_COLUMNS = ["service", "VendorID", "payment_type_id", "pickup_datetime", "dropoff_datetime",
@@ -51,3 +53,78 @@ def trip_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     star = D.star_join(wh.trips(), wh.zone_best_match()).select(*STAR_COLUMNS)
     star.createOrReplaceTempView(STAR_VIEW)
     return spark.table(STAR_VIEW)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+BOROUGH_MATCHES_SQL = """
+SELECT z.borough AS zone_borough, b.borough_id,
+       bool_or(upper(trim(z.borough)) = upper(trim(b.borough))) AS exact
+FROM (SELECT DISTINCT borough FROM taxi_zones) z
+JOIN boroughs b ON
+     upper(trim(z.borough)) = upper(trim(b.borough))
+  OR (upper(trim(z.borough)) IN ('MANHATTAN', 'BROOKLYN', 'QUEENS')
+      AND contains(upper(trim(b.borough)), upper(trim(z.borough))))
+  OR (contains(upper(trim(z.borough)), 'BRONX') AND contains(upper(trim(b.borough)), 'BRONX'))
+  OR (contains(upper(trim(z.borough)), 'STATEN') AND contains(upper(trim(b.borough)), 'STATEN'))
+  OR (contains(upper(trim(z.borough)), 'NEWARK') AND contains(upper(trim(b.borough)), 'NEWARK'))
+  OR (length(z.borough) > 3 AND length(b.borough) > 3
+      AND (contains(upper(trim(z.borough)), upper(trim(b.borough)))
+           OR contains(upper(trim(b.borough)), upper(trim(z.borough)))))
+GROUP BY ALL
+"""
+
+ZONE_DIMENSION_SQL = f"""
+SELECT t.location_id, t.zone, t.service_zone, m.borough_id
+FROM taxi_zones t LEFT JOIN ({BOROUGH_MATCHES_SQL}) m ON m.zone_borough = t.borough
+"""
+
+ZONE_BEST_MATCH_SQL = f"""
+WITH m AS ({BOROUGH_MATCHES_SQL}),
+p AS (SELECT zone_borough, min(borough_id) FILTER (WHERE exact) AS exact_id,
+             min(borough_id) AS any_id, count(*) AS candidates FROM m GROUP BY ALL)
+SELECT t.location_id, t.zone, t.service_zone, coalesce(exact_id, any_id) AS borough_id,
+       CASE WHEN exact_id IS NOT NULL THEN 'exact' WHEN any_id IS NOT NULL THEN 'fuzzy' ELSE 'none' END
+           AS match_kind,
+       CAST(coalesce(candidates, 0) AS INTEGER) AS candidates
+FROM taxi_zones t LEFT JOIN p ON p.zone_borough = t.borough
+"""
+
+AMBIGUOUS_ZONE_MATCHES_SQL = f"""
+WITH m AS (SELECT zone_borough, count(*) AS matches, list_sort(list(b.borough)) AS matched_names
+           FROM ({BOROUGH_MATCHES_SQL}) JOIN boroughs b USING (borough_id) GROUP BY zone_borough)
+SELECT t.location_id, t.borough, CAST(coalesce(matches, 0) AS INTEGER) AS matches,
+       coalesce(matched_names, CAST([] AS VARCHAR[])) AS matched_names
+FROM taxi_zones t LEFT JOIN m ON m.zone_borough = t.borough
+WHERE coalesce(matches, 0) <> 1
+"""
+
+BOROUGH_DIMENSION_SQL = f"""
+WITH z AS (SELECT borough_id, count(*) AS zones FROM ({ZONE_BEST_MATCH_SQL})
+           WHERE borough_id IS NOT NULL GROUP BY ALL)
+SELECT b.borough_id, b.borough, b.lat, b.lon, CAST(coalesce(zones, 0) AS INTEGER) AS zones
+FROM boroughs b LEFT JOIN z USING (borough_id)
+"""
+
+
+def _codes_sql(rows, alias: str, key: str, label: str) -> str:
+    values = ", ".join(f"({k}, '{v}')" for k, v in rows)
+    return f"(VALUES {values}) AS {alias}({key}, {label})"
+
+
+TRIP_STAR_SQL = f"""
+SELECT t.service, t.VendorID, t.payment_type_id, t.pickup_datetime, t.dropoff_datetime,
+       t.passenger_count, t.tip_amount, t.PULocationID, t.DOLocationID, t.fare_per_mile,
+       t.total_amount, v.vendor_name, p.payment_type_desc, r.rate_code_desc, tt.trip_type_desc,
+       pz.zone AS pickup_zone, pz.borough_id AS pickup_borough_id,
+       dz.zone AS dropoff_zone, dz.borough_id AS dropoff_borough_id
+FROM ({TRIPS_SQL}) t
+LEFT JOIN {_codes_sql(codes.VENDORS, 'v', 'vendor_id', 'vendor_name')} ON v.vendor_id = t.VendorID
+LEFT JOIN {_codes_sql(codes.PAYMENT_TYPES, 'p', 'payment_type_id', 'payment_type_desc')}
+       ON p.payment_type_id = t.payment_type_id
+LEFT JOIN {_codes_sql(codes.RATE_CODES, 'r', 'rate_code_id', 'rate_code_desc')} ON r.rate_code_id = t.RatecodeID
+LEFT JOIN {_codes_sql(codes.TRIP_TYPES, 'tt', 'trip_type_id', 'trip_type_desc')}
+       ON tt.trip_type_id = t.trip_type_id
+LEFT JOIN ({ZONE_BEST_MATCH_SQL}) pz ON pz.location_id = t.PULocationID
+LEFT JOIN ({ZONE_BEST_MATCH_SQL}) dz ON dz.location_id = t.DOLocationID
+"""

@@ -252,7 +252,7 @@ FROM yellow_trip_records
 _GREEN_JSON = """
 SELECT source_file, record
 FROM green_trip_records
-WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+WHERE CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END
 """
 
 
@@ -268,7 +268,9 @@ def _json_time(key: str) -> str:
     return f"make_timestamp(TRY_CAST(record->>'$.{key}' AS BIGINT))"
 
 
-STAGE_GREEN_SQL = f"""
+def stage_green_sql(extra: str = "") -> str:
+    """Typed green fields of valid JSON-object records; ``extra`` adds raw columns."""
+    return f"""
 WITH j AS ({_GREEN_JSON})
 SELECT {_json_int('VendorID')} AS VendorID, {_json_int('RatecodeID')} AS RatecodeID,
        {_json_int('PULocationID')} AS PULocationID, {_json_int('DOLocationID')} AS DOLocationID,
@@ -285,10 +287,13 @@ SELECT {_json_int('VendorID')} AS VendorID, {_json_int('RatecodeID')} AS Ratecod
        {_json_time('lpep_pickup_datetime')} AS pickup_datetime,
        {_json_time('lpep_dropoff_datetime')} AS dropoff_datetime,
        source_file,
-       {_json_double('trip_type')} AS trip_type_id
+       {_json_double('trip_type')} AS trip_type_id {extra}
 FROM j
 """
 
+
+STAGE_GREEN_SQL = stage_green_sql()
+
 _STAGED_RULES = """
 pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
 AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL {extra_required}
@@ -311,8 +316,10 @@ _KEY_SQL = """md5(concat_ws('-',
     coalesce(CAST(DOLocationID AS VARCHAR), '_null_'),
     coalesce(CAST(CAST(round(fare_per_mile * 1e8) AS BIGINT) AS VARCHAR), '_null_')))"""
 
-YELLOW_PASSING_SQL = f"""
-WITH s AS ({STAGE_YELLOW_SQL}),
+def yellow_passing_sql(staged_sql: str) -> str:
+    """Yellow rows of ``staged_sql`` that pass every rule, keyed, with measures."""
+    return f"""
+WITH s AS ({staged_sql}),
 f1 AS (SELECT * FROM s WHERE {_STAGED_RULES.format(extra_required='')}),
 d AS (
   SELECT * REPLACE (coalesce(RatecodeID, 99) AS RatecodeID,
@@ -337,24 +344,36 @@ WHERE trip_distance <= 100 AND secs BETWEEN 60 AND 28800
       + coalesce(cbd_congestion_fee, 0) + coalesce(Airport_fee, 0))) < 0.01
 """
 
-YELLOW_FACT_SQL = f"""
-WITH p AS ({YELLOW_PASSING_SQL})
-SELECT yellow_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID, passenger_count,
-       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+
+YELLOW_FACT_COLUMNS = """yellow_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID,
+       passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee,
        payment_type_id, store_and_fwd_flag, pickup_datetime, dropoff_datetime, Airport_fee,
-       trip_minutes, trip_hours, mph, fare_per_mile
-FROM p
-QUALIFY count(*) OVER (PARTITION BY yellow_id) = 1
+       trip_minutes, trip_hours, mph, fare_per_mile"""
+
+
+def unambiguous_sql(passing_sql: str, key: str, columns: str, scope: str = "") -> str:
+    """Rows of ``passing_sql`` whose key occurs once (within ``scope``, if given)."""
+    partition = f"{scope}, {key}" if scope else key
+    return f"""
+SELECT {columns}
+FROM ({passing_sql})
+QUALIFY count(*) OVER (PARTITION BY {partition}) = 1
 """
 
 
+YELLOW_PASSING_SQL = yellow_passing_sql(STAGE_YELLOW_SQL)
+YELLOW_FACT_SQL = unambiguous_sql(YELLOW_PASSING_SQL, "yellow_id", YELLOW_FACT_COLUMNS)
+
+
 def _dec(c: str) -> str:
     return f"CAST(round({c}, 2) AS DECIMAL(10,2)) AS {c}"
 
 
-GREEN_PASSING_SQL = f"""
-WITH s AS ({STAGE_GREEN_SQL}),
+def green_passing_sql(staged_sql: str) -> str:
+    """Green rows of ``staged_sql`` that pass every rule, keyed, with measures."""
+    return f"""
+WITH s AS ({staged_sql}),
 f1 AS (SELECT * FROM s WHERE {_STAGED_RULES.format(extra_required='AND trip_type_id IS NOT NULL')}),
 d AS (
   SELECT VendorID, coalesce(RatecodeID, 99) AS RatecodeID, PULocationID, DOLocationID,
@@ -364,7 +383,7 @@ d AS (
          {_dec('improvement_surcharge')}, {_dec('total_amount')}, {_dec('congestion_surcharge')},
          {_dec('cbd_congestion_fee')}, coalesce(payment_type_id, 5) AS payment_type_id,
          coalesce(store_and_fwd_flag, 'N') AS store_and_fwd_flag, pickup_datetime,
-         dropoff_datetime, TRY_CAST(trip_type_id AS INTEGER) AS trip_type_id,
+         dropoff_datetime, TRY_CAST(trip_type_id AS INTEGER) AS trip_type_id, source_file,
          date_diff('second', date_trunc('second', pickup_datetime),
                    date_trunc('second', dropoff_datetime)) AS secs
   FROM f1),
@@ -387,16 +406,16 @@ WHERE trip_distance <= 100 AND secs BETWEEN 60 AND 28800
       + coalesce(cbd_congestion_fee, 0)
 """
 
-GREEN_FACT_SQL = f"""
-WITH p AS ({GREEN_PASSING_SQL})
-SELECT green_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID, passenger_count,
-       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+
+GREEN_FACT_COLUMNS = """green_id, DateID, VendorID, RatecodeID, PULocationID, DOLocationID,
+       passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee,
        payment_type_id, store_and_fwd_flag, pickup_datetime, dropoff_datetime, trip_type_id,
-       trip_minutes, trip_hours, mph, fare_per_mile
-FROM p
-QUALIFY count(*) OVER (PARTITION BY green_id) = 1
-"""
+       trip_minutes, trip_hours, mph, fare_per_mile"""
+
+GREEN_PASSING_SQL = green_passing_sql(STAGE_GREEN_SQL)
+GREEN_FACT_SQL = unambiguous_sql(GREEN_PASSING_SQL, "green_id", GREEN_FACT_COLUMNS)
+
 
 FACT_HIGH_WATER_MARKS_SQL = f"""
 SELECT 'yellow' AS service,
@@ -407,3 +426,235 @@ UNION ALL
 SELECT 'green', coalesce(max(pickup_datetime), TIMESTAMP '1900-01-01 00:00:00'), count(*)
 FROM ({GREEN_FACT_SQL})
 """
+
+_FILE_MONTH_SQL = r"CAST(regexp_extract(source_file, '(\d{4}-\d{2})\.parquet$', 1) || '-01' AS DATE)"
+_SPLIT_SQL = "DATE '2024-01-01'"
+
+
+def _staged_where(staged_sql: str, condition: str) -> str:
+    return f"SELECT * FROM ({staged_sql}) WHERE {condition}"
+
+
+_YELLOW_TARGET_SQL = unambiguous_sql(
+    yellow_passing_sql(_staged_where(STAGE_YELLOW_SQL, f"{_FILE_MONTH_SQL} < {_SPLIT_SQL}")),
+    "yellow_id", YELLOW_FACT_COLUMNS)
+_GREEN_TARGET_SQL = unambiguous_sql(
+    green_passing_sql(_staged_where(STAGE_GREEN_SQL, f"{_FILE_MONTH_SQL} < {_SPLIT_SQL}")),
+    "green_id", GREEN_FACT_COLUMNS)
+
+
+def _after_high_water(staged_sql: str, target_sql: str) -> str:
+    return (f"SELECT * FROM ({staged_sql}) WHERE pickup_datetime > (SELECT coalesce(max(pickup_datetime), "
+            f"TIMESTAMP '1900-01-01 00:00:00') FROM ({target_sql}))")
+
+
+def _merged(target_sql: str, batch_sql: str, key: str) -> str:
+    return f"""
+WITH target AS ({target_sql}), batch AS ({batch_sql})
+SELECT * FROM target WHERE {key} NOT IN (SELECT {key} FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+YELLOW_FACT_INCREMENTAL_SQL = _merged(
+    _YELLOW_TARGET_SQL,
+    unambiguous_sql(yellow_passing_sql(_after_high_water(STAGE_YELLOW_SQL, _YELLOW_TARGET_SQL)),
+                    "yellow_id", YELLOW_FACT_COLUMNS),
+    "yellow_id")
+
+GREEN_FACT_INCREMENTAL_SQL = _merged(
+    _GREEN_TARGET_SQL,
+    f"""SELECT * FROM ({unambiguous_sql(
+        green_passing_sql(_after_high_water(STAGE_GREEN_SQL, _GREEN_TARGET_SQL)),
+        "green_id", GREEN_FACT_COLUMNS)})
+        WHERE green_id NOT IN (SELECT green_id FROM ({_GREEN_TARGET_SQL}))""",
+    "green_id")
+
+LATE_TRIP_BACKFILL_SQL = _merged(
+    _YELLOW_TARGET_SQL,
+    unambiguous_sql(yellow_passing_sql(_staged_where(STAGE_YELLOW_SQL, f"{_FILE_MONTH_SQL} >= {_SPLIT_SQL}")),
+                    "yellow_id", YELLOW_FACT_COLUMNS),
+    "yellow_id")
+
+LATE_ROWS_SKIPPED_SQL = f"""
+WITH b AS ({unambiguous_sql(
+    yellow_passing_sql(_staged_where(STAGE_YELLOW_SQL, f"{_FILE_MONTH_SQL} >= {_SPLIT_SQL}")),
+    "yellow_id", "source_file, pickup_datetime")})
+SELECT source_file, count(*) AS skipped, min(pickup_datetime) AS earliest_pickup
+FROM b
+WHERE pickup_datetime <= (SELECT coalesce(max(pickup_datetime), TIMESTAMP '1900-01-01 00:00:00')
+                          FROM ({_YELLOW_TARGET_SQL}))
+GROUP BY source_file
+"""
+
+
+def _stream_load_sql(passing_sql: str, key: str, columns: str) -> str:
+    per_file = unambiguous_sql(passing_sql, key, f"{columns}, source_file", scope="source_file")
+    return f"""
+SELECT {columns}
+FROM ({per_file})
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY source_file DESC) = 1
+"""
+
+
+YELLOW_STREAM_LOAD_SQL = _stream_load_sql(YELLOW_PASSING_SQL, "yellow_id", YELLOW_FACT_COLUMNS)
+GREEN_STREAM_LOAD_SQL = _stream_load_sql(GREEN_PASSING_SQL, "green_id", GREEN_FACT_COLUMNS)
+
+
+def _ambiguous_keys_sql(service: str, passing_sql: str) -> str:
+    return f"""
+SELECT '{service}' AS service, VendorID, payment_type_id, pickup_datetime, dropoff_datetime,
+       passenger_count, CAST(tip_amount AS DOUBLE) AS tip_amount, PULocationID, DOLocationID,
+       fare_per_mile, count(*) AS copies, count(DISTINCT total_amount) AS distinct_totals
+FROM ({passing_sql})
+GROUP BY VendorID, payment_type_id, pickup_datetime, dropoff_datetime, passenger_count,
+         tip_amount, PULocationID, DOLocationID, fare_per_mile
+HAVING count(*) > 1
+"""
+
+
+def _union_all(*parts: str) -> str:
+    return " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+AMBIGUOUS_TRIP_KEYS_SQL = _union_all(_ambiguous_keys_sql("yellow", YELLOW_PASSING_SQL),
+                                     _ambiguous_keys_sql("green", GREEN_PASSING_SQL))
+
+_OUTCOME_NAMES = ", ".join(f"('{o}')" for o in OUTCOMES)
+
+_YELLOW_OUTCOME_SQL = f"""
+WITH s AS ({STAGE_YELLOW_SQL}),
+d AS (
+  SELECT * REPLACE (coalesce(RatecodeID, 99) AS RatecodeID,
+                    coalesce(payment_type_id, 5) AS payment_type_id),
+         date_diff('second', date_trunc('second', pickup_datetime),
+                   date_trunc('second', dropoff_datetime)) AS secs
+  FROM s),
+f AS (
+  SELECT *, CASE WHEN trip_distance > 0 AND secs > 0 THEN trip_distance / (secs / 3600.0::DOUBLE) END AS mph,
+         CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile
+  FROM d),
+o AS (
+  SELECT *, CASE
+    WHEN NOT coalesce(pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+                      AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL, false) THEN 'required_missing'
+    WHEN NOT coalesce(pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00', false) THEN 'before_2021'
+    WHEN NOT coalesce(trip_distance >= 0 AND fare_amount >= 0 AND total_amount >= 0, false) THEN 'negative'
+    WHEN NOT coalesce(passenger_count BETWEEN 1 AND 8, false) THEN 'passengers'
+    WHEN NOT coalesce(pickup_datetime < dropoff_datetime, false) THEN 'time_order'
+    WHEN NOT coalesce(pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
+                      AND dropoff_datetime < TIMESTAMP '2026-07-01 00:00:00', false) THEN 'future'
+    WHEN NOT coalesce(trip_distance <= 100, false) THEN 'distance'
+    WHEN NOT coalesce(secs BETWEEN 60 AND 28800, false) THEN 'duration'
+    WHEN NOT coalesce(mph IS NULL OR mph BETWEEN 1 AND 80, false) THEN 'speed'
+    WHEN NOT coalesce(fare_per_mile IS NULL OR fare_per_mile BETWEEN 0.5 AND 20, false) THEN 'fare_per_mile'
+    WHEN NOT coalesce(abs(total_amount - (coalesce(fare_amount, 0) + coalesce(tip_amount, 0)
+      + coalesce(tolls_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+      + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+      + coalesce(cbd_congestion_fee, 0) + coalesce(Airport_fee, 0))) < 0.01, false) THEN 'total_mismatch'
+    END AS rule
+  FROM f)
+SELECT *, CASE WHEN rule IS NULL THEN {_KEY_SQL} END AS k FROM o
+"""
+
+_GREEN_OUTCOME_SQL = f"""
+WITH s AS (SELECT *, true AS valid FROM ({STAGE_GREEN_SQL})),
+d AS (
+  SELECT *, coalesce(payment_type_id, 5) AS pay,
+         TRY_CAST(round(trip_distance, 2) AS DECIMAL(10,2)) AS r_dist,
+         TRY_CAST(round(fare_amount, 2) AS DECIMAL(10,2)) AS r_fare,
+         TRY_CAST(round(coalesce(tip_amount, 0), 2) AS DECIMAL(10,2)) AS r_tip,
+         TRY_CAST(round(coalesce(tolls_amount, 0), 2) AS DECIMAL(10,2)) AS r_tolls,
+         TRY_CAST(round(extra, 2) AS DECIMAL(10,2)) AS r_extra,
+         TRY_CAST(round(mta_tax, 2) AS DECIMAL(10,2)) AS r_mta,
+         TRY_CAST(round(improvement_surcharge, 2) AS DECIMAL(10,2)) AS r_imp,
+         TRY_CAST(round(congestion_surcharge, 2) AS DECIMAL(10,2)) AS r_cong,
+         TRY_CAST(round(cbd_congestion_fee, 2) AS DECIMAL(10,2)) AS r_cbd,
+         TRY_CAST(round(total_amount, 2) AS DECIMAL(10,2)) AS r_total,
+         date_diff('second', date_trunc('second', pickup_datetime),
+                   date_trunc('second', dropoff_datetime)) AS secs
+  FROM s),
+f AS (
+  SELECT *, CASE WHEN r_dist > 0 AND secs > 0 THEN CAST(r_dist AS DOUBLE) / (secs / 3600.0::DOUBLE) END AS mph,
+         CASE WHEN r_dist > 0 THEN CAST(r_fare AS DOUBLE) / CAST(r_dist AS DOUBLE) END AS fpm
+  FROM d),
+o AS (
+  SELECT *, CASE
+    WHEN NOT coalesce(pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+                      AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+                      AND trip_type_id IS NOT NULL, false) THEN 'required_missing'
+    WHEN NOT coalesce(pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00', false) THEN 'before_2021'
+    WHEN NOT coalesce(trip_distance >= 0 AND fare_amount >= 0 AND total_amount >= 0, false) THEN 'negative'
+    WHEN NOT coalesce(passenger_count BETWEEN 1 AND 8, false) THEN 'passengers'
+    WHEN NOT coalesce(pickup_datetime < dropoff_datetime, false) THEN 'time_order'
+    WHEN NOT coalesce(pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
+                      AND dropoff_datetime < TIMESTAMP '2026-07-01 00:00:00', false) THEN 'future'
+    WHEN NOT coalesce(r_dist <= 100, false) THEN 'distance'
+    WHEN NOT coalesce(secs BETWEEN 60 AND 28800, false) THEN 'duration'
+    WHEN NOT coalesce(mph IS NULL OR (r_dist * 3600 >= secs AND r_dist * 3600 <= secs * 80), false) THEN 'speed'
+    WHEN NOT coalesce(fpm IS NULL OR (r_fare >= r_dist * 0.5 AND r_fare <= r_dist * 20), false) THEN 'fare_per_mile'
+    WHEN NOT coalesce(r_total = coalesce(r_fare, 0) + r_tip + r_tolls + coalesce(r_extra, 0)
+      + coalesce(r_mta, 0) + coalesce(r_imp, 0) + coalesce(r_cong, 0) + coalesce(r_cbd, 0), false)
+      THEN 'total_mismatch'
+    END AS rule
+  FROM f)
+SELECT * REPLACE (pay AS payment_type_id, r_tip AS tip_amount),
+       CASE WHEN rule IS NULL THEN md5(concat_ws('-',
+    coalesce(CAST(VendorID AS VARCHAR), '_null_'), coalesce(CAST(pay AS VARCHAR), '_null_'),
+    coalesce(CAST(epoch_us(pickup_datetime) AS VARCHAR), '_null_'),
+    coalesce(CAST(epoch_us(dropoff_datetime) AS VARCHAR), '_null_'),
+    coalesce(CAST(passenger_count AS VARCHAR), '_null_'),
+    coalesce(CAST(CAST(round(CAST(r_tip AS DOUBLE) * 1e8) AS BIGINT) AS VARCHAR), '_null_'),
+    coalesce(CAST(PULocationID AS VARCHAR), '_null_'), coalesce(CAST(DOLocationID AS VARCHAR), '_null_'),
+    coalesce(CAST(CAST(round(fpm * 1e8) AS BIGINT) AS VARCHAR), '_null_'))) END AS k
+FROM o
+"""
+
+
+def _funnel_sql(service: str, outcome_sql: str, unparsed_sql: str | None) -> str:
+    names = _OUTCOME_NAMES + (", ('unparsed')" if unparsed_sql else "")
+    unparsed = f"UNION ALL SELECT 'unparsed', count(*) FROM ({unparsed_sql})" if unparsed_sql else ""
+    return f"""
+WITH o AS ({outcome_sql}),
+c AS (SELECT CASE WHEN rule IS NOT NULL THEN rule
+                  WHEN count(*) OVER (PARTITION BY k) > 1 THEN 'repeated_key' ELSE 'kept' END AS outcome
+      FROM o),
+n AS (SELECT outcome, count(*) AS rows FROM c GROUP BY outcome {unparsed})
+SELECT '{service}' AS service, l.outcome, coalesce(n.rows, 0) AS rows
+FROM (VALUES {names}) AS l(outcome) LEFT JOIN n USING (outcome)
+"""
+
+
+_GREEN_UNPARSED_SQL = """SELECT * FROM green_trip_records
+WHERE NOT CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END"""
+
+REJECTION_FUNNEL_SQL = _union_all(_funnel_sql("yellow", _YELLOW_OUTCOME_SQL, None),
+                                  _funnel_sql("green", _GREEN_OUTCOME_SQL, _GREEN_UNPARSED_SQL))
+
+
+def _quarantine_sql(service: str, outcome_sql: str, record: str) -> str:
+    return f"""
+WITH o AS ({outcome_sql}),
+c AS (SELECT *, CASE WHEN rule IS NOT NULL THEN rule
+                     WHEN count(*) OVER (PARTITION BY k) > 1 THEN 'repeated_key' END AS reason
+      FROM o)
+SELECT '{service}' AS service, source_file, reason, pickup_datetime, dropoff_datetime,
+       PULocationID, DOLocationID, CAST(trip_distance AS DOUBLE) AS trip_distance,
+       CAST(total_amount AS DOUBLE) AS total_amount, {record} AS record
+FROM c WHERE reason IS NOT NULL
+"""
+
+
+_GREEN_OUTCOME_WITH_TEXT_SQL = _GREEN_OUTCOME_SQL.replace(
+    f"WITH s AS (SELECT *, true AS valid FROM ({STAGE_GREEN_SQL})),",
+    f"WITH s AS (SELECT *, true AS valid FROM ({stage_green_sql(', record AS record_text')})),")
+
+REJECTED_TRIP_QUARANTINE_SQL = _union_all(
+    _quarantine_sql("yellow", _YELLOW_OUTCOME_SQL, "CAST(NULL AS VARCHAR)"),
+    _quarantine_sql("green", _GREEN_OUTCOME_WITH_TEXT_SQL, "record_text"),
+    f"""SELECT 'green' AS service, source_file, 'unparsed' AS reason,
+               CAST(NULL AS TIMESTAMP) AS pickup_datetime, CAST(NULL AS TIMESTAMP) AS dropoff_datetime,
+               CAST(NULL AS INTEGER) AS PULocationID, CAST(NULL AS INTEGER) AS DOLocationID,
+               CAST(NULL AS DOUBLE) AS trip_distance, CAST(NULL AS DOUBLE) AS total_amount, record
+        FROM ({_GREEN_UNPARSED_SQL})""")

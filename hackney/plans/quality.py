@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import file_month, month_start
 from hackney.operators import checks as C
 from hackney.operators.rules import SERVICES
+from hackney.plans.facts import GREEN_FACT_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, YELLOW_FACT_SQL
 from hackney.plans.warehouse import TripWarehouse, warehouse
+from hackney.sources import codes
 
 MODEL_SERVICE = {"yellow": "yellow", "green": "green", "yellow_source": "yellow",
                  "green_source": "green"}
@@ -143,3 +145,129 @@ def file_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                            "earlier", "later", "min_pickup", "max_pickup")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_MODEL_SQL = {"yellow": YELLOW_FACT_SQL, "green": GREEN_FACT_SQL,
+              "yellow_source": STAGE_YELLOW_SQL, "green_source": STAGE_GREEN_SQL}
+
+
+def _union_all(parts: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+NULL_VIOLATIONS_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM ({_MODEL_SQL[m]})"
+    for m in (*C.FACT_MODELS, *C.SOURCE_MODELS) for c in C.NOT_NULL_COLUMNS[m]])
+
+_CODE_KEYS = {name: ", ".join(str(k) for k in codes.label_map(name))
+              for name in ("vendor", "rate_code", "payment_type", "trip_type")}
+
+
+def _parent_sql(parent: str) -> str:
+    if parent == "zone":
+        return "SELECT location_id FROM taxi_zones"
+    return f"SELECT unnest([{_CODE_KEYS[parent]}])"
+
+
+RELATIONSHIP_VIOLATIONS_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS INTEGER) AS value, count(*) AS rows "
+    f"FROM ({_MODEL_SQL[m]}) WHERE {c} IS NOT NULL AND {c} NOT IN ({_parent_sql(p)}) GROUP BY {c}"
+    for m in C.FACT_MODELS for c, p in C.RELATIONSHIP_COLUMNS[m].items()])
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+
+
+UNACCEPTED_CODE_VALUES_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM ({_MODEL_SQL[m]}) WHERE {c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)}) GROUP BY {c}"
+    for m in C.FACT_MODELS for c, v in C.ACCEPTED_VALUES[m].items()])
+
+
+def _total_expression(model: str) -> str:
+    parts = " + ".join(C.TOTAL_PARTS[model]) + (" + coalesce(Airport_fee, 0)" if model == "yellow" else "")
+    return f"abs(total_amount - ({parts})) < 0.01"
+
+
+_EXPRESSIONS = {m: [("pickup_datetime", "pickup_datetime <= TIMESTAMP '2026-07-01 00:00:00'"),
+                    ("dropoff_datetime", "dropoff_datetime <= TIMESTAMP '2026-07-01 00:00:00'"),
+                    ("total_amount", _total_expression(m))] for m in C.FACT_MODELS}
+
+EXPRESSION_VIOLATIONS_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE NOT ({e})) AS violations "
+    f"FROM ({_MODEL_SQL[m]})"
+    for m in C.FACT_MODELS for c, e in _EXPRESSIONS[m]])
+
+
+def _range_sql(c: str, lo, hi) -> str:
+    if hi is None:
+        return f"{c} >= {lo}"
+    return f"{c} BETWEEN {lo} AND {hi}"
+
+
+VALUE_RANGE_VIOLATIONS_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE NOT ({_range_sql(c, lo, hi)})) AS violations FROM ({_MODEL_SQL[m]})"
+    for m in C.FACT_MODELS for c, lo, hi in C._value_ranges(m)])
+
+_RELATIONSHIP_CHECKS = _union_all([f"SELECT '{m}' AS model, '{c}' AS column_name"
+                                   for m in C.FACT_MODELS for c in C.RELATIONSHIP_COLUMNS[m]])
+_ACCEPTED_CHECKS = _union_all([f"SELECT '{m}' AS model, '{c}' AS column_name"
+                               for m in C.FACT_MODELS for c in C.ACCEPTED_VALUES[m]])
+
+QUALITY_CHECK_SUITE_SQL = f"""
+WITH r AS ({RELATIONSHIP_VIOLATIONS_SQL}), a AS ({UNACCEPTED_CODE_VALUES_SQL}),
+checks AS (
+  SELECT model, column_name, 'not_null' AS check_type, nulls AS failures FROM ({NULL_VIOLATIONS_SQL})
+  UNION ALL
+  SELECT l.model, l.column_name, 'relationships', coalesce(sum(r.rows), 0)
+  FROM ({_RELATIONSHIP_CHECKS}) l LEFT JOIN r USING (model, column_name) GROUP BY ALL
+  UNION ALL
+  SELECT l.model, l.column_name, 'accepted_values', coalesce(sum(a.rows), 0)
+  FROM ({_ACCEPTED_CHECKS}) l LEFT JOIN a USING (model, column_name) GROUP BY ALL
+  UNION ALL
+  SELECT model, column_name, 'expression_is_true', violations FROM ({EXPRESSION_VIOLATIONS_SQL})
+  UNION ALL
+  SELECT model, column_name, 'between', violations FROM ({VALUE_RANGE_VIOLATIONS_SQL})
+  UNION ALL
+  SELECT 'yellow', 'yellow_id', 'unique', count(*) FROM (
+    SELECT yellow_id FROM ({YELLOW_FACT_SQL}) WHERE yellow_id IS NOT NULL
+    GROUP BY yellow_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'green', 'green_id', 'unique', count(*) FROM (
+    SELECT green_id FROM ({GREEN_FACT_SQL}) WHERE green_id IS NOT NULL
+    GROUP BY green_id HAVING count(*) > 1))
+SELECT model, column_name, check_type, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM checks
+"""
+
+ZONE_ID_IN_RANGE_SQL = _union_all([
+    f"SELECT '{s}' AS service, '{c}' AS column_name, {c} AS value, count(*) AS rows "
+    f"FROM ({sql}) WHERE {c} IS NOT NULL AND ({c} < (SELECT min(location_id) FROM taxi_zones) "
+    f"OR {c} > (SELECT max(location_id) FROM taxi_zones)) GROUP BY {c}"
+    for s, sql in (("yellow", STAGE_YELLOW_SQL), ("green", STAGE_GREEN_SQL))
+    for c in ("PULocationID", "DOLocationID")])
+
+FEED_FRESHNESS_SQL = _union_all([
+    f"""SELECT '{s}' AS service, latest_pickup,
+       CAST(floor(date_diff('second', latest_pickup, TIMESTAMP '2026-07-01 00:00:00') / 86400) AS INTEGER)
+           AS lag_days,
+       latest_pickup IS NULL OR floor(date_diff('second', latest_pickup,
+           TIMESTAMP '2026-07-01 00:00:00') / 86400) > 45 AS stale
+FROM (SELECT max(pickup_datetime) AS latest_pickup FROM ({sql}))"""
+    for s, sql in (("yellow", YELLOW_FACT_SQL), ("green", GREEN_FACT_SQL))])
+
+_FILE_MONTH = r"CAST(regexp_extract(source_file, '(\d{4}-\d{2})\.parquet$', 1) || '-01' AS DATE)"
+
+FILE_MONTH_RECONCILIATION_SQL = _union_all([
+    f"""SELECT '{s}' AS service, source_file, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(date_trunc('month', pickup_datetime) AS DATE) = {_FILE_MONTH}) AS in_month,
+       count(*) FILTER (WHERE CAST(date_trunc('month', pickup_datetime) AS DATE) < {_FILE_MONTH}) AS earlier,
+       count(*) FILTER (WHERE CAST(date_trunc('month', pickup_datetime) AS DATE) > {_FILE_MONTH}) AS later,
+       min(pickup_datetime) AS min_pickup, max(pickup_datetime) AS max_pickup
+FROM ({sql}) GROUP BY source_file"""
+    for s, sql in (("yellow", STAGE_YELLOW_SQL), ("green", STAGE_GREEN_SQL))])

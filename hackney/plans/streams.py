@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hackney.operators.loading import read_fact
 from hackney.operators.rules import SERVICES
+from hackney.plans.facts import STAGE_GREEN_SQL, STAGE_YELLOW_SQL
 from hackney.plans.warehouse import warehouse
 from hackney.sources.tables import TRIP_TABLES, stream_glob
 from hackney.streaming import hourly
@@ -53,3 +54,18 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     if q.exception():
         raise q.exception()
     return hourly.read_hourly(spark, out)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+STREAM_HOURLY_VOLUME_SQL = f"""
+WITH r AS (SELECT 'yellow' AS service, pickup_datetime, total_amount FROM ({STAGE_YELLOW_SQL})
+           UNION ALL
+           SELECT 'green', pickup_datetime, total_amount FROM ({STAGE_GREEN_SQL}))
+SELECT service, date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS records,
+       CAST(sum(coalesce(total_amount, 0)) AS DOUBLE) AS total_amount_sum
+FROM r
+WHERE pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
+  AND pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY ALL
+"""

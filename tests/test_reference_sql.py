@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hackney.plans import facts, reports
+from hackney.plans import dimensions, facts, ingest, quality, reports, streams
 from tests.conftest import data_dir, duck_for
 from tests.frames import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -44,6 +44,38 @@ CASES = {
                                   reports.EFFICIENCY_BY_PICKUP_ZONE_SQL),
     "fare_compliance": (reports.fare_compliance, reports.FARE_COMPLIANCE_SQL),
     "volume_anomalies": (reports.volume_anomalies, reports.VOLUME_ANOMALIES_SQL),
+    "yellow_fact_incremental": (facts.yellow_fact_incremental, facts.YELLOW_FACT_INCREMENTAL_SQL),
+    "green_fact_incremental": (facts.green_fact_incremental, facts.GREEN_FACT_INCREMENTAL_SQL),
+    "late_trip_backfill": (facts.late_trip_backfill, facts.LATE_TRIP_BACKFILL_SQL),
+    "late_rows_skipped": (facts.late_rows_skipped, facts.LATE_ROWS_SKIPPED_SQL),
+    "yellow_stream_load": (streams.yellow_stream_load, facts.YELLOW_STREAM_LOAD_SQL),
+    "green_stream_load": (streams.green_stream_load, facts.GREEN_STREAM_LOAD_SQL),
+    "stream_hourly_volume": (streams.stream_hourly_volume, streams.STREAM_HOURLY_VOLUME_SQL),
+    "ambiguous_trip_keys": (facts.ambiguous_trip_keys, facts.AMBIGUOUS_TRIP_KEYS_SQL),
+    "rejection_funnel": (facts.rejection_funnel, facts.REJECTION_FUNNEL_SQL),
+    "rejected_trip_quarantine": (facts.rejected_trip_quarantine, facts.REJECTED_TRIP_QUARANTINE_SQL),
+    "null_violations": (quality.null_violations, quality.NULL_VIOLATIONS_SQL),
+    "relationship_violations": (quality.relationship_violations, quality.RELATIONSHIP_VIOLATIONS_SQL),
+    "unaccepted_code_values": (quality.unaccepted_code_values, quality.UNACCEPTED_CODE_VALUES_SQL),
+    "expression_violations": (quality.expression_violations, quality.EXPRESSION_VIOLATIONS_SQL),
+    "value_range_violations": (quality.value_range_violations, quality.VALUE_RANGE_VIOLATIONS_SQL),
+    "quality_check_suite": (quality.quality_check_suite, quality.QUALITY_CHECK_SUITE_SQL),
+    "zone_id_in_range": (quality.zone_id_in_range, quality.ZONE_ID_IN_RANGE_SQL),
+    "feed_freshness": (quality.feed_freshness, quality.FEED_FRESHNESS_SQL),
+    "file_month_reconciliation": (quality.file_month_reconciliation,
+                                  quality.FILE_MONTH_RECONCILIATION_SQL),
+    "landing_inventory": (ingest.landing_inventory, ingest.LANDING_INVENTORY_SQL),
+    "undersized_files": (ingest.undersized_files, ingest.UNDERSIZED_FILES_SQL),
+    "missing_months": (ingest.missing_months, ingest.MISSING_MONTHS_SQL),
+    "files_to_load": (ingest.files_to_load, ingest.FILES_TO_LOAD_SQL),
+    "record_key_profile": (ingest.record_key_profile, ingest.RECORD_KEY_PROFILE_SQL),
+    "raw_trip_landing": (ingest.raw_trip_landing, ingest.RAW_TRIP_LANDING_SQL),
+    "zone_dimension_build": (dimensions.zone_dimension_build, dimensions.ZONE_DIMENSION_SQL),
+    "zone_borough_best_match": (dimensions.zone_borough_best_match, dimensions.ZONE_BEST_MATCH_SQL),
+    "ambiguous_zone_matches": (dimensions.ambiguous_zone_matches,
+                               dimensions.AMBIGUOUS_ZONE_MATCHES_SQL),
+    "borough_dimension_build": (dimensions.borough_dimension_build, dimensions.BOROUGH_DIMENSION_SQL),
+    "trip_star_build": (dimensions.trip_star_build, dimensions.TRIP_STAR_SQL),
 }
 
 
