@@ -27,9 +27,14 @@ def timestamp_to_micros(c: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ts(EPOCH_TEXT), col(c))
 
 
+def round_half_away(x: Column) -> Column:
+    """Round a double to a whole number, halves away from zero, in plain arithmetic."""
+    return F.signum(x) * F.floor(F.abs(x) + F.lit(0.5))
+
+
 def round_to_int(c: str | Column) -> Column:
     """Round half away from zero, then narrow to int (NULL when out of range)."""
-    return F.round(col(c).cast("double"), 0).try_cast("int")
+    return round_half_away(col(c).cast("double")).try_cast("int")
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -59,7 +64,7 @@ def money(c: str | Column) -> Column:
 
 def scaled_int(c: str | Column, scale: float = 1e8) -> Column:
     """A number as an integer at a fixed number of decimals, for stable rendering."""
-    return F.round(col(c).cast("double") * F.lit(scale), 0).try_cast("bigint")
+    return round_half_away(col(c).cast("double") * F.lit(scale)).try_cast("bigint")
 
 
 def key_part(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, NumericType
+from pyspark.sql.types import DataType, IntegralType, LongType, NumericType
 
 from hackney.functions.columns import micros_to_timestamp, round_to_int
 
@@ -44,6 +44,8 @@ def _as_int(df: DataFrame, name: str) -> Column:
     c = _field(df, name)
     if c is None:
         return F.lit(None).cast("int")
+    if isinstance(_type_of(df, name), IntegralType):
+        return c.try_cast("int")
     if isinstance(_type_of(df, name), NumericType):
         return round_to_int(c)
     return round_to_int(c.try_cast("double"))
@@ -110,11 +112,22 @@ def green_fields() -> dict[str, Column]:
     return cols
 
 
+def evaluate_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` so that each is computed exactly once per row.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions into the predicates, so every rule that reads a parsed field
+    would parse the JSON record again. Producing the fields from a one-row
+    generator keeps later predicates above it: the record is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def stage_green(raw: DataFrame) -> DataFrame:
     """Typed projection of green JSON records that are valid JSON objects."""
     cols = green_fields()
-    return (parse_records(raw).where("_valid")
-            .select(*[cols[name].alias(name) for name in GREEN_STAGED]))
+    return evaluate_once(parse_records(raw).where("_valid"),
+                         [cols[name].alias(name) for name in GREEN_STAGED])
 
 
 def green_quarantine(raw: DataFrame) -> DataFrame:
@@ -125,9 +138,8 @@ def green_quarantine(raw: DataFrame) -> DataFrame:
 def stage_green_with_validity(raw: DataFrame) -> DataFrame:
     """All green rows, staged fields NULL for invalid ones, plus ``_valid`` and ``record``."""
     cols = green_fields()
-    parsed = parse_records(raw)
-    return parsed.select(*[cols[name].alias(name) for name in GREEN_STAGED],
-                         F.col("_valid"), F.col("record"))
+    return evaluate_once(parse_records(raw), [*[cols[name].alias(name) for name in GREEN_STAGED],
+                                               F.col("_valid"), F.col("record")])
 
 
 def stage(raw: DataFrame, service: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TRIP_TABLES = {"yellow": "yellow_trip_records", "green": "green_trip_records"}
 
@@ -21,5 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    written as one big row group is read by one task. When a scan has fewer
+    partitions than the default parallelism, its rows are dealt round-robin
+    to every core and passed through a one-row generator, which keeps later
+    filters from being pushed back into the single scan task. A landing area
+    of many monthly files already yields enough splits and is left alone, so
+    its filters still reach the Parquet reader.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.repartition(parallelism).select(F.inline(F.array(F.struct(*cols))))
+
+
 def raw_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    return read_table(spark, data_dir, TRIP_TABLES[service])
+    """A raw trip table, spread so that typing and rules run on every core."""
+    return spread(read_table(spark, data_dir, TRIP_TABLES[service]))
