@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.columns import ts
+from hackney.functions.literals import inline_table
 from hackney.operators.rules import DEFAULT_AS_OF
 from hackney.sources import codes
 
@@ -238,7 +239,7 @@ def relationship_detail(df: DataFrame, model: str, zones: DataFrame) -> DataFram
         if parent == "zone":
             p = zones.select(F.lit(c).alias("column_name"), F.col("location_id").cast("int").alias("value"))
         else:
-            p = spark.createDataFrame([(c, k) for k in codes.label_map(parent)],
+            p = inline_table(spark, [(c, k) for k in codes.label_map(parent)],
                                       "column_name string, value int")
         parents = p if parents is None else parents.unionByName(p)
     return (counts.join(parents.distinct(), ["column_name", "value"], "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.columns import point_latitude, point_longitude
+from hackney.functions.literals import inline_table
 
 INSTANCE_OF = "instance_of"
 SUBCLASS_OF = "subclass_of"
@@ -35,7 +36,7 @@ def class_closure(triples: DataFrame, root: str, max_rounds: int = 10_000) -> Da
     spark = triples.sparkSession
     sub = edges(triples, SUBCLASS_OF).select(F.col("subject").alias("class"),
                                              F.col("object").alias("parent"))
-    frontier = spark.createDataFrame([(root, 0)], "class string, depth int")
+    frontier = inline_table(spark, [(root, 0)], "class string, depth int")
     visited = frontier
     for _ in range(max_rounds):
         step = (sub.join(frontier.withColumnRenamed("class", "parent"), "parent")
@@ -105,7 +106,7 @@ def entity_coordinates(triples: DataFrame, ids: list[str], lang: str = "en") ->
     """Coordinates and labels of listed entities; one NULL-coordinate row when they have none."""
     spark = triples.sparkSession
     triples = triples.distinct()
-    wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "entity string")
+    wanted = inline_table(spark, [(i,) for i in dict.fromkeys(ids)], "entity string")
     coords = coordinates(triples).join(wanted, "entity", "left_semi")
     rows = wanted.join(coords, "entity", "left")
     return with_label(rows, "entity", english_labels(triples, lang), "label").select(

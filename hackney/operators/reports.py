@@ -448,8 +448,10 @@ def fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def distinct_routes_estimate(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct routes and pickup zones per service and month."""
+    # Both ids are ints, so (pickup << 32) + dropoff identifies a route in one long.
     route = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(),
-                   F.struct("PULocationID", "DOLocationID"))
+                   F.shiftleft(F.col("PULocationID").cast("long"), 32)
+                   + F.col("DOLocationID").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
     return trips.groupBy("service", month_start("pickup_datetime").alias("month")).agg(
         trips_count(), F.approx_count_distinct(route, rsd).alias("routes"),
         F.approx_count_distinct("PULocationID", rsd).alias("pickup_zones"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.columns import file_month
+from hackney.functions.literals import inline_table
 from hackney.operators import staging
 from hackney.operators.facts import ambiguous_trip_keys as ambiguous_keys_of
 from hackney.operators.facts import build_fact, repeated_keys, trip_key
@@ -176,7 +177,7 @@ def rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                   .select(F.col("_rule").alias("outcome"), F.lit(1).cast("long").alias("n")))
         counts = per_key.unionByName(failed).groupBy("outcome").agg(F.sum("n").alias("rows"))
         names = OUTCOMES + (["unparsed"] if service == "green" else [])
-        listed = spark.createDataFrame([(o,) for o in names], "outcome string")
+        listed = inline_table(spark, [(o,) for o in names], "outcome string")
         result = (listed.join(counts, "outcome", "left")
                   .select(F.lit(service).alias("service"), "outcome",
                           F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))

@@ -27,10 +27,19 @@ def raw_trip_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     not parse are kept as text. Returns rows landed per file.
     """
     wh = warehouse(spark, data_dir)
-    landed = L.land_typed(wh.raw("yellow"), "yellow").unionByName(L.land_json(wh.raw("green"), "green"))
+    yellow = wh.raw("yellow")
+    landed = L.land_typed(yellow, "yellow").unionByName(L.land_json(wh.raw("green"), "green"))
     path = wh.path(f"raw_trips-{uuid.uuid4().hex}")
-    write_partitioned(landed, path, ["service", "file_month"])
-    return L.landing_report(spark.read.parquet(path))
+    # The raw archive is written once and read whole by staging; shredding
+    # variant fields into typed columns at write time would not pay off.
+    previous = spark.conf.get("spark.sql.variant.writeShredding.enabled")
+    spark.conf.set("spark.sql.variant.writeShredding.enabled", "false")
+    try:
+        write_partitioned(landed, path, ["service", "file_month"])
+    finally:
+        spark.conf.set("spark.sql.variant.writeShredding.enabled", previous)
+    yellow_keys = len([c for c in yellow.columns if c != "source_file"])
+    return L.landing_report(spark.read.parquet(path), {"yellow": yellow_keys})
 
 
 def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hackney.functions.literals import inline_table
+
 # Vendor (technology provider) codes and names.
 VENDORS = [
     (1, "Creative Mobile Technologies, LLC"),
@@ -55,7 +57,7 @@ CODE_TABLES = {
 
 def code_table(spark: SparkSession, rows: list[tuple[int, str]], key: str, label: str) -> DataFrame:
     """One literal relation of (code, label) rows."""
-    return spark.createDataFrame(rows, f"{key} int, {label} string")
+    return inline_table(spark, rows, f"{key} int, {label} string")
 
 
 def code_dimension(df: DataFrame, key: str, label: str) -> DataFrame:

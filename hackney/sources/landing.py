@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.columns import file_month
+from hackney.functions.literals import inline_table
 
 MONTHLY_FILE = r"^(?:.*/)?([^/]+)/([^/]+)_(\d{4})-(\d{2})\.parquet$"
 
@@ -67,7 +68,7 @@ def missing_months(listing: DataFrame, as_of: datetime.date, years_back: int = 5
     """Feed months expected over the last ``years_back`` years that have no monthly file."""
     first, last = expected_month_range(as_of, years_back)
     spark = listing.sparkSession
-    expected = (spark.createDataFrame([(f,) for f in (feeds or DEFAULT_FEEDS)], "feed string")
+    expected = (inline_table(spark, [(f,) for f in (feeds or DEFAULT_FEEDS)], "feed string")
                 .select("feed", F.explode(F.sequence(F.lit(first), F.lit(last),
                                                      F.expr("interval 1 month"))).alias("month")))
     present = monthly_files(listing).select("feed", "month")
@@ -122,17 +123,28 @@ def is_object(record: Column) -> Column:
     return record_keys(record).isNotNull()
 
 
-def landing_report(landed: DataFrame) -> DataFrame:
-    """Per (service, source_file): records, records that are JSON objects, distinct key names."""
+def landing_report(landed: DataFrame, typed_keys: dict[str, int] | None = None) -> DataFrame:
+    """Per (service, source_file): records, records that are objects, distinct key names.
+
+    ``typed_keys`` gives the key count of services landed from typed columns:
+    every one of their records is an object with all of the feed's columns,
+    so their keys need not be read back record by record.
+    """
+    typed_keys = typed_keys or {}
+    typed = F.col("service").isin(list(typed_keys))
     per_file = landed.groupBy("service", "source_file", "file_month").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(is_object(F.col("record"))).alias("parsed"))
-    keys = (landed.select("service", "source_file", F.explode(F.map_keys(record_keys(F.col("record"))))
-                          .alias("key"))
+        F.count_if(typed | is_object(F.col("record"))).alias("parsed"))
+    keys = (landed.where(~typed)
+            .select("service", "source_file", F.explode(F.map_keys(record_keys(F.col("record"))))
+                    .alias("key"))
             .groupBy("service", "source_file").agg(F.count_distinct("key").cast("int").alias("distinct_keys")))
+    fixed = F.lit(None).cast("int")
+    for service, n in typed_keys.items():
+        fixed = F.when(F.col("service") == service, F.lit(n)).otherwise(fixed)
     return (per_file.join(keys, ["service", "source_file"], "left")
             .select("service", "source_file", "file_month", "records", "parsed",
-                    F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys")))
+                    F.coalesce("distinct_keys", fixed, F.lit(0)).alias("distinct_keys")))
 
 
 def record_key_profile(raw: DataFrame, text_col: str = "record") -> DataFrame:

@@ -22,6 +22,7 @@ from hackney.operators import staging
 from hackney.operators.facts import build_fact
 from hackney.operators.loading import merge_into_fact
 from hackney.operators.rules import DEFAULT_AS_OF, SERVICES
+from hackney.sources.tables import spread
 
 
 def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
@@ -35,6 +36,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, service: str, target_path:
                quarantine_path: str | None = None, batch_id: int = 0) -> list:
     """Load one micro-batch of raw records into the fact; returns the months rewritten."""
     svc = SERVICES[service]
+    batch = spread(batch)
     if service == "green":
         parsed = staging.stage_green_with_validity(batch)
         if quarantine_path:
