@@ -446,12 +446,19 @@ def fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def distinct_routes_estimate(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct routes and pickup zones per service and month."""
+def distinct_routes_estimate(trips: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct routes and pickup zones per service and month.
+
+    DataSketches HLL sketches with 2^lg_k buckets (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8% at the default). Sketches are small,
+    merge across partitions without a shuffle of the values, and stay exact
+    in their sparse form while a group has few distinct values.
+    """
     # Both ids are ints, so (pickup << 32) + dropoff identifies a route in one long.
     route = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(),
                    F.shiftleft(F.col("PULocationID").cast("long"), 32)
                    + F.col("DOLocationID").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
     return trips.groupBy("service", month_start("pickup_datetime").alias("month")).agg(
-        trips_count(), F.approx_count_distinct(route, rsd).alias("routes"),
-        F.approx_count_distinct("PULocationID", rsd).alias("pickup_zones"))
+        trips_count(),
+        F.hll_sketch_estimate(F.hll_sketch_agg(route, lg_k)).alias("routes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("PULocationID", lg_k)).alias("pickup_zones"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
-from hackney.operators.loading import read_fact, write_fact
+from hackney.operators.loading import write_fact
 from hackney.operators.rules import DEFAULT_AS_OF, SERVICES
 from hackney.session import configure, dataset_tag, work_dir
 from hackney.sources.tables import raw_trips, read_table
@@ -44,15 +44,22 @@ class TripWarehouse:
         self.data_dir = data_dir
         self.as_of = as_of
         self.root = root or work_dir(spark, "warehouse", dataset_tag(data_dir))
-        self._built: set[str] = set()
-        self._lock = threading.Lock()
+        self._frames: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
+
+    def _frame(self, key: str, make) -> DataFrame:
+        """One DataFrame per table for the session, so file listings and schemas are read once."""
+        with self._lock:
+            if key not in self._frames:
+                self._frames[key] = make()
+            return self._frames[key]
 
     # Sources -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self._frame(f"source:{name}", lambda: read_table(self.spark, self.data_dir, name))
 
     def raw(self, service: str) -> DataFrame:
-        return raw_trips(self.spark, self.data_dir, service)
+        return self._frame(f"raw:{service}", lambda: raw_trips(self.spark, self.data_dir, service))
 
     def staged(self, service: str) -> DataFrame:
         return staging.stage(self.raw(service), service)
@@ -62,11 +69,11 @@ class TripWarehouse:
 
     # Stored tables -----------------------------------------------------
     def _stored(self, name: str, build) -> DataFrame:
-        with self._lock:
-            if name not in self._built:
-                build(self.path(name))
-                self._built.add(name)
-        return self.spark.read.parquet(self.path(name))
+        """A table written by ``build`` on first use, then read back once."""
+        def make() -> DataFrame:
+            build(self.path(name))
+            return self.spark.read.parquet(self.path(name))
+        return self._frame(f"stored:{name}", make)
 
     def fact(self, service: str) -> DataFrame:
         """The full-build fact of a service, built and stored on first use."""
@@ -75,8 +82,8 @@ class TripWarehouse:
         def build(path: str) -> None:
             write_fact(build_fact(self.staged(service), svc, self.as_of), path)
 
-        self._stored(f"{service}_fact", build)
-        return read_fact(self.spark, self.path(f"{service}_fact"), svc.fact_columns)
+        stored = self._stored(f"{service}_fact", build)
+        return stored.select(*svc.fact_columns)
 
     def zone_best_match(self) -> DataFrame:
         def build(path: str) -> None:
