@@ -112,8 +112,9 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     """
     staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
     # Materialise the batch once: it is read for the partition list, the merge and the write.
+    schema = batch.schema
     write_partitioned(batch, staged_batch, [partition_col])
-    batch = spark.read.parquet(staged_batch)
+    batch = spark.read.schema(schema).parquet(staged_batch)
     parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not parts:
         remove_own_path(spark, staged_batch)
@@ -127,7 +128,7 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
         merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
         staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
         write_partitioned(merged, staged_merge, [partition_col])
-        source = spark.read.parquet(staged_merge)
+        source = spark.read.schema(schema).parquet(staged_merge)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
