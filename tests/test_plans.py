@@ -58,4 +58,5 @@ def test_stored_fact_months_are_pruned_by_partition_filter(spark):
     wh.fact("yellow")
     stored = spark.read.parquet(wh.path("yellow_fact")).where(F.col("pickup_month") == F.lit("2024-03-01").cast("date"))
     plan = formatted(stored)
-    assert "PartitionFilters: [isnotnull(pickup_month" in plan
+    line = next(x for x in plan.splitlines() if x.startswith("PartitionFilters:"))
+    assert "pickup_month" in line and "2024-03-01" in line
