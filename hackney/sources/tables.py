@@ -43,3 +43,16 @@ def spread(df: DataFrame) -> DataFrame:
 def raw_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """A raw trip table, spread so that typing and rules run on every core."""
     return spread(read_table(spark, data_dir, TRIP_TABLES[service]))
+
+
+ZONE_SEED_SCHEMA = "location_id int, borough string, zone string, service_zone string"
+
+
+def load_zone_seed(spark: SparkSession, path: str) -> DataFrame:
+    """Load the quoted CSV of zones with a fixed schema.
+
+    Columns are taken by position whatever the header says. Only an empty
+    field is NULL: text such as ``N/A`` is a value.
+    """
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("mode", "FAILFAST").schema(ZONE_SEED_SCHEMA).csv(path))
