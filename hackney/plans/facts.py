@@ -79,10 +79,10 @@ def _from_split(staged: DataFrame) -> DataFrame:
 
 
 def _initial_target(spark: SparkSession, data_dir: str, service: str) -> str:
-    """Write the fact of files before the split month to a new folder; return its path."""
+    """Copy the fact of files before the split month to a new folder; return its path."""
     wh = warehouse(spark, data_dir)
     path = wh.path(f"incremental/{service}-{uuid.uuid4().hex}")
-    write_fact(build_fact(_before_split(wh.staged(service)), service, wh.as_of), path)
+    write_fact(wh.fact_before(service, INCREMENTAL_SPLIT), path)
     return path
 
 
@@ -134,8 +134,7 @@ def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid yellow rows of newer files that the strict high-water load would skip."""
     wh = warehouse(spark, data_dir)
     staged = wh.staged("yellow")
-    target = build_fact(_before_split(staged), "yellow", wh.as_of)
-    high_water = high_water_mark(target)
+    high_water = high_water_mark(wh.fact_before("yellow", INCREMENTAL_SPLIT))
     batch = build_fact(_from_split(staged), "yellow", wh.as_of, keep=["source_file"])
     return (batch.where(F.col("pickup_datetime") <= F.lit(high_water).cast("timestamp_ntz"))
             .groupBy("source_file")

@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import money
+from hackney.functions.columns import file_month, money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
 from hackney.operators.loading import write_fact
@@ -85,6 +85,18 @@ class TripWarehouse:
         stored = self._stored(f"{service}_fact", build)
         return stored.select(*svc.fact_columns)
 
+    def fact_before(self, service: str, month: str) -> DataFrame:
+        """The fact built only from files of months before ``month`` (YYYY-MM-DD), stored once."""
+        svc = SERVICES[service]
+
+        def build(path: str) -> None:
+            staged = self.staged(service).where(
+                file_month("source_file") < F.lit(month).cast("date"))
+            write_fact(build_fact(staged, svc, self.as_of), path)
+
+        stored = self._stored(f"{service}_fact_before_{month}", build)
+        return stored.select(*svc.fact_columns)
+
     def zone_best_match(self) -> DataFrame:
         def build(path: str) -> None:
             dims = dimensions.zone_best_match(self.table("taxi_zones"), self.table("boroughs"))
