@@ -258,3 +258,47 @@ def test_stream_restart_loads_each_file_once(spark, scratch):
     straight = Counter(tuple(r) for r in read_fact(spark, target2).collect())
     assert restarted == straight
     assert len(straight) > 0
+
+
+def test_hourly_stream_restart_neither_drops_nor_double_counts(spark, scratch):
+    import pyarrow.compute as pc
+
+    from hackney.plans.streams import STREAM_HOURLY_VOLUME_SQL
+    from hackney.streaming import hourly
+    from tests.conftest import duck_for
+
+    src = data_dir("sf0.001")
+    run = uuid.uuid4().hex
+    dirs = {}
+    tables = {}
+    for service in ("yellow", "green"):
+        tables[service] = pq.read_table(f"{src}/{service}_trip_records.parquet")
+        dirs[service] = os.path.join(scratch, f"hourly-{service}-{run}")
+        os.makedirs(dirs[service])
+
+    def land(part):
+        for service, t in tables.items():
+            files = sorted(set(t.column("source_file").to_pylist()))
+            chosen = files[: len(files) // 2] if part == 0 else files[len(files) // 2:]
+            for name in chosen:
+                pq.write_table(t.filter(pc.equal(t.column("source_file"), name)),
+                               os.path.join(dirs[service], name))
+
+    schemas = {s: spark.read.parquet(f"{src}/{s}_trip_records.parquet").schema for s in tables}
+    out = os.path.join(scratch, f"hourly-out-{run}")
+    ckpt = os.path.join(scratch, f"hourly-ckpt-{run}")
+
+    def run_once():
+        q = hourly.start_hourly_stream(spark, dirs["yellow"], schemas["yellow"], dirs["green"],
+                                       schemas["green"], out, ckpt, os.path.join(scratch, "staging"))
+        q.awaitTermination()
+
+    land(0)
+    run_once()
+    land(1)
+    run_once()
+    run_once()
+    got = sorted((r.service, r.hour_start, r.records, round(r.total_amount_sum, 6))
+                 for r in hourly.read_hourly(spark, out).collect())
+    want = sorted((s, h, n, round(v, 6)) for s, h, n, v in duck_for(src).execute(STREAM_HOURLY_VOLUME_SQL).fetchall())
+    assert got == want
