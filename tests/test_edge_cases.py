@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hackney.operators import dimensions, graph, staging
 from hackney.operators.facts import build_fact
 from hackney.operators.loading import read_fact, write_fact
-from hackney.operators.rules import GREEN, YELLOW, label_outcomes
+from hackney.operators.rules import YELLOW, label_outcomes
 from hackney.plans import facts as plan_facts
 from hackney.sources import landing
 from hackney.streaming.loads import run_fact_stream
