@@ -106,13 +106,17 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     """Upsert ``batch`` into a table partitioned by ``partition_col``, matching on ``keys``.
 
     A key must never change partition. Only the partitions present in the
-    batch are read and rewritten: the merged partitions are first written to
-    a staging folder, then swapped in by dynamic partition overwrite, so a
-    retry after a failure recomputes the same result.
+    batch are touched. When none of the batch's keys is stored yet (the usual
+    case, since a trip key contains its pickup time), the batch is appended
+    as new files; the check reads only the key column of those partitions.
+    Otherwise the merged partitions are first written to a staging folder,
+    then swapped in by dynamic partition overwrite. Either way a retry after
+    a failure gives the same table: a replayed append finds its keys stored
+    and merges them over themselves.
     """
-    staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    # Materialise the batch once: it is read for the partition list, the merge and the write.
     schema = batch.schema
+    staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
+    # Materialise the batch once: it is read for the partition list, the checks and the write.
     write_partitioned(batch, staged_batch, [partition_col])
     batch = spark.read.schema(schema).parquet(staged_batch)
     parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -121,18 +125,22 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
         return []
     columns = [c for c in batch.columns if c != partition_col]
     staged_merge = None
-    source = batch
+    source, mode = batch, "overwrite"
     if table_exists(spark, target_path):
         current = spark.read.parquet(target_path).where(F.col(partition_col).isin(parts))
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
-        staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-        write_partitioned(merged, staged_merge, [partition_col])
-        source = spark.read.schema(schema).parquet(staged_merge)
+        overlap = not current.select(*keys).join(batch.select(*keys), list(keys), "left_semi").isEmpty()
+        if not overlap:
+            mode = "append"
+        else:
+            kept = current.join(batch.select(*keys), list(keys), "left_anti")
+            merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
+            staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
+            write_partitioned(merged, staged_merge, [partition_col])
+            source = spark.read.schema(schema).parquet(staged_merge)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        write_partitioned(source.select(*columns, partition_col), target_path, [partition_col])
+        write_partitioned(source.select(*columns, partition_col), target_path, [partition_col], mode)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     remove_own_path(spark, staged_batch)
