@@ -25,25 +25,21 @@ def with_pickup_month(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", overwrite: str = "static") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     Rows are rebalanced on the partition columns first, so each task writes
     few files; adaptive execution splits a month that is unusually large.
+    ``overwrite="dynamic"`` replaces only the partitions present in ``df``.
     """
     (df.hint("rebalance", *partition_cols).write.mode(mode)
+     .option("partitionOverwriteMode", overwrite)
      .partitionBy(*partition_cols).parquet(path))
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Replace the fact table at ``path`` whole, partitioned by pickup month."""
-    spark = fact.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_partitioned(with_pickup_month(fact), path, [PARTITION_COL])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_partitioned(with_pickup_month(fact), path, [PARTITION_COL])
 
 
 def read_fact(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,12 +133,8 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
             staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
             write_partitioned(merged, staged_merge, [partition_col])
             source = spark.read.schema(schema).parquet(staged_merge)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(source.select(*columns, partition_col), target_path, [partition_col], mode)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_partitioned(source.select(*columns, partition_col), target_path, [partition_col], mode,
+                      overwrite="dynamic")
     remove_own_path(spark, staged_batch)
     if staged_merge:
         remove_own_path(spark, staged_merge)
