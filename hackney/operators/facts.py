@@ -3,10 +3,11 @@
 A trip's key is a hash of the columns that identify it. A key seen more than
 once in a batch is ambiguous, and every copy is dropped, not just the extras.
 
-De-duplication counts rows per key with a map-side partial aggregate (so a
-hot key costs one row per task, not one row per copy), then removes repeated
-keys with an anti join. Adaptive execution splits a skewed key's partition
-across tasks, or broadcasts the repeated-key set when it turns out small.
+De-duplication is one grouped aggregate per key: the number of copies and the
+row itself, keeping groups of exactly one row. The batch is read once, and
+the map-side partial aggregate combines the copies of a key within each task
+before the shuffle, so a key holding a third of all rows costs one row per
+task rather than one task holding a third of the data.
 """
 
 from __future__ import annotations
@@ -59,9 +60,16 @@ def repeated_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFra
 
 
 def drop_ambiguous(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Keep only rows whose key occurs once (within each scope); all copies of a repeat go."""
-    dupes = repeated_keys(df, key, scope).select(*scope, key)
-    return df.join(dupes, on=[*scope, key], how="left_anti")
+    """Keep only rows whose key occurs once (within each scope); all copies of a repeat go.
+
+    For a group of one row, ``first`` returns that row exactly.
+    """
+    grouping = [*scope, key]
+    others = [c for c in df.columns if c not in grouping]
+    groups = df.groupBy(*grouping).agg(F.count(F.lit(1)).alias("_copies"),
+                                       F.first(F.struct(*others)).alias("_row"))
+    return (groups.where(F.col("_copies") == 1)
+            .select(*grouping, *[F.col(f"_row.`{c}`").alias(c) for c in others]))
 
 
 def passing_rows(staged: DataFrame, svc: Service, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -77,7 +85,8 @@ def build_fact(staged: DataFrame, service: str | Service, as_of: str = DEFAULT_A
     source file); ``keep`` carries extra columns through to the output.
     """
     svc = SERVICES[service] if isinstance(service, str) else service
-    keyed = passing_rows(staged, svc, as_of)
+    columns = list(dict.fromkeys([*svc.fact_columns, *keep, *scope]))
+    keyed = passing_rows(staged, svc, as_of).select(*columns)
     return drop_ambiguous(keyed, svc.id_col, scope).select(*svc.fact_columns, *keep)
 
 
