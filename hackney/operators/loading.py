@@ -111,6 +111,11 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     and merges them over themselves.
     """
     schema = batch.schema
+    if not table_exists(spark, target_path):
+        # Nothing stored yet: the batch becomes the table.
+        write_partitioned(batch, target_path, [partition_col])
+        return [r[0] for r in spark.read.schema(schema).parquet(target_path)
+                .select(partition_col).distinct().collect()]
     staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
     # Materialise the batch once: it is read for the partition list, the checks and the write.
     write_partitioned(batch, staged_batch, [partition_col])
@@ -122,17 +127,16 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     columns = [c for c in batch.columns if c != partition_col]
     staged_merge = None
     source, mode = batch, "overwrite"
-    if table_exists(spark, target_path):
-        current = spark.read.parquet(target_path).where(F.col(partition_col).isin(parts))
-        overlap = not current.select(*keys).join(batch.select(*keys), list(keys), "left_semi").isEmpty()
-        if not overlap:
-            mode = "append"
-        else:
-            kept = current.join(batch.select(*keys), list(keys), "left_anti")
-            merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
-            staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-            write_partitioned(merged, staged_merge, [partition_col])
-            source = spark.read.schema(schema).parquet(staged_merge)
+    current = spark.read.schema(schema).parquet(target_path).where(F.col(partition_col).isin(parts))
+    overlap = not current.select(*keys).join(batch.select(*keys), list(keys), "left_semi").isEmpty()
+    if not overlap:
+        mode = "append"
+    else:
+        kept = current.join(batch.select(*keys), list(keys), "left_anti")
+        merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
+        staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
+        write_partitioned(merged, staged_merge, [partition_col])
+        source = spark.read.schema(schema).parquet(staged_merge)
     write_partitioned(source.select(*columns, partition_col), target_path, [partition_col], mode,
                       overwrite="dynamic")
     remove_own_path(spark, staged_batch)

@@ -6,7 +6,8 @@ and the state holds one row per service and hour, which grows with the
 calendar, not with the data. Each micro-batch emits only the hours it
 changed (update mode) and merges them into the output table by key, so the
 table stays current as files arrive and a replayed batch writes the same
-values again.
+values again. The output holds one row per service and hour, so it is
+partitioned by year: a merge rewrites at most a few small year folders.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hackney.functions.columns import month_start, ts
+from hackney.functions.columns import ts
 from hackney.operators import staging
 from hackney.operators.loading import merge_by_key
 from hackney.operators.rules import DEFAULT_AS_OF, EARLIEST_PICKUP
@@ -48,8 +49,8 @@ def start_hourly_stream(spark: SparkSession, yellow_path: str, yellow_schema: St
     counts = hourly_volume(hourly_rows(yellow, "yellow").unionByName(hourly_rows(green, "green")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, batch.withColumn("hour_month", month_start("hour_start")),
-                     output_path, KEYS, "hour_month", staging_root)
+        merge_by_key(batch.sparkSession, batch.withColumn("hour_year", F.year("hour_start")),
+                     output_path, KEYS, "hour_year", staging_root)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint_path)
