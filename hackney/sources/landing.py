@@ -94,7 +94,7 @@ def files_to_load(listing: DataFrame, loaded: DataFrame) -> DataFrame:
 
 # The raw table -----------------------------------------------------------------------
 
-RAW_COLUMNS = ["service", "file_month", "source_file", "record", "record_text"]
+RAW_COLUMNS = ["service", "file_month", "source_file", "record", "record_text", "is_object"]
 
 
 def land_typed(raw: DataFrame, service: str) -> DataFrame:
@@ -102,16 +102,22 @@ def land_typed(raw: DataFrame, service: str) -> DataFrame:
     fields = [F.col(f"`{c}`") for c in raw.columns if c != "source_file"]
     return raw.select(F.lit(service).alias("service"), file_month("source_file").alias("file_month"),
                       "source_file", F.to_variant_object(F.struct(*fields)).alias("record"),
-                      F.lit(None).cast("string").alias("record_text"))
+                      F.lit(None).cast("string").alias("record_text"), F.lit(True).alias("is_object"))
 
 
 def land_json(raw: DataFrame, service: str, text_col: str = "record") -> DataFrame:
-    """JSON-text feed rows as raw-table rows; text that does not parse is kept as text."""
+    """JSON-text feed rows as raw-table rows; text that does not parse is kept as text.
+
+    ``is_object`` records whether the record is a JSON object, so audits need
+    not read the records back.
+    """
     text = F.col(text_col)
-    v = F.try_parse_json(text)
-    return raw.select(F.lit(service).alias("service"), file_month("source_file").alias("file_month"),
-                      "source_file", v.alias("record"),
-                      F.when(v.isNull(), text).alias("record_text"))
+    parsed = raw.select("source_file", text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    v = F.col("_v")
+    return parsed.select(F.lit(service).alias("service"), file_month("source_file").alias("file_month"),
+                         "source_file", v.alias("record"),
+                         F.when(v.isNull(), F.col("_text")).alias("record_text"),
+                         F.coalesce(is_object(v), F.lit(False)).alias("is_object"))
 
 
 def record_keys(record: Column) -> Column:
@@ -128,14 +134,14 @@ def landing_report(landed: DataFrame, typed_keys: dict[str, int] | None = None)
 
     ``typed_keys`` gives the key count of services landed from typed columns:
     every one of their records is an object with all of the feed's columns,
-    so their keys need not be read back record by record.
+    so their keys need not be read back record by record, and the service
+    partitions of the landed table keep those records out of the key scan.
     """
     typed_keys = typed_keys or {}
     typed = F.col("service").isin(list(typed_keys))
     per_file = landed.groupBy("service", "source_file", "file_month").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(typed | is_object(F.col("record"))).alias("parsed"))
-    keys = (landed.where(~typed)
+        F.count(F.lit(1)).alias("records"), F.count_if("is_object").alias("parsed"))
+    keys = (landed.where(~typed & F.col("is_object"))
             .select("service", "source_file", F.explode(F.map_keys(record_keys(F.col("record"))))
                     .alias("key"))
             .groupBy("service", "source_file").agg(F.count_distinct("key").cast("int").alias("distinct_keys")))
