@@ -19,7 +19,7 @@ def test_zone_seed_keeps_na_as_a_value(spark, scratch):
         f.write('"LocationID","Borough","Zone","service_zone"\n')
         f.write('1,"EWR","Newark Airport","EWR"\n')
         f.write('264,"Unknown","N/A","N/A"\n')
-        f.write('265,"N/A","Outside of NYC","N/A"\n')
+        f.write('265,"N/A","Outside the city","N/A"\n')
         f.write('7,"Queens","Astoria, North","Boro Zone"\n')
     rows = {r.location_id: r for r in load_zone_seed(spark, path).collect()}
     assert rows[264].zone == "N/A" and rows[265].borough == "N/A"
