@@ -26,7 +26,11 @@ from hackney.sources.tables import spread
 
 
 def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
-    """For each key, the row from the last source file in name order."""
+    """For each key, the row from the last source file in name order.
+
+    Repeats within a file are already gone, so a key's window holds at most
+    one row per file of the micro-batch.
+    """
     w = Window.partitionBy(key).orderBy(F.desc("source_file"))
     return fact_rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
