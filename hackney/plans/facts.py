@@ -194,12 +194,15 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for service in ("yellow", "green"):
         labelled = _labelled(wh, service)
-        passing = labelled.where(F.col("_rule").isNull())
-        dupes = repeated_keys(passing, "_key").select("_key")
-        repeated = (passing.join(dupes, "_key", "left_semi")
-                    .withColumn("_rule", F.lit("repeated_key")))
-        failed = labelled.where(F.col("_rule").isNotNull())
-        rows = failed.unionByName(repeated)
+        dupes = (repeated_keys(labelled.where(F.col("_rule").isNull()), "_key")
+                 .select(F.col("_key").alias("_probe"), F.lit("repeated_key").alias("_repeat")))
+        # Rows that failed a rule have no trip key; each gets a probe value of its
+        # own, so the join spreads them instead of gathering them in one task.
+        probe = F.coalesce(F.col("_key"),
+                           F.concat(F.lit("~"), F.monotonically_increasing_id().cast("string")))
+        rows = (labelled.withColumn("_probe", probe).join(dupes, "_probe", "left")
+                .withColumn("_rule", F.coalesce("_rule", "_repeat"))
+                .where(F.col("_rule").isNotNull()))
         unparsed = F.col("_rule") == "unparsed"
         null_if_unparsed = lambda c: F.when(~unparsed, F.col(c))
         result = rows.select(
