@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from hackney.session import checkpoint_root, work_dir
 
 SHINGLE = 5
-ROWS, BANDS = 6, 64
-BINS = 512  # a power of two; the first ROWS * BANDS of them are used
+ROWS, BANDS = 4, 32
+BINS = 256  # a power of two; the first ROWS * BANDS of them make the buckets
+PLAUSIBLE = 0.6  # estimated similarity below which 0.75 is over five deviations away
 SALTS = 16
+BROADCAST_ROWS = 500_000
 _U = np.uint64
 
 
@@ -78,11 +80,11 @@ def _detours() -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """One hash per bin: its smallest, or that of the first filled bin on its detour."""
-    bins = (hashes >> _U(64 - 9)).astype(np.int32)
+    bins = (hashes >> _U(64 - BINS.bit_length() + 1)).astype(np.int32)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     filled, out = np.zeros(BINS, bool), np.zeros(BINS, _U)
     filled[bins[first]], out[bins[first]] = True, hashes[first]
-    empty, detours, step = np.flatnonzero(~filled[:ROWS * BANDS]), _detours(), 8
+    empty, detours, step = np.flatnonzero(~filled), _detours(), 8
     at = 0
     while len(empty) and at < detours.shape[1]:
         ahead = detours[empty, at:at + step]
@@ -91,12 +93,12 @@ def signature(hashes: np.ndarray) -> np.ndarray:
         out[empty[hit]] = out[ahead[hit, usable[hit].argmax(axis=1)]]
         empty, at, step = empty[~hit], at + step, step * 2
     out[empty] = hashes[0]  # too few filled bins for the detours: the smallest hash of all
-    return out[:ROWS * BANDS]
+    return out
 
 
-def buckets(hashes: np.ndarray) -> np.ndarray:
+def buckets(signed: np.ndarray) -> np.ndarray:
     """A hash per band of the signature, different for every band."""
-    rows = signature(hashes).reshape(BANDS, ROWS)
+    rows = signed[:ROWS * BANDS].reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=_U)
     for k in range(ROWS):
         key = _mix(key * _U(0x9E3779B97F4A7C15) + rows[:, k])
@@ -117,13 +119,32 @@ def _signed(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingles(t) for t in part.column(1).to_pylist()]
+                signs = [signature(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([buckets(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "node", "buckets"])
+                    pa.array([None if s is None else buckets(s).view(np.int64) for s in signs], pa.list_(pa.int64())),
+                    pa.array([None if s is None else s.astype(np.uint8).tobytes() for s in signs], pa.binary()),
+                ], ["doc_id", "n_shingles", "node", "buckets", "sketch"])
 
-    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>")
+    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>, sketch binary")
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcasting if there are few; a longer table is joined by shuffling."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs whose signatures agree (a byte per bin) about as often as a link's would."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= PLAUSIBLE))
+
+    return (pairs.join(sketches, "node").join(sketches.select(
+        F.col("node").alias("centre"), F.col("sketch").alias("its_sketch")), "centre")
+        .select("centre", "node", "sketch", "its_sketch").mapInArrow(compare, "centre bigint, node bigint"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,7 +172,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)],
                                               ["centre", "node"])
 
-    return (wanted.join(texts, "node").repartition("centre", "salt").sortWithinPartitions("centre", "salt", "later")
+    return (_small(wanted.checkpoint()).join(texts, "node").repartition("centre", "salt").sortWithinPartitions("centre", "salt", "later")
             .select("centre", "node", "later", "text").mapInArrow(confirm, "centre bigint, node bigint"))
 
 
@@ -196,30 +217,31 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     _signed(docs).write.parquet(f"{path}/signed")
     signed = spark.read.parquet(f"{path}/signed")
 
-    # One representative per distinct set, so exact copies never reach the buckets.
-    sets = (signed.where("node is not null").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.min("buckets").alias("buckets")))
-    sets.where("doc_id is not null").write.parquet(f"{path}/sets")
-    members = spark.read.parquet(f"{path}/sets").select("node", F.explode("buckets").alias("bucket"))
+    # Exact copies share a node, so only distinct sets meet in buckets.
+    members = signed.where("doc_id is not null").select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    members.join(shared.select("bucket"), "bucket").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
+    members.join(_small(shared.select("bucket").checkpoint()), "bucket").distinct().write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members").withColumn("root", F.col("node"))
 
-    wanted = members.select("node").distinct().join(spark.read.parquet(f"{path}/sets").select("node", "doc_id"), "node")
-    docs.join(wanted, "doc_id").select("node", "text").write.parquet(f"{path}/texts")
-    texts = _of_their_set(spark.read.parquet(f"{path}/texts"))
+    wanted = _small(members.select("node").distinct().checkpoint())
+    (signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
+     .write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets")
+    (_of_their_set(docs.join(_small(sets.select("node", "doc_id")), "doc_id").select("node", "text"))
+     .write.option("compression", "zstd").parquet(f"{path}/texts"))
+    texts = spark.read.parquet(f"{path}/texts")
 
     links, roots, turn = [], None, 0
     while True:
-        pairs = _stars(members, roots, turn).checkpoint()
-        found = _confirmed(pairs, texts).checkpoint() if not pairs.isEmpty() else None
-        if found is None or found.isEmpty():
+        pairs = _plausible(_stars(members, turn), sets.select("node", "sketch")).checkpoint()
+        found = _confirmed(pairs, texts).checkpoint()
+        if found.isEmpty() and turn:
             break
         links.append(found)
         roots = connected(reduce(DataFrame.unionByName, links)).checkpoint()
+        members = _unsettled(members, roots).checkpoint()
         turn += 1
-    grouped = signed.drop("buckets")
-    grouped = grouped.join(roots, "node", "left") if roots is not None else grouped.withColumn("root", F.lit(None))
+    grouped = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     own = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
@@ -229,7 +251,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def _of_their_set(texts: DataFrame) -> DataFrame:
-    """One text for each set, leaving out texts that share only an id with it."""
+    """One text for each set, leaving out texts that only share an id with it."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([_set_key(shingles(t)) == n for n, t in zip(
@@ -238,18 +260,20 @@ def _of_their_set(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(check, "node bigint, text string").dropDuplicates(["node"])
 
 
-def _stars(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+def _stars(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of each bucket's centre with its other sets that are not yet in its group.
 
     The first turn takes the smallest node everywhere, so that buckets agree on centres;
     later turns draw a new centre for each bucket.
     """
     rank: Column = F.col("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
-    if roots is not None:
-        members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    else:
-        members = members.withColumn("root", F.col("node"))
-    centres = (members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))).alias("c"),
-                                             F.min("root").alias("a"), F.max("root").alias("b"))
-               .where("a != b").select("bucket", F.col("c.node").alias("centre"), F.col("c.root").alias("its_root")))
-    return (members.join(centres, "bucket").where("root != its_root").select("centre", "node").distinct())
+    centres = (members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))).alias("c"))
+               .select("bucket", F.col("c.node").alias("centre"), F.col("c.root").alias("its_root")))
+    return members.join(centres, "bucket").where("root != its_root").select("centre", "node").distinct()
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that still span several groups, with their present groups."""
+    members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spanning = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    return members.join(spanning.select("bucket"), "bucket").select("node", "bucket", "root")
