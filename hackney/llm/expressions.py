@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space, and tab to carriage return.
@@ -24,3 +24,8 @@ def words(text: Column) -> Column:
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: one in four, by its id's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def small(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """The rows, marked for broadcasting if there are few; a longer table is joined by shuffling."""
+    return F.broadcast(rows) if rows.count() <= most else rows

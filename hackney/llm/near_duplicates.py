@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hackney.llm.expressions import small
 from hackney.session import checkpoint_root, work_dir
 
 SHINGLE = 5
@@ -26,7 +27,6 @@ ROWS, BANDS = 4, 32
 BINS = 256  # a power of two; the first ROWS * BANDS of them make the buckets
 PLAUSIBLE = 0.6  # estimated similarity below which 0.75 is over five deviations away
 SALTS = 16
-BROADCAST_ROWS = 500_000
 _U = np.uint64
 
 
@@ -130,11 +130,6 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>, sketch binary")
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcasting if there are few; a longer table is joined by shuffling."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs whose signatures agree (a byte per bin) about as often as a link's would."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +167,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)],
                                               ["centre", "node"])
 
-    return (_small(wanted.checkpoint()).join(texts, "node").repartition("centre", "salt").sortWithinPartitions("centre", "salt", "later")
+    return (small(wanted.checkpoint()).join(texts, "node").repartition("centre", "salt").sortWithinPartitions("centre", "salt", "later")
             .select("centre", "node", "later", "text").mapInArrow(confirm, "centre bigint, node bigint"))
 
 
@@ -220,14 +215,14 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     # Exact copies share a node, so only distinct sets meet in buckets.
     members = signed.where("doc_id is not null").select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    members.join(_small(shared.select("bucket").checkpoint()), "bucket").distinct().write.parquet(f"{path}/members")
+    members.join(small(shared.select("bucket").checkpoint()), "bucket").distinct().write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members").withColumn("root", F.col("node"))
 
-    wanted = _small(members.select("node").distinct().checkpoint())
+    wanted = small(members.select("node").distinct().checkpoint())
     (signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
      .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
-    (_of_their_set(docs.join(_small(sets.select("node", "doc_id")), "doc_id").select("node", "text"))
+    (_of_their_set(docs.join(small(sets.select("node", "doc_id")), "doc_id").select("node", "text"))
      .write.option("compression", "zstd").parquet(f"{path}/texts"))
     texts = spark.read.parquet(f"{path}/texts")
 

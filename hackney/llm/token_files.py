@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hackney.llm.expressions import small
 from hackney.llm.tokenizing import END_ID, encoder_for, share_tokenizer
 
 END = np.array([END_ID], "<u4").tobytes()
@@ -83,7 +84,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "shard").select(
+    return files.join(small(bases), "shard").select(
         "doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,36 +33,58 @@ _SLICE_CHARS = 1 << 20
 
 
 class _Remembered(dict):
-    """Ids by piece of text; forgets everything when full, so memory is bounded."""
+    """Ids by piece of text, in two generations so that memory is bounded.
+
+    When the younger generation is full, the older one is forgotten; pieces that are
+    still in use move back to the younger.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
-        self._encode, self._limit = encode, limit
+        self._encode, self._limit, self._older = encode, limit, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
         if len(piece) <= 48:
             if len(self) >= self._limit:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class TextEncoder:
     """Encodes whole texts; control strings inside a text count as ordinary text."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 700_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._stems = _Remembered(self._ask, remembered)
-        self._chunks = _Remembered(self._chunk, remembered // 2)
-        self._spaced = _Remembered(lambda part: self._pieces(" " + part), remembered // 2)
+        self._spaced = _Remembered(lambda part: self._pieces(" " + part), remembered)
 
     def _ask(self, piece: str) -> bytes:
-        return np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece.removeprefix(" ").isalpha():  # one word: straight to the merges
+            letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [t.id for t in self._model.tokenize(letters)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _chunk(self, chunk: str) -> bytes:
         stem = chunk.rstrip(_TAIL)
@@ -70,7 +93,7 @@ class TextEncoder:
         return self._stems[chunk]
 
     def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self._chunks.__getitem__, _CHUNKS.findall(text)))
+        return b"".join(map(self._chunk, _CHUNKS.findall(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for NULL."""
