@@ -87,6 +87,24 @@ def point_latitude(c: str | Column) -> Column:
     return F.regexp_extract(col(c), r"Point\(\s*(\S+)\s+(\S+)\s*\)", 2).try_cast("double")
 
 
+def moment(as_of: str | None) -> Column:
+    """A fixed time, or the time at which the query runs."""
+    return ts(as_of) if as_of else F.localtimestamp()
+
+
+def parse_whole_json(text: Column) -> Column:
+    """The text as a variant if all of it is one JSON value, else NULL.
+
+    The parser ignores what follows a value. Parsing the text inside an outer object that
+    ends with a mark shows whether the value ended where the text does.
+    """
+    outer = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"end":1}')))
+    fields = F.array(F.try_variant_get(outer, "$", "map<string,variant>"))
+    return F.transform(fields, lambda m: F.when(
+        (F.size(m) == 2) & F.try_variant_get(F.element_at(m, "end"), "$", "int").eqNullSafe(1),
+        F.element_at(m, "record")))[0]
+
+
 def ts(value: str) -> Column:
     """A zoneless timestamp literal."""
     return F.lit(value).cast("timestamp_ntz")

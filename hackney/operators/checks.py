@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import ts
+from hackney.functions.columns import moment, ts
 from hackney.functions.literals import inline_table
-from hackney.operators.rules import DEFAULT_AS_OF
 from hackney.sources import codes
 
 # Building blocks ---------------------------------------------------------------------
@@ -33,6 +32,19 @@ def unique(df: DataFrame, column_name: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1))
 
 
+def primary_key(df: DataFrame, column_name: str) -> DataFrame:
+    """One row: how many rows there are, NULL keys, distinct repeated keys, and whether the key holds.
+
+    Counting per key combines copies before the shuffle, so a key repeated a billion
+    times does not gather in one task.
+    """
+    per_key = df.groupBy(F.col(column_name).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
+                         F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("repeated_keys"))
+    return counts.withColumn("passed", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
+
+
 def relationships(df: DataFrame, column_name: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows whose non-NULL foreign key has no parent row."""
     keys = parent.select(F.col(field).alias(column_name)).distinct()
@@ -138,7 +150,7 @@ TOTAL_PARTS = {
 }
 
 
-def expressions(model: str, as_of: str = DEFAULT_AS_OF) -> list[tuple[str, Column]]:
+def expressions(model: str, as_of: str | None = None) -> list[tuple[str, Column]]:
     """Row expressions that must hold: no future timestamps, total matches its parts.
 
     Only the airport fee is defaulted in the total check, so any other NULL
@@ -151,8 +163,8 @@ def expressions(model: str, as_of: str = DEFAULT_AS_OF) -> list[tuple[str, Colum
     for p in parts[1:]:
         total = total + p
     return [
-        ("pickup_datetime", F.col("pickup_datetime") <= ts(as_of)),
-        ("dropoff_datetime", F.col("dropoff_datetime") <= ts(as_of)),
+        ("pickup_datetime", F.col("pickup_datetime") <= moment(as_of)),
+        ("dropoff_datetime", F.col("dropoff_datetime") <= moment(as_of)),
         ("total_amount", F.abs(F.col("total_amount") - total) < F.lit(0.01)),
     ]
 
@@ -169,7 +181,7 @@ def _value_ranges(model: str) -> list[tuple[str, float | None, float | None]]:
     return VALUE_RANGES["common"] + VALUE_RANGES.get(model, [])
 
 
-def row_checks(model: str, as_of: str = DEFAULT_AS_OF) -> list[Check]:
+def row_checks(model: str, as_of: str | None = None) -> list[Check]:
     """Every row-level check of a model, as (name, Column that is true on a violating row)."""
     out: list[Check] = []
     for c in NOT_NULL_COLUMNS.get(model, []):
@@ -258,11 +270,11 @@ def unaccepted_detail(df: DataFrame, model: str) -> DataFrame:
     return out
 
 
-def freshness(latest: DataFrame, as_of: str = DEFAULT_AS_OF, max_lag_days: int = 45) -> DataFrame:
+def freshness(latest: DataFrame, as_of: str | None = None, max_lag_days: int = 45) -> DataFrame:
     """Flag feeds whose latest pickup is older than ``max_lag_days`` before ``as_of``.
 
     ``latest`` has (service, latest_pickup).
     """
-    lag = F.floor(F.timestamp_diff("SECOND", F.col("latest_pickup"), ts(as_of)) / F.lit(86400)).cast("int")
+    lag = F.floor(F.timestamp_diff("SECOND", F.col("latest_pickup"), moment(as_of)) / F.lit(86400)).cast("int")
     return latest.select("service", "latest_pickup", lag.alias("lag_days"),
                          (F.col("latest_pickup").isNull() | (lag > max_lag_days)).alias("stale"))

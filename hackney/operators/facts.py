@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hackney.functions.columns import scaled_int, surrogate_key, timestamp_to_micros
 from hackney.operators.rules import (
-    DEFAULT_AS_OF,
     KEY_COLUMNS,
     SERVICES,
     Service,
@@ -72,12 +71,12 @@ def drop_ambiguous(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFr
             .select(*grouping, *[F.col(f"_row.`{c}`").alias(c) for c in others]))
 
 
-def passing_rows(staged: DataFrame, svc: Service, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def passing_rows(staged: DataFrame, svc: Service, as_of: str | None = None) -> DataFrame:
     """Staged rows that pass every rule, keyed, before the repeated-key step."""
     return with_keys(apply_rules(staged, svc, as_of), svc)
 
 
-def build_fact(staged: DataFrame, service: str | Service, as_of: str = DEFAULT_AS_OF,
+def build_fact(staged: DataFrame, service: str | Service, as_of: str | None = None,
                scope: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """The cleansed fact of a staged batch.
 
@@ -91,7 +90,7 @@ def build_fact(staged: DataFrame, service: str | Service, as_of: str = DEFAULT_A
 
 
 def ambiguous_trip_keys(staged: DataFrame, service: str | Service,
-                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: str | None = None) -> DataFrame:
     """Keys that passed every rule but occur more than once, with copies and distinct totals."""
     svc = SERVICES[service] if isinstance(service, str) else service
     keyed = passing_rows(staged, svc, as_of)

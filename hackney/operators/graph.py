@@ -31,14 +31,14 @@ def edges(triples: DataFrame, predicate: str) -> DataFrame:
             .select("subject", "object").distinct())
 
 
-def class_closure(triples: DataFrame, root: str, max_rounds: int = 10_000) -> DataFrame:
+def class_closure(triples: DataFrame, root: str) -> DataFrame:
     """Classes from which ``root`` is reachable by subclass edges, with the shortest depth."""
     spark = triples.sparkSession
     sub = edges(triples, SUBCLASS_OF).select(F.col("subject").alias("class"),
                                              F.col("object").alias("parent"))
     frontier = inline_table(spark, [(root, 0)], "class string, depth int")
     visited = frontier
-    for _ in range(max_rounds):
+    while True:
         step = (sub.join(frontier.withColumnRenamed("class", "parent"), "parent")
                 .groupBy("class").agg(F.min(F.col("depth") + 1).alias("depth")))
         new = step.join(visited.select("class"), "class", "left_anti").checkpoint(eager=True)

@@ -64,6 +64,31 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that records a step as done."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+
+
+def finish_swaps(spark: SparkSession, target_path: str) -> int:
+    """Repeat swaps that an earlier run prepared but did not finish; returns how many."""
+    swaps = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target_path.rstrip('/')}.swaps")
+    fs = swaps.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = 0
+    for swap in fs.listStatus(swaps) if fs.exists(swaps) else []:
+        path = swap.getPath().toString()
+        if not table_exists(spark, f"{path}/ready") or table_exists(spark, f"{path}/done"):
+            continue
+        for staged in fs.listStatus(swap.getPath()):
+            if staged.isDirectory():
+                partition_col = staged.getPath().getName()
+                write_partitioned(spark.read.parquet(staged.getPath().toString()), target_path, [partition_col],
+                                  overwrite="dynamic")
+        mark(spark, f"{path}/done")
+        finished += 1
+    return finished
+
+
 def high_water_mark(target: DataFrame | None, col: str = "pickup_datetime") -> datetime.datetime:
     """Latest loaded value of ``col``; 1900-01-01 when the target is empty or absent.
 
@@ -105,12 +130,15 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     batch are touched. When none of the batch's keys is stored yet (the usual
     case, since a trip key contains its pickup time), the batch is appended
     as new files; the check reads only the key column of those partitions.
-    Otherwise the merged partitions are first written to a staging folder,
-    then swapped in by dynamic partition overwrite. Either way a retry after
-    a failure gives the same table: a replayed append finds its keys stored
-    and merges them over themselves.
+    Otherwise the merged partitions are first written beside the table, marked
+    as ready, and then swapped in by dynamic partition overwrite. The overwrite
+    removes old partitions before new ones arrive, so a run that dies in between
+    leaves the table short; the next merge first repeats every swap that was
+    ready but not finished. A replayed append finds its keys stored and merges
+    them over themselves.
     """
     schema = batch.schema
+    finish_swaps(spark, target_path)
     if not table_exists(spark, target_path):
         # Nothing stored yet: the batch becomes the table.
         write_partitioned(batch, target_path, [partition_col])
@@ -125,7 +153,7 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
         remove_own_path(spark, staged_batch)
         return []
     columns = [c for c in batch.columns if c != partition_col]
-    staged_merge = None
+    swap = None
     source, mode = batch, "overwrite"
     current = spark.read.schema(schema).parquet(target_path).where(F.col(partition_col).isin(parts))
     overlap = not current.select(*keys).join(batch.select(*keys), list(keys), "left_semi").isEmpty()
@@ -134,12 +162,13 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     else:
         kept = current.join(batch.select(*keys), list(keys), "left_anti")
         merged = kept.select(*columns, partition_col).unionByName(batch.select(*columns, partition_col))
-        staged_merge = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-        write_partitioned(merged, staged_merge, [partition_col])
-        source = spark.read.schema(schema).parquet(staged_merge)
+        swap = f"{target_path.rstrip('/')}.swaps/{uuid.uuid4().hex}"
+        write_partitioned(merged, f"{swap}/{partition_col}", [partition_col])
+        source = spark.read.schema(schema).parquet(f"{swap}/{partition_col}")
+        mark(spark, f"{swap}/ready")
     write_partitioned(source.select(*columns, partition_col), target_path, [partition_col], mode,
                       overwrite="dynamic")
     remove_own_path(spark, staged_batch)
-    if staged_merge:
-        remove_own_path(spark, staged_merge)
+    if swap:
+        remove_own_path(spark, swap)
     return parts

@@ -462,3 +462,41 @@ def distinct_routes_estimate(trips: DataFrame, lg_k: int = 14) -> DataFrame:
         trips_count(),
         F.hll_sketch_estimate(F.hll_sketch_agg(route, lg_k)).alias("routes"),
         F.hll_sketch_estimate(F.hll_sketch_agg("PULocationID", lg_k)).alias("pickup_zones"))
+
+
+def zone_cab_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Arrivals against departures per zone, weekday (Monday is 1) and hour.
+
+    Each trip gives one departure and one arrival; both are counted before the zone
+    names are joined, so trips are read and shuffled once.
+    """
+    def event(place: str, at: str, arrives: int) -> Column:
+        return F.struct(F.col(place).alias("location_id"), (F.weekday(at) + 1).alias("weekday"),
+                        F.hour(at).alias("hour"), F.lit(arrives).alias("arrives"))
+
+    events = trips.select(F.inline(F.array(event("PULocationID", "pickup_datetime", 0),
+                                           event("DOLocationID", "dropoff_datetime", 1))))
+    counts = events.groupBy("location_id", "weekday", "hour").agg(
+        F.count_if(F.col("arrives") == 0).alias("departures"), F.count_if(F.col("arrives") == 1).alias("arrivals"))
+    return counts.join(zones.select("location_id", "zone"), "location_id", "left").select(
+        "location_id", "weekday", "hour", "zone", "departures", "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("balance"))
+
+
+def route_travel_times(trips: DataFrame) -> DataFrame:
+    """Median and 90th percentile minutes per route and hour, and the delay against the route's median.
+
+    Percentiles are values of the group. The route's own median is joined to the hourly
+    rows, of which there are at most 24 a route.
+    """
+    def at_least(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY trip_minutes)")
+
+    route = ["PULocationID", "DOLocationID"]
+    hourly = trips.groupBy(*route, F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), at_least(0.5).alias("median_minutes"), at_least(0.9).alias("p90_minutes"))
+    usual = trips.groupBy(*(F.col(c).alias(f"usual_{c}") for c in route)).agg(at_least(0.5).alias("route_median_minutes"))
+    same = [F.col(c).eqNullSafe(F.col(f"usual_{c}")) for c in route]
+    return hourly.join(usual, same).select(
+        *route, "hour", "trips", "median_minutes", "p90_minutes", "route_median_minutes",
+        F.try_divide("median_minutes", "route_median_minutes").alias("delay_ratio"))

@@ -17,9 +17,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import money, ts, whole_seconds_between
+from hackney.functions.columns import moment, money, ts, whole_seconds_between
 
-DEFAULT_AS_OF = "2026-07-01 00:00:00"
 EARLIEST_PICKUP = "2021-01-01 00:00:00"
 
 # Parts of the total, in the order they are added.
@@ -88,7 +87,7 @@ GREEN = Service("green", "green_id", _REQUIRED + ("trip_type_id",), tuple(GREEN_
 SERVICES = {"yellow": YELLOW, "green": GREEN}
 
 
-def staged_rules(svc: Service, as_of: str = DEFAULT_AS_OF) -> list[tuple[str, Column]]:
+def staged_rules(svc: Service, as_of: str | None = None) -> list[tuple[str, Column]]:
     """Rules judged on staged values, in order. A NULL result rejects."""
     t = svc.thresholds
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
@@ -103,7 +102,7 @@ def staged_rules(svc: Service, as_of: str = DEFAULT_AS_OF) -> list[tuple[str, Co
          & (F.col("total_amount") >= 0)),
         ("passengers", F.col("passenger_count").between(t.min_passengers, t.max_passengers)),
         ("time_order", pickup < dropoff),
-        ("future", (pickup < ts(as_of)) & (dropoff < ts(as_of))),
+        ("future", (pickup < moment(as_of)) & (dropoff < moment(as_of))),
     ]
 
 
@@ -172,7 +171,7 @@ def derived_rules(svc: Service) -> list[tuple[str, Column]]:
     ]
 
 
-def apply_rules(staged: DataFrame, svc: Service, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def apply_rules(staged: DataFrame, svc: Service, as_of: str | None = None) -> DataFrame:
     """Rows passing every rule, with defaults and measures added.
 
     Each rule is its own filter so that Catalyst can push the simple ones
@@ -187,7 +186,7 @@ def apply_rules(staged: DataFrame, svc: Service, as_of: str = DEFAULT_AS_OF) ->
     return df
 
 
-def label_outcomes(staged: DataFrame, svc: Service, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def label_outcomes(staged: DataFrame, svc: Service, as_of: str | None = None) -> DataFrame:
     """Every staged row with ``_rule``: the first rule it fails, NULL if it passes all."""
     first = staged_rules(svc, as_of)
     df = staged.withColumns({f"_ok_{name}": F.coalesce(pred, F.lit(False)) for name, pred in first})

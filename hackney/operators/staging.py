@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, NumericType
 
-from hackney.functions.columns import micros_to_timestamp, round_to_int
+from hackney.functions.columns import micros_to_timestamp, parse_whole_json, round_to_int
 
 # Integer codes, rounded half away from zero when written as fractions.
 INT_FIELDS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count"]
@@ -82,9 +82,8 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
 def parse_records(raw: DataFrame, text_col: str = "record") -> DataFrame:
     """Add ``_v`` (the record as a variant) and ``_valid`` (record is a JSON object)."""
     text = F.col(text_col)
-    v = F.try_parse_json(text)
-    return raw.withColumn("_v", v).withColumn(
-        "_valid", v.isNotNull() & F.coalesce(text.rlike(JSON_OBJECT), F.lit(False)))
+    return raw.withColumn("_v", parse_whole_json(text)).withColumn(
+        "_valid", F.col("_v").isNotNull() & F.coalesce(text.rlike(JSON_OBJECT), F.lit(False)))
 
 
 def _json_int(key: str) -> Column:

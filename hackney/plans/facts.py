@@ -26,7 +26,7 @@ from hackney.operators.loading import (
     write_fact,
     write_partitioned,
 )
-from hackney.operators.rules import DEFAULT_AS_OF, OUTCOMES, SERVICES, label_outcomes
+from hackney.operators.rules import OUTCOMES, SERVICES, label_outcomes
 from hackney.plans.warehouse import warehouse
 
 # Files of months before this one form the existing fact in incremental runs.
@@ -87,7 +87,7 @@ def _initial_target(spark: SparkSession, data_dir: str, service: str) -> str:
 
 
 def load_increment(spark: SparkSession, staged: DataFrame, service: str, target_path: str,
-                   staging_root: str, as_of: str = DEFAULT_AS_OF, late: str = "skip") -> list:
+                   staging_root: str, as_of: str | None = None, late: str = "skip") -> list:
     """One incremental run of a service's fact.
 
     ``late="skip"`` keeps only pickups after the target's high-water mark (the

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hackney.functions.columns import file_month, month_start
 from hackney.operators import checks as C
+from hackney.operators.dimensions import borough_dimension, zone_dimension
+from hackney.operators.loading import PARTITION_COL
 from hackney.operators.rules import SERVICES
 from hackney.plans.facts import GREEN_FACT_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, YELLOW_FACT_SQL
 from hackney.plans.warehouse import TripWarehouse, warehouse
@@ -97,6 +99,35 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("model", "column_name", "check_type", "failures", "passed")
 
 
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and repeated keys of every stored fact and dimension."""
+    wh = warehouse(spark, data_dir)
+    models = {"yellow": wh.fact("yellow"), "green": wh.fact("green"),
+              "zone": zone_dimension(wh.table("taxi_zones"), wh.table("boroughs")),
+              "borough": borough_dimension(wh.table("boroughs"), wh.zone_best_match()), "vendor": codes.dim_vendor(spark),
+              "payment_type": codes.dim_payment_type(spark), "rate_code": codes.dim_rate_code(spark),
+              "trip_type": codes.dim_trip_type(spark)}
+    keys = {"zone": "location_id"}
+    return _union([C.primary_key(df, keys.get(m, f"{m}_id")).select(
+        F.lit(m).alias("model"), F.lit(keys.get(m, f"{m}_id")).alias("column_name"), "rows", "null_keys",
+        "repeated_keys", "passed") for m, df in models.items()])
+
+
+def fact_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes, rows and pickup range stored under each month of each fact."""
+    wh = warehouse(spark, data_dir)
+    parts = []
+    for service in ("yellow", "green"):
+        wh.fact(service)
+        stored = spark.read.parquet(wh.path(f"{service}_fact"))
+        per_file = stored.groupBy(F.col(PARTITION_COL).alias("month"), "_metadata.file_path", "_metadata.file_size").agg(
+            F.count(F.lit(1)).alias("n"), F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last"))
+        parts.append(per_file.groupBy("month").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("n").alias("rows"),
+            F.min("first").alias("min_pickup"), F.max("last").alias("max_pickup")).select(F.lit(service).alias("service"), "*"))
+    return _union(parts)
+
+
 def zone_id_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged location ids outside the zone seed's id range, per service, column and value."""
     wh = warehouse(spark, data_dir)

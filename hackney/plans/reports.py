@@ -28,6 +28,16 @@ def monthly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_revenue_by_payment(trip_rows(wh.fact("yellow"), "yellow"))
 
 
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs arriving against cabs leaving per zone, weekday and hour."""
+    return R.zone_cab_balance(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times per route and hour."""
+    return R.route_travel_times(_trips(spark, data_dir))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.kpi_summary(_trips(spark, data_dir))
 

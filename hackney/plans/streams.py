@@ -49,7 +49,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     q = hourly.start_hourly_stream(
         spark, stream_glob(data_dir, TRIP_TABLES["yellow"]), wh.raw("yellow").schema,
         stream_glob(data_dir, TRIP_TABLES["green"]), wh.raw("green").schema, out,
-        wh.path(f"streams/hourly_checkpoint-{run}"), wh.path("staging"))
+        wh.path(f"streams/hourly_checkpoint-{run}"), wh.path("staging"), end=wh.as_of)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

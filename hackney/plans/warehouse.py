@@ -22,10 +22,15 @@ from hackney.functions.columns import file_month, money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
 from hackney.operators.loading import write_fact
-from hackney.operators.rules import DEFAULT_AS_OF, SERVICES
+from hackney.operators.rules import SERVICES
 from hackney.session import configure, dataset_tag, work_dir
 from hackney.sources.tables import raw_trips, read_table
 
+# The jobs over landed tables judge "future" times as of this moment, so that their results
+# can be repeated. Set hackney.asOf in the session to load later trips through them; the
+# operators themselves use the current time unless told otherwise.
+LANDED_AS_OF = "2026-07-01 00:00:00"
+
 MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
          "total_amount", "congestion_surcharge", "cbd_congestion_fee", "Airport_fee"]
 
@@ -38,7 +43,7 @@ TRIP_COLUMNS = ["service", "trip_id", "DateID", "pickup_datetime", "dropoff_date
 class TripWarehouse:
     """Facts and dimensions derived from one folder of landed tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: str | None = None,
                  root: str | None = None):
         self.spark = configure(spark)
         self.data_dir = data_dir
@@ -134,8 +139,9 @@ _REGISTRY: dict[tuple[str, str, str], TripWarehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def warehouse(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> TripWarehouse:
+def warehouse(spark: SparkSession, data_dir: str, as_of: str | None = None) -> TripWarehouse:
     """The session's warehouse for ``data_dir`` (one per application and folder)."""
+    as_of = as_of or spark.conf.get("hackney.asOf", LANDED_AS_OF)
     norm = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     key = (spark.sparkContext.applicationId, norm, as_of)
     with _REGISTRY_LOCK:

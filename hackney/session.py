@@ -21,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.constraintPropagation.enabled": "false",
+    # A JSON object that repeats a key is valid; the last value holds.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -31,13 +33,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "hackney",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+def build_session(master: str | None = None, app_name: str = "hackney",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    The master and the number of shuffle partitions stay as the cluster has them
+    unless they are given.
+    """
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -14,7 +14,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import file_month
+from hackney.functions.columns import file_month, parse_whole_json
 from hackney.functions.literals import inline_table
 
 MONTHLY_FILE = r"^(?:.*/)?([^/]+)/([^/]+)_(\d{4})-(\d{2})\.parquet$"
@@ -112,7 +112,7 @@ def land_json(raw: DataFrame, service: str, text_col: str = "record") -> DataFra
     not read the records back.
     """
     text = F.col(text_col)
-    parsed = raw.select("source_file", text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    parsed = raw.select("source_file", text.alias("_text"), parse_whole_json(text).alias("_v"))
     v = F.col("_v")
     return parsed.select(F.lit(service).alias("service"), file_month("source_file").alias("file_month"),
                          "source_file", v.alias("record"),
@@ -155,7 +155,7 @@ def landing_report(landed: DataFrame, typed_keys: dict[str, int] | None = None)
 
 def record_key_profile(raw: DataFrame, text_col: str = "record") -> DataFrame:
     """Per (file, top-level key) of JSON records: presence, JSON nulls and string values."""
-    v = F.try_parse_json(F.col(text_col))
+    v = parse_whole_json(F.col(text_col))
     parsed = raw.select("source_file", record_keys(v).alias("_m"))
     invalid = parsed.groupBy("source_file").agg(F.count_if(F.col("_m").isNull()).alias("invalid_records"))
     entries = parsed.select("source_file", F.explode("_m").alias("key", "value"))

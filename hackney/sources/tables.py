@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TRIP_TABLES = {"yellow": "yellow_trip_records", "green": "green_trip_records"}
 
@@ -22,27 +26,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than that.
+def read_landed(spark: SparkSession, path: str, expected: StructType | None = None) -> DataFrame:
+    """Read monthly files whose columns and types differ as one relation, losing no value.
 
-    A Parquet row group is the smallest unit a scan can split, so a table
-    written as one big row group is read by one task. When a scan has fewer
-    partitions than the default parallelism, its rows are dealt round-robin
-    to every core and passed through a one-row generator, which keeps later
-    filters from being pushed back into the single scan task. A landing area
-    of many monthly files already yields enough splits and is left alone, so
-    its filters still reach the Parquet reader.
+    Files are grouped by schema and each group is read with its own. A column missing from
+    a file is NULL in its rows; a column with several types takes the one that holds them
+    all (double among numbers, else text). ``expected`` fixes the columns, their order and
+    types; a column that no file has is then NULL throughout.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.repartition(parallelism).select(F.inline(F.array(F.struct(*cols))))
+    read = _read_drifting(spark, path)
+    if expected is None:
+        return read
+    return read.select(*((F.col(f"`{f.name}`") if f.name in read.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in expected))
+
+
+def _read_drifting(spark: SparkSession, path: str) -> DataFrame:
+    whole = spark.read.parquet(path)
+    files = sorted(whole.inputFiles())
+    if len(files) < 2:
+        return whole
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    groups: dict[tuple, list[str]] = {}
+    kinds: dict[str, set[str]] = {}
+    for file, schema in zip(files, schemas, strict=True):
+        fields = tuple((f.name, f.dataType.simpleString()) for f in schema)
+        groups.setdefault(tuple(sorted(fields)), []).append(file)
+        for name, kind in fields:
+            kinds.setdefault(name, set()).add(kind)
+    if len(groups) == 1:
+        return whole
+    parts = [spark.read.parquet(*own) for own in groups.values()]
+    typed = [p.select(*(F.col(f"`{c}`").cast(_widest(kinds[c])).alias(c) for c in p.columns)) for p in parts]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+    return union.select(*(f"`{c}`" for c in kinds))
+
+
+def _widest(kinds: set[str]) -> str:
+    """The narrowest type that holds values of all the given types."""
+    if len(kinds) == 1:
+        return next(iter(kinds))
+    if kinds <= {"tinyint", "smallint", "int", "bigint"}:
+        return "bigint"
+    return "double" if kinds <= {"tinyint", "smallint", "int", "bigint", "float", "double"} else "string"
 
 
 def raw_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    """A raw trip table, spread so that typing and rules run on every core."""
-    return spread(read_table(spark, data_dir, TRIP_TABLES[service]))
+    """A raw trip table, whatever the schemas of its monthly files."""
+    return read_landed(spark, table_path(data_dir, TRIP_TABLES[service]))
 
 
 ZONE_SEED_SCHEMA = "location_id int, borough string, zone string, service_zone string"

@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hackney.functions.columns import ts
+from hackney.functions.columns import moment, ts
 from hackney.operators import staging
 from hackney.operators.loading import merge_by_key
-from hackney.operators.rules import DEFAULT_AS_OF, EARLIEST_PICKUP
+from hackney.operators.rules import EARLIEST_PICKUP
 
 KEYS = ["service", "hour_start"]
 
 
 def hourly_rows(staged: DataFrame, service: str, start: str = EARLIEST_PICKUP,
-                end: str = DEFAULT_AS_OF) -> DataFrame:
+                end: str | None = None) -> DataFrame:
     p = F.col("pickup_datetime")
-    return (staged.where((p >= ts(start)) & (p < ts(end)))
+    return (staged.where((p >= ts(start)) & (p < moment(end)))
             .select(F.lit(service).alias("service"), F.date_trunc("hour", p).cast("timestamp_ntz")
                     .alias("hour_start"), F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("amount")))
 
@@ -43,10 +43,10 @@ def hourly_volume(rows: DataFrame) -> DataFrame:
 def start_hourly_stream(spark: SparkSession, yellow_path: str, yellow_schema: StructType,
                         green_path: str, green_schema: StructType, output_path: str,
                         checkpoint_path: str, staging_root: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, end: str | None = None) -> StreamingQuery:
     yellow = staging.stage_yellow(spark.readStream.schema(yellow_schema).parquet(yellow_path))
     green = staging.stage_green(spark.readStream.schema(green_schema).parquet(green_path))
-    counts = hourly_volume(hourly_rows(yellow, "yellow").unionByName(hourly_rows(green, "green")))
+    counts = hourly_volume(hourly_rows(yellow, "yellow", end=end).unionByName(hourly_rows(green, "green", end=end)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch.sparkSession, batch.withColumn("hour_year", F.year("hour_start")),

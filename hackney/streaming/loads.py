@@ -21,8 +21,7 @@ from pyspark.sql.types import StructType
 from hackney.operators import staging
 from hackney.operators.facts import build_fact
 from hackney.operators.loading import merge_into_fact
-from hackney.operators.rules import DEFAULT_AS_OF, SERVICES
-from hackney.sources.tables import spread
+from hackney.operators.rules import SERVICES
 
 
 def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
@@ -36,11 +35,10 @@ def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, service: str, target_path: str,
-               staging_root: str, as_of: str = DEFAULT_AS_OF,
+               staging_root: str, as_of: str | None = None,
                quarantine_path: str | None = None, batch_id: int = 0) -> list:
     """Load one micro-batch of raw records into the fact; returns the months rewritten."""
     svc = SERVICES[service]
-    batch = spread(batch)
     if service == "green":
         parsed = staging.stage_green_with_validity(batch)
         if quarantine_path:
@@ -56,7 +54,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, service: str, target_path:
 
 def start_fact_stream(spark: SparkSession, source_path: str, schema: StructType, service: str,
                       target_path: str, checkpoint_path: str, staging_root: str,
-                      as_of: str = DEFAULT_AS_OF, quarantine_path: str | None = None,
+                      as_of: str | None = None, quarantine_path: str | None = None,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Start the continuous load of ``service`` files at ``source_path`` into the fact."""

@@ -45,6 +45,8 @@ def yellow_row(**over):
     return tuple(base[f] for f in FIELDS)
 
 
+AS_OF = "2026-07-01 00:00:00"
+
 CASES = [
     ("kept", {}),
     ("required_missing", {"PULocationID": None}),
@@ -86,13 +88,13 @@ def yellow_cases(spark):
 
 def test_each_rule_boundary_gives_the_expected_outcome(spark, yellow_cases):
     staged = staging.stage_yellow(yellow_cases).withColumn("_n", F.monotonically_increasing_id())
-    labelled = label_outcomes(staged, YELLOW).orderBy("_n").select("_rule").collect()
+    labelled = label_outcomes(staged, YELLOW, AS_OF).orderBy("_n").select("_rule").collect()
     got = [r["_rule"] or "kept" for r in labelled]
     assert got == [expected for expected, _ in CASES]
 
 
 def test_fact_keeps_exactly_the_rows_that_pass(spark, yellow_cases):
-    fact = build_fact(staging.stage_yellow(yellow_cases), "yellow").collect()
+    fact = build_fact(staging.stage_yellow(yellow_cases), "yellow", AS_OF).collect()
     assert len(fact) == sum(1 for expected, _ in CASES if expected == "kept")
     assert all(len(r.yellow_id) == 32 for r in fact)
     zero = [r for r in fact if r.trip_distance == 0.0]

@@ -22,9 +22,8 @@ def plan_of(df) -> str:
 
 
 def test_fact_build_pushes_timestamp_and_amount_filters_into_the_scan(spark):
-    # A scan with enough splits is used as it is, so the rules reach the Parquet reader.
     raw = read_table(spark, data_dir("sf0.01"), "yellow_trip_records")
-    plan = formatted(build_fact(stage_yellow(raw), "yellow"))
+    plan = formatted(build_fact(stage_yellow(raw), "yellow", "2026-07-01 00:00:00"))
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in plan
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2021-01-01T00:00)" in plan
     assert "LessThan(tpep_dropoff_datetime,2026-07-01T00:00)" in plan
