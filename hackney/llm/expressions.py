@@ -29,3 +29,12 @@ def is_held_out(doc_id: Column) -> Column:
 def small(rows: DataFrame, most: int = 500_000) -> DataFrame:
     """The rows, marked for broadcasting if there are few; a longer table is joined by shuffling."""
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def stored(rows: DataFrame, per_partition: int = 100_000) -> DataFrame:
+    """The rows, checkpointed, in no more partitions than their number needs.
+
+    Loops that shuffle a shrinking table would otherwise leave thousands of tiny files.
+    """
+    rows = rows.checkpoint()
+    return rows.coalesce(rows.count() // per_partition + 1)

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.llm.expressions import small
+from hackney.llm.expressions import small, stored
 from hackney.session import checkpoint_root, work_dir
 
 SHINGLE = 5
@@ -27,6 +27,7 @@ ROWS, BANDS = 4, 32
 BINS = 256  # a power of two; the first ROWS * BANDS of them make the buckets
 PLAUSIBLE = 0.6  # estimated similarity below which 0.75 is over five deviations away
 SALTS = 16
+DRAWS = 4  # centres that a bucket gets in every later turn
 _U = np.uint64
 
 
@@ -179,16 +180,16 @@ def connected(links: DataFrame) -> DataFrame:
     join, and the number of rounds grows with the logarithm of the longest chain.
     """
     pairs = links.select(F.greatest("centre", "node").alias("u"), F.least("centre", "node").alias("v"))
-    pairs = pairs.where("u != v").distinct().checkpoint()
+    pairs = stored(pairs.where("u != v").distinct())
     state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(
+        joined = large.join(least, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("p"))
-        pairs = small.select("p.*").where("u != v").distinct().checkpoint()
+        pairs = stored(joined.select("p.*").where("u != v").distinct())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
@@ -226,15 +227,15 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
      .write.option("compression", "zstd").parquet(f"{path}/texts"))
     texts = spark.read.parquet(f"{path}/texts")
 
-    links, roots, turn = [], None, 0
+    roots, turn = None, 0
     while True:
-        pairs = _plausible(_stars(members, turn), sets.select("node", "sketch")).checkpoint()
-        found = _confirmed(pairs, texts).checkpoint()
+        pairs = stored(_plausible(_stars(members, turn), sets.select("node", "sketch")))
+        found = stored(_confirmed(pairs, texts))
         if found.isEmpty() and turn:
             break
-        links.append(found)
-        roots = connected(reduce(DataFrame.unionByName, links)).checkpoint()
-        members = _unsettled(members, roots).checkpoint()
+        known = roots.select(F.col("root").alias("centre"), "node") if roots is not None else found.limit(0)
+        roots = stored(connected(known.unionByName(found)))
+        members = stored(_unsettled(members, roots))
         turn += 1
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
@@ -258,11 +259,13 @@ def _of_their_set(texts: DataFrame) -> DataFrame:
 def _stars(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of each bucket's centre with its other sets that are not yet in its group.
 
-    The first turn takes the smallest node everywhere, so that buckets agree on centres;
-    later turns draw a new centre for each bucket.
+    The first turn takes the smallest node; later turns draw a few new centres. Buckets use
+    the same order of nodes, so those of one group agree on centres and repeat few pairs.
     """
-    rank: Column = F.col("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
-    centres = (members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))).alias("c"))
+    draws = F.sequence(F.lit(1), F.lit(DRAWS if turn else 1))
+    drawn = members.withColumn("draw", F.explode(draws))
+    rank: Column = F.xxhash64("node", F.lit(turn), "draw") if turn else F.col("node")
+    centres = (drawn.groupBy("bucket", "draw").agg(F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))).alias("c"))
                .select("bucket", F.col("c.node").alias("centre"), F.col("c.root").alias("its_root")))
     return members.join(centres, "bucket").where("root != its_root").select("centre", "node").distinct()
 
