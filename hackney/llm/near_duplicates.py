@@ -4,8 +4,8 @@ Each distinct set of five-word shingles gets one signature: the smallest hash in
 bin of a single permutation, with empty bins filled from others (optimal densification).
 Bands of the signature name buckets. A bucket's sets are linked to one centre, not to
 each other, so candidates stay linear in the corpus. Candidates are confirmed on full
-sets and joined to groups; buckets that still span several groups are tried again with
-new centres until nothing more is found.
+sets and joined to groups. A centre that has met its whole bucket leaves it, and buckets
+that still span several groups get new centres until nothing more is found.
 """
 
 from __future__ import annotations
@@ -138,6 +138,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= PLAUSIBLE))
 
+    sketches = small(sketches, 50_000)
     return (pairs.join(sketches, "node").join(sketches.select(
         F.col("node").alias("centre"), F.col("sketch").alias("its_sketch")), "centre")
         .select("centre", "node", "sketch", "its_sketch").mapInArrow(compare, "centre bigint, node bigint"))
@@ -172,6 +173,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("centre", "node", "later", "text").mapInArrow(confirm, "centre bigint, node bigint"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Every pair and its reverse, without a union, so that the rows stay where they are."""
+    ends = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    return pairs.select(F.explode(ends).alias("p")).select("p.*")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Every linked node with the smallest node it can reach (columns node, root).
 
@@ -183,12 +190,12 @@ def connected(links: DataFrame) -> DataFrame:
     pairs = stored(pairs.where("u != v").distinct())
     state = None
     while True:
-        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = _both_ways(pairs)
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         joined = large.join(least, "u").select(F.explode(F.array(
-            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("p"))
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("p"))
         pairs = stored(joined.select("p.*").where("u != v").distinct())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
@@ -229,13 +236,14 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     roots, turn = None, 0
     while True:
-        pairs = stored(_plausible(_stars(members, turn), sets.select("node", "sketch")))
+        met = stored(_with_centres(members, turn))
+        pairs = stored(_plausible(_stars(met), sets.select("node", "sketch")))
         found = stored(_confirmed(pairs, texts))
         if found.isEmpty() and turn:
             break
         known = roots.select(F.col("root").alias("centre"), "node") if roots is not None else found.limit(0)
         roots = stored(connected(known.unionByName(found)))
-        members = stored(_unsettled(members, roots))
+        members = _without_centres(met, roots)
         turn += 1
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
@@ -256,22 +264,27 @@ def _of_their_set(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(check, "node bigint, text string").dropDuplicates(["node"])
 
 
-def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's centre with its other sets that are not yet in its group.
+def _with_centres(members: DataFrame, turn: int) -> DataFrame:
+    """The members of buckets that span several groups, each with its bucket's centres.
 
     The first turn takes the smallest node; later turns draw a few new centres. Buckets use
     the same order of nodes, so those of one group agree on centres and repeat few pairs.
     """
-    draws = F.sequence(F.lit(1), F.lit(DRAWS if turn else 1))
-    drawn = members.withColumn("draw", F.explode(draws))
-    rank: Column = F.xxhash64("node", F.lit(turn), "draw") if turn else F.col("node")
-    centres = (drawn.groupBy("bucket", "draw").agg(F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))).alias("c"))
-               .select("bucket", F.col("c.node").alias("centre"), F.col("c.root").alias("its_root")))
-    return members.join(centres, "bucket").where("root != its_root").select("centre", "node").distinct()
-
-
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that still span several groups, with their present groups."""
-    members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    spanning = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-    return members.join(spanning.select("bucket"), "bucket").select("node", "bucket", "root")
+    ranks = [F.xxhash64("node", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)] if turn else [F.col("node")]
+    drawn = [F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))) for rank in ranks]
+    centres = F.transform(F.array(*drawn), lambda c: F.struct(c["node"].alias("node"), c["root"].alias("root")))
+    spanning = (members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), centres.alias("centres"))
+                .where("a != b").select("bucket", F.array_distinct("centres").alias("centres")))
+    return members.join(spanning, "bucket").select("node", "bucket", "root", "centres")
+
+
+def _stars(met: DataFrame) -> DataFrame:
+    """Pairs of each bucket's centres with its sets that are not yet in their groups."""
+    pairs = met.select("node", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("c"))
+    return pairs.select(F.col("c.node").alias("centre"), "node").distinct()
+
+
+def _without_centres(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """What is left of the buckets once their centres have met every member, with present groups."""
+    left = met.where(~F.exists("centres", lambda c: c["node"] == F.col("node"))).select("node", "bucket")
+    return left.join(small(roots), "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
