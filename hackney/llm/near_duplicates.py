@@ -221,7 +221,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     signed = spark.read.parquet(f"{path}/signed")
 
     # Exact copies share a node, so only distinct sets meet in buckets.
-    members = signed.where("doc_id is not null").select("node", F.explode("buckets").alias("bucket"))
+    members = signed.where("doc_id is not null").select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
     members.join(small(shared.select("bucket").checkpoint()), "bucket").distinct().write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members").withColumn("root", F.col("node"))
@@ -271,20 +271,26 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
     the same order of nodes, so those of one group agree on centres and repeat few pairs.
     """
     ranks = [F.xxhash64("node", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)] if turn else [F.col("node")]
-    drawn = [F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"))) for rank in ranks]
-    centres = F.transform(F.array(*drawn), lambda c: F.struct(c["node"].alias("node"), c["root"].alias("root")))
+    drawn = [F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"), F.col("size"))) for rank in ranks]
+    centres = F.transform(F.array(*drawn), lambda c: F.struct(*(c[x].alias(x) for x in ("node", "root", "size"))))
     spanning = (members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), centres.alias("centres"))
                 .where("a != b").select("bucket", F.array_distinct("centres").alias("centres")))
-    return members.join(spanning, "bucket").select("node", "bucket", "root", "centres")
+    return members.join(spanning, "bucket").select("node", "bucket", "root", "size", "centres")
 
 
 def _stars(met: DataFrame) -> DataFrame:
-    """Pairs of each bucket's centres with its sets that are not yet in their groups."""
-    pairs = met.select("node", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("c"))
+    """Pairs of each bucket's centres with its sets that are not yet in their groups.
+
+    Two sets can only share 75% if the smaller has 75% of the larger one's size.
+    """
+    def may_link(c: Column) -> Column:
+        return (c["root"] != F.col("root")) & (4 * F.least(c["size"], "size") >= 3 * F.greatest(c["size"], "size"))
+
+    pairs = met.select("node", F.explode(F.filter("centres", may_link)).alias("c"))
     return pairs.select(F.col("c.node").alias("centre"), "node").distinct()
 
 
 def _without_centres(met: DataFrame, roots: DataFrame) -> DataFrame:
     """What is left of the buckets once their centres have met every member, with present groups."""
-    left = met.where(~F.exists("centres", lambda c: c["node"] == F.col("node"))).select("node", "bucket")
-    return left.join(small(roots), "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+    left = met.where(~F.exists("centres", lambda c: c["node"] == F.col("node"))).select("node", "bucket", "size")
+    return left.join(small(roots), "node", "left").select("node", "bucket", "size", F.coalesce("root", "node").alias("root"))
