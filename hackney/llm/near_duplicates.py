@@ -25,10 +25,11 @@ from hackney.session import checkpoint_root, work_dir
 SHINGLE = 5
 ROWS, BANDS = 4, 32
 BINS = 256  # a power of two; the first ROWS * BANDS of them make the buckets
-PLAUSIBLE = 0.6  # estimated similarity below which 0.75 is over five deviations away
+PLAUSIBLE = 0.58  # estimated similarity below which 0.75 is over five deviations away
 SALTS = 16
 DRAWS = 4  # centres that a bucket gets in every later turn
 _U = np.uint64
+_LOW_BITS = 0x5555555555555555  # the lower bit of every pair of bits
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -106,6 +107,11 @@ def buckets(signed: np.ndarray) -> np.ndarray:
     return key
 
 
+def sketch(signed: np.ndarray) -> np.ndarray:
+    """The last two bits of every bin, 32 bins to a word."""
+    return ((signed & _U(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=_U)).sum(axis=1, dtype=_U)
+
+
 def _set_key(hashes: np.ndarray) -> int:
     """A fingerprint of a whole set."""
     return int(_mix(_mix(hashes).sum(keepdims=True, dtype=_U)).view(np.int64)[0])
@@ -125,23 +131,17 @@ def _signed(docs: DataFrame) -> DataFrame:
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([None if s is None else buckets(s).view(np.int64) for s in signs], pa.list_(pa.int64())),
-                    pa.array([None if s is None else s.astype(np.uint8).tobytes() for s in signs], pa.binary()),
+                    pa.array([None if s is None else sketch(s).view(np.int64) for s in signs], pa.list_(pa.int64())),
                 ], ["doc_id", "n_shingles", "node", "buckets", "sketch"])
 
-    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>, sketch binary")
-
+    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>, sketch array<bigint>")
 
-def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree (a byte per bin) about as often as a link's would."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= PLAUSIBLE))
 
-    sketches = small(sketches, 50_000)
-    return (pairs.join(sketches, "node").join(sketches.select(
-        F.col("node").alias("centre"), F.col("sketch").alias("its_sketch")), "centre")
-        .select("centre", "node", "sketch", "its_sketch").mapInArrow(compare, "centre bigint, node bigint"))
+def _plausible(a: Column, b: Column) -> Column:
+    """Whether two sketches agree about as often as those of linked sets: others agree by chance in a quarter of bins."""
+    differing = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(
+        x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_LOW_BITS))))
+    return differing <= int((1 - PLAUSIBLE) * 0.75 * BINS)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = signed.where("doc_id is not null").select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
     members.join(small(shared.select("bucket").checkpoint()), "bucket").distinct().write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members").withColumn("root", F.col("node"))
+    members = spark.read.parquet(f"{path}/members")
 
     wanted = small(members.select("node").distinct().checkpoint())
     (signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
@@ -234,11 +234,11 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
      .write.option("compression", "zstd").parquet(f"{path}/texts"))
     texts = spark.read.parquet(f"{path}/texts")
 
+    members = members.join(small(sets.select("node", "sketch"), 50_000), "node").withColumn("root", F.col("node"))
     roots, turn = None, 0
     while True:
         met = stored(_with_centres(members, turn))
-        pairs = stored(_plausible(_stars(met), sets.select("node", "sketch")))
-        found = stored(_confirmed(pairs, texts))
+        found = stored(_confirmed(stored(_stars(met)), texts))
         if found.isEmpty() and turn:
             break
         known = roots.select(F.col("root").alias("centre"), "node") if roots is not None else found.limit(0)
@@ -265,32 +265,35 @@ def _of_their_set(texts: DataFrame) -> DataFrame:
 
 
 def _with_centres(members: DataFrame, turn: int) -> DataFrame:
-    """The members of buckets that span several groups, each with its bucket's centres.
+    """The members of buckets that span several groups, each with the centres it may be linked to.
 
     The first turn takes the smallest node; later turns draw a few new centres. Buckets use
     the same order of nodes, so those of one group agree on centres and repeat few pairs.
+    Two sets can only share 75% if the smaller has 75% of the larger one's size.
     """
     ranks = [F.xxhash64("node", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)] if turn else [F.col("node")]
-    drawn = [F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root"), F.col("size"))) for rank in ranks]
-    centres = F.transform(F.array(*drawn), lambda c: F.struct(*(c[x].alias(x) for x in ("node", "root", "size"))))
+    parts = ("node", "root", "size", "sketch")
+    drawn = [F.min(F.struct(rank.alias("rank"), *parts)) for rank in ranks]
+    centres = F.transform(F.array(*drawn), lambda c: F.struct(*(c[x].alias(x) for x in parts)))
     spanning = (members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), centres.alias("centres"))
-                .where("a != b").select("bucket", F.array_distinct("centres").alias("centres")))
-    return members.join(spanning, "bucket").select("node", "bucket", "root", "size", "centres")
+                .where("a != b").select("bucket", "centres"))
 
+    def may_link(c: Column) -> Column:
+        return ((c["root"] != F.col("root")) & (4 * F.least(c["size"], "size") >= 3 * F.greatest(c["size"], "size"))
+                & _plausible(c["sketch"], F.col("sketch")))
 
-def _stars(met: DataFrame) -> DataFrame:
-    """Pairs of each bucket's centres with its sets that are not yet in their groups.
+    return members.join(spanning, "bucket").select(
+        "node", "bucket", "size", "sketch", F.exists("centres", lambda c: c["node"] == F.col("node")).alias("is_centre"),
+        F.transform(F.filter("centres", may_link), lambda c: c["node"]).alias("near"))
 
-    Two sets can only share 75% if the smaller has 75% of the larger one's size.
-    """
-    def may_link(c: Column) -> Column:
-        return (c["root"] != F.col("root")) & (4 * F.least(c["size"], "size") >= 3 * F.greatest(c["size"], "size"))
 
-    pairs = met.select("node", F.explode(F.filter("centres", may_link)).alias("c"))
-    return pairs.select(F.col("c.node").alias("centre"), "node").distinct()
+def _stars(met: DataFrame) -> DataFrame:
+    """Every set with each centre it may be linked to, once however many buckets they share."""
+    near = met.where(F.size("near") > 0).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
+    return near.select(F.explode("near").alias("centre"), "node")
 
 
 def _without_centres(met: DataFrame, roots: DataFrame) -> DataFrame:
     """What is left of the buckets once their centres have met every member, with present groups."""
-    left = met.where(~F.exists("centres", lambda c: c["node"] == F.col("node"))).select("node", "bucket", "size")
-    return left.join(small(roots), "node", "left").select("node", "bucket", "size", F.coalesce("root", "node").alias("root"))
+    left = met.where(~F.col("is_centre")).drop("is_centre", "near")
+    return left.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
