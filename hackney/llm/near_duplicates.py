@@ -5,7 +5,8 @@ bin of a single permutation, with empty bins filled from others (optimal densifi
 Bands of the signature name buckets. A bucket's sets are linked to one centre, not to
 each other, so candidates stay linear in the corpus. Candidates are confirmed on full
 sets and joined to groups. A centre that has met its whole bucket leaves it, and buckets
-that still span several groups get new centres until nothing more is found.
+that still span several groups get new centres while that links many sets. What is left
+then goes through an exact join on each set's rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from hackney.session import checkpoint_root, work_dir
 SHINGLE = 5
 ROWS, BANDS = 4, 32
 BINS = 256  # a power of two; the first ROWS * BANDS of them make the buckets
-PLAUSIBLE = 0.58  # estimated similarity below which 0.75 is over five deviations away
 SALTS = 16
-DRAWS = 4  # centres that a bucket gets in every later turn
+WORTH = 20  # another turn of centres follows if the last one linked one in so many sets
+SLOTS = 1 << 20  # counters for how common shingles are; shingles may share one
 _U = np.uint64
-_LOW_BITS = 0x5555555555555555  # the lower bit of every pair of bits
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -107,11 +107,6 @@ def buckets(signed: np.ndarray) -> np.ndarray:
     return key
 
 
-def sketch(signed: np.ndarray) -> np.ndarray:
-    """The last two bits of every bin, 32 bins to a word."""
-    return ((signed & _U(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=_U)).sum(axis=1, dtype=_U)
-
-
 def _set_key(hashes: np.ndarray) -> int:
     """A fingerprint of a whole set."""
     return int(_mix(_mix(hashes).sum(keepdims=True, dtype=_U)).view(np.int64)[0])
@@ -131,17 +126,9 @@ def _signed(docs: DataFrame) -> DataFrame:
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([None if s is None else buckets(s).view(np.int64) for s in signs], pa.list_(pa.int64())),
-                    pa.array([None if s is None else sketch(s).view(np.int64) for s in signs], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "node", "buckets", "sketch"])
-
-    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>, sketch array<bigint>")
+                ], ["doc_id", "n_shingles", "node", "buckets"])
 
-
-def _plausible(a: Column, b: Column) -> Column:
-    """Whether two sketches agree about as often as those of linked sets: others agree by chance in a quarter of bins."""
-    differing = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(
-        x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_LOW_BITS))))
-    return differing <= int((1 - PLAUSIBLE) * 0.75 * BINS)
+    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, node bigint, buckets array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -227,24 +214,24 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = spark.read.parquet(f"{path}/members")
 
     wanted = small(members.select("node").distinct().checkpoint())
-    (signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
-     .write.parquet(f"{path}/sets"))
+    signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    (_of_their_set(docs.join(small(sets.select("node", "doc_id")), "doc_id").select("node", "text"))
+    (_of_their_set(docs.join(small(sets), "doc_id").select("node", "text"))
      .write.option("compression", "zstd").parquet(f"{path}/texts"))
     texts = spark.read.parquet(f"{path}/texts")
 
-    members = members.join(small(sets.select("node", "sketch"), 50_000), "node").withColumn("root", F.col("node"))
-    roots, turn = None, 0
-    while True:
+    members = members.withColumn("root", F.col("node"))
+    roots, turn, worth = None, 0, True
+    while worth:
         met = stored(_with_centres(members, turn))
         found = stored(_confirmed(stored(_stars(met)), texts))
-        if found.isEmpty() and turn:
-            break
-        known = roots.select(F.col("root").alias("centre"), "node") if roots is not None else found.limit(0)
-        roots = stored(connected(known.unionByName(found)))
-        members = _without_centres(met, roots)
+        roots = _joined(roots, found)
+        members = stored(_without_centres(met, roots))
+        left = _unsettled(members)
+        worth = 0 < left.count() <= WORTH * found.count()
         turn += 1
+    if not left.isEmpty():
+        roots = _joined(roots, stored(_confirmed(stored(_sharing_rare(left, texts)), texts)))
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -264,36 +251,88 @@ def _of_their_set(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(check, "node bigint, text string").dropDuplicates(["node"])
 
 
+def _joined(roots: DataFrame | None, found: DataFrame) -> DataFrame:
+    """The groups after further links."""
+    known = roots.select(F.col("root").alias("centre"), "node") if roots is not None else found.limit(0)
+    return stored(connected(known.unionByName(found)))
+
+
 def _with_centres(members: DataFrame, turn: int) -> DataFrame:
-    """The members of buckets that span several groups, each with the centres it may be linked to.
+    """The members of buckets that span several groups, each with the centre it may be linked to.
 
-    The first turn takes the smallest node; later turns draw a few new centres. Buckets use
-    the same order of nodes, so those of one group agree on centres and repeat few pairs.
+    The first turn takes the smallest node, later turns draw one. Buckets use the same
+    order of nodes, so those of one group agree on centres and repeat few pairs.
     Two sets can only share 75% if the smaller has 75% of the larger one's size.
     """
-    ranks = [F.xxhash64("node", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)] if turn else [F.col("node")]
-    parts = ("node", "root", "size", "sketch")
-    drawn = [F.min(F.struct(rank.alias("rank"), *parts)) for rank in ranks]
-    centres = F.transform(F.array(*drawn), lambda c: F.struct(*(c[x].alias(x) for x in parts)))
-    spanning = (members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), centres.alias("centres"))
-                .where("a != b").select("bucket", "centres"))
+    rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+    centre = F.min(F.struct(rank.alias("rank"), "node", "root", "size"))
+    spanning = (members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), centre.alias("centre"))
+                .where("a != b").select("bucket", "centre"))
+    may_link = (F.col("centre.root") != F.col("root")) & _sizes_allow(F.col("centre.size"), F.col("size"))
+    return members.join(spanning, "bucket").select(
+        "node", "bucket", "size", (F.col("centre.node") == F.col("node")).alias("is_centre"),
+        F.when(may_link, F.col("centre.node")).alias("near"))
 
-    def may_link(c: Column) -> Column:
-        return ((c["root"] != F.col("root")) & (4 * F.least(c["size"], "size") >= 3 * F.greatest(c["size"], "size"))
-                & _plausible(c["sketch"], F.col("sketch")))
 
-    return members.join(spanning, "bucket").select(
-        "node", "bucket", "size", "sketch", F.exists("centres", lambda c: c["node"] == F.col("node")).alias("is_centre"),
-        F.transform(F.filter("centres", may_link), lambda c: c["node"]).alias("near"))
+def _sizes_allow(a: Column, b: Column) -> Column:
+    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
 
 def _stars(met: DataFrame) -> DataFrame:
     """Every set with each centre it may be linked to, once however many buckets they share."""
-    near = met.where(F.size("near") > 0).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
-    return near.select(F.explode("near").alias("centre"), "node")
+    return met.where(F.col("near").isNotNull()).select(F.col("near").alias("centre"), "node").distinct()
 
 
 def _without_centres(met: DataFrame, roots: DataFrame) -> DataFrame:
     """What is left of the buckets once their centres have met every member, with present groups."""
     left = met.where(~F.col("is_centre")).drop("is_centre", "near")
     return left.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The sets, with their groups, of buckets that still span several groups."""
+    spanning = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    return stored(members.join(spanning.select("bucket"), "bucket").select("node", "root").distinct())
+
+
+def _sharing_rare(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (centre, node) of these sets in different groups that can share 75% of their shingles.
+
+    Every set's shingles are put in one common order, rare ones first. Sets that share 75%
+    have a shingle in common among the first quarter of each, and from the first such
+    shingle on both must have room for all that they share. Texts made from one template
+    have it at the end of the order, so they only meet over what else they share.
+    """
+    own = stored(texts.join(small(sets), "node").select("node", "root", "text"), 1_000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(seen, shingles(text) & _U(SLOTS - 1), 1)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "n"])
+
+    counts = own.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, np.int64)
+    common[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                hashes = shingles(text)
+                often = common[hashes & _U(SLOTS - 1)]
+                first = np.lexsort((hashes, often))[:len(hashes) // 4 + 1]
+                place = np.flatnonzero(often[first] > 1)  # the others are in no second set
+                same = np.ones(len(place), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    hashes[first[place]].view(np.int64), same * node, same * root, same * len(hashes), place)],
+                    ["shingle", "node", "root", "size", "place"])
+
+    rare = stored(own.mapInArrow(rarest, "shingle bigint, node bigint, root bigint, size bigint, place bigint"))
+    a, b = rare.alias("a"), small(rare).alias("b")
+    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+                  & (F.col("a.root") != F.col("b.root")) & _sizes_allow(F.col("a.size"), F.col("b.size"))
+                  & (7 * room >= 3 * (F.col("a.size") + F.col("b.size")))
+                  ).select(F.col("a.node").alias("centre"), F.col("b.node").alias("node")).distinct()

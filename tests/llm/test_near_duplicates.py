@@ -50,6 +50,22 @@ def test_chains_join_one_group(spark):
     assert {r.component_id for r in group_near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_rare_links_among_texts_of_one_template(spark):
+    """Nearly all texts share 65% with each other; a few pairs share 90%."""
+    rng, template, texts = random.Random(6), prose(7, 100).split(), {}
+    for i in range(400):
+        own = list(template)
+        for at in rng.sample(range(5, 95), 2):
+            own[at] = f"own{i}at{at}"
+        texts[i] = " ".join(own)
+    for i in range(0, 400, 40):
+        own = texts[i].split()
+        own[2] = "other"
+        texts[400 + i] = " ".join(own)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(spark, texts)).collect()}
+    assert found == brute_force(texts)
+
+
 def test_odd_rows(spark):
     rows = group_near_duplicates(documents(spark, odd_texts())).collect()
     assert len(rows) == len(odd_texts())
