@@ -66,6 +66,15 @@ def test_rare_links_among_texts_of_one_template(spark):
     assert found == brute_force(texts)
 
 
+def test_short_texts_with_one_more_word(spark):
+    """Three of four shingles are shared: exactly what a link needs."""
+    texts = {}
+    for i in range(1500):
+        words = [f"w{i}x{k}" for k in range(8)]
+        texts[2 * i], texts[2 * i + 1] = " ".join(words), " ".join(words[:7])
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in group_near_duplicates(documents(spark, texts)).collect())
+
+
 def test_odd_rows(spark):
     rows = group_near_duplicates(documents(spark, odd_texts())).collect()
     assert len(rows) == len(odd_texts())
