@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents by spaced-seed hashing.
 
 A seed is a fixed mask over a window of words that ignores some positions, so a passage
-with changed words still shares seeds with its source. Benchmark items are hashed at
-every position, documents at every second one, and both are joined on the hash. Each
+with changed words still shares seeds with its source. Benchmark items and documents are
+hashed at every position and joined on the hash. Each
 hit proves which words agree on one alignment of a document with an item; an alignment
 with enough proven words is an overlap.
 """
@@ -17,7 +17,6 @@ from hackney.llm.expressions import let
 # 1: the word counts; 0: it is ignored. Together the masks cover every position.
 MASKS = ("110110011", "101011101")
 SPAN = len(MASKS[0])
-STEP = 2
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -25,12 +24,12 @@ def _positions(mask: str) -> list[int]:
     return [i for i, bit in enumerate(mask) if bit == "1"]
 
 
-def seeds(text: Column, step: int) -> Column:
-    """Hashes of every mask at every ``step``-th word; empty for fewer words than a mask spans."""
+def seeds(text: Column) -> Column:
+    """Hashes of every mask at every word; empty for fewer words than a mask spans."""
     tokens = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def hashed(t: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(t) - SPAN, F.lit(step))
+        starts = F.sequence(F.lit(0), F.size(t) - SPAN)
         each = F.transform(starts, lambda i: F.array(*(
             F.xxhash64(F.lit(k), *(F.get(t, i + p) for p in _positions(mask))) for k, mask in enumerate(MASKS))))
         return F.when(F.size(t) >= SPAN, F.flatten(each)).otherwise(F.array().cast("array<bigint>"))
@@ -52,15 +51,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     counted first); a larger set is joined by shuffling.
     """
     masks = len(MASKS)
-    known = (benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(seeds(F.col(item_text), 1)))
+    known = (benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(seeds(F.col(item_text))))
              .select("item_id", F.col("col").alias("seed"), F.floor(F.col("pos") / masks).cast("int").alias("item_word"))
              .distinct().checkpoint())
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     text = F.col(text_column)
     probes = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"),
-                         F.posexplode(seeds(text, STEP)).alias("probe", "seed"))
-    word = (F.floor(F.col("probe") / masks) * STEP).cast("int")
+                         F.posexplode(seeds(text)).alias("probe", "seed"))
+    word = F.floor(F.col("probe") / masks).cast("int")
     proven = F.element_at(F.array(*(F.array(*map(F.lit, _positions(m))) for m in MASKS)),
                           (F.col("probe") % masks + 1).cast("int"))
     hits = probes.join(known, "seed").select(
