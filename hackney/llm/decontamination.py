@@ -2,9 +2,9 @@
 
 A seed is a fixed mask over a window of words that ignores some positions, so a passage
 with changed words still shares seeds with its source. Benchmark items and documents are
-hashed at every position and joined on the hash. Each
-hit proves which words agree on one alignment of a document with an item; an alignment
-with enough proven words is an overlap.
+hashed at every position and joined on the hash. Each hit proposes an alignment of a
+document with an item. Their words are then compared along it, and an alignment with
+enough agreeing words is an overlap.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.llm.expressions import let
+from hackney.llm.expressions import let, small
 
 # 1: the word counts; 0: it is ignored. Together the masks cover every position.
 MASKS = ("110110011", "101011101")
 SPAN = len(MASKS[0])
+WEIGHT = MASKS[0].count("1")
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -24,17 +25,35 @@ def _positions(mask: str) -> list[int]:
     return [i for i, bit in enumerate(mask) if bit == "1"]
 
 
-def seeds(text: Column) -> Column:
-    """Hashes of every mask at every word; empty for fewer words than a mask spans."""
+def word_hashes(text: Column) -> Column:
+    """A hash for every word, without case and punctuation."""
     tokens = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.transform(tokens, lambda w: F.xxhash64(w))
+
 
+def seeds(words: Column) -> Column:
+    """Hashes of every mask at every word; empty for fewer words than a mask spans."""
     def hashed(t: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(t) - SPAN)
-        each = F.transform(starts, lambda i: F.array(*(
+        each = F.transform(F.sequence(F.lit(0), F.size(t) - SPAN), lambda i: F.array(*(
             F.xxhash64(F.lit(k), *(F.get(t, i + p) for p in _positions(mask))) for k, mask in enumerate(MASKS))))
         return F.when(F.size(t) >= SPAN, F.flatten(each)).otherwise(F.array().cast("array<bigint>"))
 
-    return let(F.transform(tokens, lambda w: F.xxhash64(w)), hashed)
+    return let(words, hashed)
+
+
+def agreeing(a: Column, b: Column) -> Column:
+    """How many words agree, place by place, where most of their neighbours do too.
+
+    A word counts if some window as long as a mask holds it and as many agreeing words as
+    a mask compares, so common words that agree by chance elsewhere do not add up.
+    """
+    def counted(same: Column) -> Column:
+        dense = F.transform(F.sequence(F.lit(0), F.greatest(F.size(same) - SPAN, F.lit(0))), lambda i: F.size(
+            F.filter(F.slice(same, i + 1, SPAN), lambda x: x)) >= WEIGHT)
+        return let(dense, lambda d: F.size(F.filter(F.transform(same, lambda x, i: x & F.exists(F.slice(
+            d, F.greatest(i - SPAN + 1, F.lit(0)) + 1, F.least(i + 1, F.lit(SPAN))), lambda y: y)), lambda x: x)))
+
+    return let(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), counted)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, id_column: str = "doc_id",
@@ -43,7 +62,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
     Columns: doc_id, text_key (a hash that tells apart rows with the same id), item_id,
     matched_words and doc_word, the word of the document where the alignment starts.
-    Words are compared without case and punctuation. ``min_words`` proven words are
+    Words are compared without case and punctuation. ``min_words`` agreeing words are
     needed, so items shorter than that are never reported. NULL texts share nothing,
     repeated rows give one result, and other columns are ignored.
 
@@ -51,22 +70,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     counted first); a larger set is joined by shuffling.
     """
     masks = len(MASKS)
-    known = (benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(seeds(F.col(item_text))))
-             .select("item_id", F.col("col").alias("seed"), F.floor(F.col("pos") / masks).cast("int").alias("item_word"))
+    items = benchmark.select(F.col(item_column).alias("item_id"), word_hashes(F.col(item_text)).alias("item_words"))
+    items = items.withColumn("item_key", F.xxhash64("item_words")).distinct().checkpoint()
+    known = (items.select("item_key", F.size("item_words").alias("item_size"), F.posexplode(seeds(F.col("item_words"))))
+             .select("item_key", "item_size", F.col("col").alias("seed"), F.floor(F.col("pos") / masks).cast("int").alias("item_word"))
              .distinct().checkpoint())
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    text = F.col(text_column)
-    probes = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"),
-                         F.posexplode(seeds(text)).alias("probe", "seed"))
-    word = F.floor(F.col("probe") / masks).cast("int")
-    proven = F.element_at(F.array(*(F.array(*map(F.lit, _positions(m))) for m in MASKS)),
-                          (F.col("probe") % masks + 1).cast("int"))
-    hits = probes.join(known, "seed").select(
-        "doc_id", "text_key", "item_id", (word - F.col("item_word")).alias("doc_word"),
-        F.transform(proven, lambda p: p + F.col("item_word")).alias("words"))
-    aligned = (hits.groupBy("doc_id", "text_key", "item_id", "doc_word")
-               .agg(F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("matched_words"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    probes = texts.select("text_key", F.posexplode(seeds(word_hashes(F.col("text")))).alias("probe", "seed"))
+    doc_word = F.floor(F.col("probe") / masks).cast("int") - F.col("item_word")
+    hits = probes.join(known, "seed").select("text_key", "item_key", "item_size", doc_word.alias("doc_word")).distinct()
+    hits = hits.groupBy("text_key").agg(F.collect_list(F.struct("item_key", "item_size", "doc_word")).alias("hits")).checkpoint()
+
+    def passage(words: Column) -> Column:
+        return F.transform("hits", lambda h: F.struct(h["item_key"].alias("item_key"), h["doc_word"].alias("doc_word"), F.slice(
+            words, F.greatest(h["doc_word"], F.lit(0)) + 1, h["item_size"] + F.least(h["doc_word"], F.lit(0))).alias("words")))
+
+    aligned = (texts.join(small(hits), "text_key")
+               .select("doc_id", "text_key", F.explode(let(word_hashes(F.col("text")), passage)).alias("p"))
+               .select("doc_id", "text_key", "p.*").join(small(items), "item_key"))
+    same_place = F.slice("item_words", F.greatest(-F.col("doc_word"), F.lit(0)) + 1, F.size("words"))
+    aligned = (aligned.withColumn("matched_words", agreeing(F.col("words"), same_place))
                .where(F.col("matched_words") >= min_words))
     return (aligned.groupBy("doc_id", "text_key", "item_id")
             .agg(F.max(F.struct("matched_words", -F.col("doc_word"))).alias("best"))
