@@ -19,22 +19,34 @@ from hackney.llm.secret_scan import discovery_levels, redact_secrets
 from hackney.session import work_dir
 
 LEAST_CERTAIN = 0.5
+ROW = "_row"  # tells rows apart whatever their ids; stored with the documents before they are grouped
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters or between languages go."""
+    """Documents whose language can be told; those without letters or between languages go.
+
+    Every row also gets a number of its own, for the stage that groups them.
+    """
     model = fit_languages(docs)
     rows = docs.select(F.struct("*").alias("row"), predict_language(docs, model).alias("p"))
     sure = F.col("p.score") >= LEAST_CERTAIN if model.languages else F.lit(True)
-    return rows.where(sure & ((F.col("p.language") != UNDETERMINED) | F.lit(not model.languages))).select("row.*")
+    return rows.where(sure & ((F.col("p.language") != UNDETERMINED) | F.lit(not model.languages))).select("row.*", F.monotonically_increasing_id().alias(ROW))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest id."""
-    groups = group_near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    return kept
+    """One document of every group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by their stored number, so repeated and missing ids do no harm.
+    Among equal ids the first row stays; a row without an id only if none has one.
+    """
+    if ROW not in docs.columns:
+        path = work_dir(spark, "numbered-documents", uuid.uuid4().hex)
+        docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+        docs = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(ROW).alias("row"))
+    groups = group_near_duplicates(docs.select(key.alias("key"), "text"), id_column="key")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id.row").alias(ROW))
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
