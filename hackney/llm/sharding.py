@@ -3,8 +3,9 @@
 Every node has a draw for each document: for a shard, an exponential draw hashed from
 the document's id and the shard's name, scaled by its weight; for a rack or region, the
 smallest draw beneath it, which is distributed by the node's total weight. A document
-descends to the child with the smallest draw. A shard's draws depend on nothing but its
-own weight, so when a weight changes, documents only enter or leave that shard.
+descends to the child with the smallest draw. The weight of a rack or region multiplies
+those of the shards beneath it. A shard's draws depend on nothing but its
+name and these weights, so when a weight changes, documents only enter or leave what it covers.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hackney.session import work_dir
 
 @dataclass(frozen=True)
 class Node:
-    """A shard (with its number and weight) or a group of nodes."""
+    """A shard (with its number) or a group of nodes, and its weight."""
 
     children: tuple[Node, ...] = ()
     shard: int | None = None
@@ -34,13 +35,17 @@ def shard_tree(shards: int, per_rack: int = 4, racks_per_region: int = 3) -> Nod
     return Node(tuple(Node(tuple(racks[i:i + racks_per_region])) for i in range(0, len(racks), racks_per_region)))
 
 
-def place(key: Column, node: Node) -> Column:
-    """A struct of the node's draw for the key and the shard that the key descends to."""
+def place(key: Column, node: Node, above: float = 1.0) -> Column:
+    """A struct of the node's draw for the key and the shard that the key descends to.
+
+    ``above`` is the product of the weights of the groups that hold the node.
+    """
+    weight = float(node.weight * above)
     if node.shard is not None:
         bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(f"shard {node.shard}")), 12)
-        draw = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 52))) / F.lit(float(node.weight))
+        draw = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 52))) / F.lit(weight)
         return F.struct(draw.alias("draw"), F.lit(node.shard).alias("shard"))
-    own = [place(key, child) for child in node.children]
+    own = [place(key, child, weight) for child in node.children]
     return own[0] if len(own) == 1 else F.least(*own)
 
 
