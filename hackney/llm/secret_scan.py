@@ -6,7 +6,8 @@ tests chosen by the encoding they seem to be in: uniformity of the alphabet
 (chi-squared), runs above and below its middle, and correlation of neighbours. A string
 counts as random if it passes all three and repeats characters less than text does.
 Short strings show that less clearly, so the false-discovery rate is controlled
-separately for each range of lengths.
+separately for each range of lengths, and for strings of letters alone, among which
+ordinary words are far more common.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from hackney.llm.expressions import let
 ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# Runs of 20 characters or more with a digit, tried only where a run begins.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+# Runs of 20 characters or more, tried only where a run begins.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,end:int,band:int,level:int>>"
 
@@ -31,7 +32,7 @@ TEXT_REPEATS = 0.066
 DEVIATIONS = 3.5
 LEVELS_PER_DECADE = 4
 MOST_LEVEL = 160
-BANDS = (20, 28, 40, 64)
+BANDS = (20, 28, 40, 64)  # ranges of lengths; strings without a digit have as many of their own
 
 
 def _matches(text: Column, pattern: str, kind: str, passes=None, grade=None) -> Column:
@@ -91,7 +92,7 @@ def _randomness(string: Column) -> Column:
         z = F.greatest((expected - (squares - n) / 2) / F.sqrt(1.5 * expected), F.lit(0.0))
         decades = F.when(is_hex, n * -math.log10(0.35)).otherwise((z * z / 2 + F.log(1 + 2.5 * z)) / math.log(10))
         passed = (uneven < DEVIATIONS) & (runs < DEVIATIONS) & (serial < DEVIATIONS)
-        band = sum(((n >= low).cast("int") for low in BANDS[1:]), F.lit(0))
+        band = sum(((n >= low).cast("int") for low in BANDS[1:]), F.when(string.rlike("[0-9]"), 0).otherwise(len(BANDS)))
         return F.struct(band.alias("band"), F.when(passed, F.least(F.floor(decades * LEVELS_PER_DECADE), F.lit(
             MOST_LEVEL))).otherwise(0).cast("int").alias("level"))
 
@@ -104,7 +105,7 @@ def random_candidates(text: Column) -> Column:
 
 
 def discovery_levels(docs: DataFrame, text_column: str = "text", false_rate: float = 0.01) -> list[int]:
-    """The evidence that each range of lengths needs to keep false discoveries rare.
+    """The evidence that each range of lengths needs, with and without digits, to keep false discoveries rare.
 
     Benjamini and Hochberg's rule over all candidate strings of the corpus, applied to
     counts by level of evidence: at most a few hundred rows whatever the corpus size.
@@ -112,7 +113,7 @@ def discovery_levels(docs: DataFrame, text_column: str = "text", false_rate: flo
     spans = docs.select(F.explode(random_candidates(F.coalesce(F.col(text_column), F.lit("")))).alias("s"))
     counts = {(r.band, r.level): r["count"] for r in spans.groupBy("s.band", "s.level").count().collect()}
     needed = []
-    for band in range(len(BANDS)):
+    for band in range(2 * len(BANDS)):
         own = [counts.get((band, level), 0) for level in range(MOST_LEVEL + 1)]
         needed.append(next((level for level in range(1, MOST_LEVEL + 1) if sum(own[level:]) and
                             sum(own) * 10 ** (-level / LEVELS_PER_DECADE) <= false_rate * sum(own[level:])),
