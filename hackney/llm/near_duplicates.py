@@ -301,8 +301,11 @@ def _sharing_rare(sets: DataFrame, texts: DataFrame) -> DataFrame:
     Every set's shingles are put in one common order, rare ones first. Sets that share 75%
     have a shingle in common among the first quarter of each, and from the first such
     shingle on both must have room for all that they share. Texts made from one template
-    have it at the end of the order, so they only meet over what else they share.
+    have it at the end of the order, so they only meet over what else they share. Each set
+    also has 256 parity bits: a shingle that only one of two sets has changes one bit, so
+    they differ in at least as many shingles as bits.
     """
+    parity = [f"parity{k}" for k in range(4)]
     own = stored(texts.join(small(sets), "node").select("node", "root", "text"), 1_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,14 +328,18 @@ def _sharing_rare(sets: DataFrame, texts: DataFrame) -> DataFrame:
                 first = np.lexsort((hashes, often))[:len(hashes) // 4 + 1]
                 place = np.flatnonzero(often[first] > 1)  # the others are in no second set
                 same = np.ones(len(place), np.int64)
+                odd = np.packbits(np.bincount(hashes >> _U(56), minlength=256) % 2 == 1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    hashes[first[place]].view(np.int64), same * node, same * root, same * len(hashes), place)],
-                    ["shingle", "node", "root", "size", "place"])
+                    hashes[first[place]].view(np.int64), same * node, same * root, same * len(hashes), place, *(same * x for x in odd))],
+                    ["shingle", "node", "root", "size", "place", *parity])
 
-    rare = stored(own.mapInArrow(rarest, "shingle bigint, node bigint, root bigint, size bigint, place bigint"))
+    rare = stored(own.mapInArrow(rarest, ", ".join(
+        f"{c} bigint" for c in ("shingle", "node", "root", "size", "place", *parity))))
     a, b = rare.alias("a"), small(rare).alias("b")
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in parity), F.lit(0))
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
                   & (F.col("a.root") != F.col("b.root")) & _sizes_allow(F.col("a.size"), F.col("b.size"))
                   & (7 * room >= 3 * (F.col("a.size") + F.col("b.size")))
+                  & (7 * differing <= F.col("a.size") + F.col("b.size"))
                   ).select(F.col("a.node").alias("centre"), F.col("b.node").alias("node")).distinct()
