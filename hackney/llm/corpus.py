@@ -1,7 +1,8 @@
 """Jobs over a folder of corpus tables, each returning one DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality) and ``benchmark`` (item_id, text) as Parquet.
+quality), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+Parquet.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.decontamination import find_contamination
-from hackney.llm.expressions import is_held_out
+from hackney.llm.expressions import is_held_out, with_total
 from hackney.llm.host_rules import judge_documents
 from hackney.llm.language import fit_languages, predict_language
 from hackney.llm.near_duplicates import group_near_duplicates
@@ -21,6 +22,7 @@ from hackney.llm.quality_vote import fit_quality, quality_score
 from hackney.llm.secret_scan import scan_secrets
 from hackney.llm.sharding import shard_documents
 from hackney.llm.token_files import read_token_files, token_checksums, write_token_files
+from hackney.llm.vector_codes import encode_vectors, fit_codebooks
 from hackney.session import work_dir
 
 GOOD = 0.7
@@ -82,3 +84,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
     return pack_documents(_table(spark, folder, "documents"), 1024)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding compressed to four bytes, with its error and that of all embeddings of its label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors)
+    path = work_dir(spark, "vector-codes", uuid.uuid4().hex)
+    encode_vectors(vectors, books, keep=("label",)).write.parquet(path)
+    codes = with_total(spark.read.parquet(path), "label", "error", "label_error")
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(books.checksum()).alias("codebooks_sha256"))

@@ -38,3 +38,19 @@ def stored(rows: DataFrame, per_partition: int = 100_000) -> DataFrame:
     """
     rows = rows.checkpoint()
     return rows.coalesce(rows.count() // per_partition + 1)
+
+
+def with_total(rows: DataFrame, group: str, value: str, name: str, salts: int = 64) -> DataFrame:
+    """Every row with the sum of ``value`` over all rows of its group, as ``name``; NULL groups count as one.
+
+    ``rows`` should be a stored table, as it is read twice. Totals of few groups are
+    broadcast. Otherwise each total goes to ``salts`` places, so that the rows of a large
+    group need not meet in one task.
+    """
+    totals = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(name))
+    same = F.col(group).eqNullSafe(F.col("_group"))
+    if totals.count() <= 500_000:
+        return rows.join(F.broadcast(totals), same).drop("_group")
+    totals = totals.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rows = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    return rows.join(totals, same & (F.col("_salt") == F.col("_place"))).drop("_group", "_place", "_salt")
