@@ -19,10 +19,12 @@ from hackney.llm.language import fit_languages, predict_language
 from hackney.llm.near_duplicates import group_near_duplicates
 from hackney.llm.packing import pack_documents
 from hackney.llm.quality_vote import fit_quality, quality_score
+from hackney.llm.resampling import resample
 from hackney.llm.secret_scan import scan_secrets
 from hackney.llm.sharding import shard_documents
 from hackney.llm.token_files import read_token_files, token_checksums, write_token_files
 from hackney.llm.vector_codes import encode_vectors, fit_codebooks
+from hackney.llm.vector_search import top_products
 from hackney.session import work_dir
 
 GOOD = 0.7
@@ -94,3 +96,14 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     encode_vectors(vectors, books, keep=("label",)).write.parquet(path)
     codes = with_total(spark.read.parquet(path), "label", "error", "label_error")
     return codes.select("vec_id", "code", "error", "label_error", F.lit(books.checksum()).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth id."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's words, ranked among all documents."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -11,6 +11,7 @@ import pytest
 
 from hackney.llm.expressions import with_total
 from hackney.llm.vector_codes import CellMemory, encode_vectors, fit_codebooks
+from hackney.llm.vector_search import BestScores, top_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, score int"
 
@@ -86,3 +87,42 @@ def test_totals_spread_over_places_equal_plain_ones(spark):
     rows = spark.createDataFrame([(random.Random(i).choice([None, 1, 2]), i) for i in range(200)], "g int, v long")
     few = {(r.g, r.t) for r in with_total(rows, "g", "v", "t").collect()}
     assert len(few) == 3 and sum(t for _, t in few) == sum(range(200))
+
+
+def plain_top(queries: list, rows: list, k: int) -> set:
+    """Every query against every row."""
+    whole = {i: [math.floor(256 * x) for x in v] for i, v, _ in rows}
+    out = set()
+    for q in queries:
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        out |= {(q, n, i, -s) for n, (s, i) in enumerate(scores[:k], 1)}
+    return out
+
+
+@pytest.mark.parametrize(("k", "group_bytes"), [(5, 64 << 20), (60, 2000)])
+def test_search_equals_a_comparison_with_every_row(spark, k, group_bytes):
+    rows = random_rows(300)
+    table = vectors(spark, rows + odd_rows()).repartition(3)
+    found = top_products(table.where("vec_id % 20 = 1"), table, k, group_bytes=group_bytes).collect()
+    assert {tuple(r) for r in found} == plain_top(range(1, 300, 20), rows, k) and len(found) == 15 * k
+
+
+def test_search_with_few_repeated_and_unnamed_rows(spark):
+    rows = [(1, [1.0], 0), (2, [0.5, 3.0], 0), (2, [0.5, 3.0], 0), (None, [0.5], 0), (3, [], 0), (4, [-1.0], 0)]
+    table = vectors(spark, rows)
+    found = [tuple(r) for r in top_products(table, table).where("query_id = 1").orderBy("rank").collect()]
+    assert found == [(1, 1, 2, 32768), (1, 2, 2, 32768), (1, 3, None, 32768), (1, 4, 3, 0), (1, 5, 4, -65536)]
+    nothing = table.limit(0)
+    assert top_products(nothing, table).count() == top_products(table, nothing).count() == 0
+
+
+def test_blocks_that_cannot_reach_the_best_scores_are_skipped():
+    rng = np.random.default_rng(2)
+    centres = np.repeat(rng.integers(-200, 200, (40, 16)), 256, axis=0)
+    near = (centres + rng.integers(-5, 5, centres.shape)).astype(float)
+    ids = np.arange(len(near))
+    best = BestScores(near[::100], ids[::100], 5)
+    assert best.visit(near, ids) < near[::100].shape[0] * len(near) / 4
+    scores = near[::100] @ near.T
+    scores[np.arange(len(scores)), ids[::100]] = -np.inf
+    assert (np.sort(scores, axis=1)[:, :-6:-1] == best.scores).all()
