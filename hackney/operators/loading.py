@@ -1,8 +1,7 @@
-"""Storing facts and loading them incrementally.
+"""Writing partitioned tables, choosing what an incremental load takes, and merging in place.
 
-Facts are Parquet tables partitioned by pickup month. A trip's key contains
-its pickup time, so a key never changes month: a merge only has to rewrite
-the months its batch touches, and leaves every other month alone.
+Facts are stored as month tables (``hackney.operators.month_tables``). The merge here
+serves small tables that one stream keeps current.
 """
 
 from __future__ import annotations
@@ -14,16 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import month_start, ts
+from hackney.functions.columns import ts
 
-PARTITION_COL = "pickup_month"
 EMPTY_HIGH_WATER = "1900-01-01 00:00:00"
 
 
-def with_pickup_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION_COL, month_start("pickup_datetime"))
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "overwrite", overwrite: str = "static") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
@@ -37,18 +31,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Replace the fact table at ``path`` whole, partitioned by pickup month."""
-    write_partitioned(with_pickup_month(fact), path, [PARTITION_COL])
-
-
-def read_fact(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored fact; the partition column is kept for pruning but not returned."""
-    df = spark.read.parquet(path)
-    cols = [c for c in (columns or df.columns) if c != PARTITION_COL]
-    return df.select(*cols)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -110,18 +92,6 @@ def exclude_loaded(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return batch.join(target.select(key), on=key, how="left_anti")
 
 
-def merge_into_fact(spark: SparkSession, batch: DataFrame, target_path: str, key: str,
-                    staging_root: str) -> list:
-    """Upsert ``batch`` into the fact at ``target_path`` by ``key``.
-
-    Target rows whose key appears in the batch are replaced; the rest of the
-    batch is inserted. Only the pickup months present in the batch are read
-    and rewritten. Returns the months rewritten.
-    """
-    return merge_by_key(spark, with_pickup_month(batch), target_path, [key], PARTITION_COL,
-                        staging_root)
-
-
 def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str],
                  partition_col: str, staging_root: str) -> list:
     """Upsert ``batch`` into a table partitioned by ``partition_col``, matching on ``keys``.

@@ -21,13 +21,11 @@ from hackney.operators.loading import (
     after_high_water,
     exclude_loaded,
     high_water_mark,
-    merge_into_fact,
-    read_fact,
-    write_fact,
     write_partitioned,
 )
+from hackney.operators.month_tables import MonthTable, Version
 from hackney.operators.rules import OUTCOMES, SERVICES, label_outcomes
-from hackney.plans.warehouse import warehouse
+from hackney.plans.warehouse import TripWarehouse, warehouse
 
 # Files of months before this one form the existing fact in incremental runs.
 INCREMENTAL_SPLIT = "2024-01-01"
@@ -46,14 +44,19 @@ def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_green(raw)
 
 
+def _fact_build(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return wh.rows_of(service, wh.fact_version(service, rebuild=True))
+
+
 def yellow_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build of the yellow fact, stored partitioned by pickup month."""
-    return warehouse(spark, data_dir).fact("yellow")
+    """Build the yellow fact from everything landed and store it, by pickup month, for later sessions too."""
+    return _fact_build(spark, data_dir, "yellow")
 
 
 def green_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build of the green fact, stored partitioned by pickup month."""
-    return warehouse(spark, data_dir).fact("green")
+    """Build the green fact from everything landed and store it, by pickup month, for later sessions too."""
+    return _fact_build(spark, data_dir, "green")
 
 
 def fact_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,49 +73,43 @@ def fact_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _before_split(staged: DataFrame) -> DataFrame:
-    return staged.where(file_month("source_file") < F.lit(INCREMENTAL_SPLIT).cast("date"))
-
-
 def _from_split(staged: DataFrame) -> DataFrame:
     return staged.where(file_month("source_file") >= F.lit(INCREMENTAL_SPLIT).cast("date"))
 
 
-def _initial_target(spark: SparkSession, data_dir: str, service: str) -> str:
-    """Copy the fact of files before the split month to a new folder; return its path."""
-    wh = warehouse(spark, data_dir)
-    path = wh.path(f"incremental/{service}-{uuid.uuid4().hex}")
-    write_fact(wh.fact_before(service, INCREMENTAL_SPLIT), path)
-    return path
-
+def load_increment(table: MonthTable, stored: Version, staged: DataFrame, service: str, as_of: str | None = None,
+                   late: str = "skip") -> Version:
+    """The version of a fact after one incremental run on top of ``stored``.
 
-def load_increment(spark: SparkSession, staged: DataFrame, service: str, target_path: str,
-                   staging_root: str, as_of: str | None = None, late: str = "skip") -> list:
-    """One incremental run of a service's fact.
-
-    ``late="skip"`` keeps only pickups after the target's high-water mark (the
-    strict incremental rule: late rows are lost). ``late="merge"`` processes
-    the whole batch and relies on the key merge, so late rows load too.
-    Green drops batch keys already in the target. Returns the rewritten months.
+    ``late="skip"`` keeps only pickups after the stored fact's high-water mark (the strict
+    incremental rule: late rows are lost). ``late="merge"`` processes the whole batch and
+    relies on the key merge, so late rows load too. Green drops batch keys that are
+    already stored. Only months in which the batch has trips are read or written.
     """
-    svc = SERVICES[service]
-    target = read_fact(spark, target_path, svc.fact_columns)
-    batch_rows = staged
+    svc, batch_rows, recent = SERVICES[service], staged, None
     if late == "skip":
-        batch_rows = after_high_water(staged, high_water_mark(target))
+        newest = max(stored.folders, default=None)
+        high_water = high_water_mark(table.read(stored, [newest]) if newest else None)
+        batch_rows = after_high_water(staged, high_water)
+        recent = [m for m in stored.folders if m >= high_water.strftime("%Y-%m-01")]
     batch = build_fact(batch_rows, svc, as_of)
     if service == "green":
-        batch = exclude_loaded(batch, target, svc.id_col)
-    return merge_into_fact(spark, batch, target_path, svc.id_col, staging_root)
+        batch = exclude_loaded(batch, table.read(stored, recent), svc.id_col)
+    return table.merge(stored, batch, svc.id_col)[0]
+
+
+def incremental_version(wh: TripWarehouse, service: str, late: str = "skip") -> Version:
+    """The fact of the files before the split month after one incremental run over the rest."""
+    staged = wh.staged(service)
+    stored = wh.version_before(service, INCREMENTAL_SPLIT)
+    return load_increment(wh.fact_table(service), stored, staged if late == "skip" else _from_split(staged), service,
+                          wh.as_of, late)
 
 
 def _incremental(spark: SparkSession, data_dir: str, service: str, late: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    target = _initial_target(spark, data_dir, service)
-    staged = wh.staged(service)
-    batch = staged if late == "skip" else _from_split(staged)
-    load_increment(spark, batch, service, target, wh.path("staging"), wh.as_of, late)
-    return read_fact(spark, target, SERVICES[service].fact_columns)
+    name = "incremental" if late == "skip" else "backfilled"
+    return wh.rows_of(service, wh.fact_table(service, name).publish(incremental_version(wh, service, late)))
 
 
 def yellow_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +131,7 @@ def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid yellow rows of newer files that the strict high-water load would skip."""
     wh = warehouse(spark, data_dir)
     staged = wh.staged("yellow")
-    high_water = high_water_mark(wh.fact_before("yellow", INCREMENTAL_SPLIT))
+    high_water = high_water_mark(wh.rows_of("yellow", wh.version_before("yellow", INCREMENTAL_SPLIT)))
     batch = build_fact(_from_split(staged), "yellow", wh.as_of, keep=["source_file"])
     return (batch.where(F.col("pickup_datetime") <= F.lit(high_water).cast("timestamp_ntz"))
             .groupBy("source_file")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import file_month, month_start
 from hackney.operators import checks as C
 from hackney.operators.dimensions import borough_dimension, zone_dimension
-from hackney.operators.loading import PARTITION_COL
+from hackney.operators.month_tables import MONTH
 from hackney.operators.rules import SERVICES
 from hackney.plans.facts import GREEN_FACT_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, YELLOW_FACT_SQL
 from hackney.plans.warehouse import TripWarehouse, warehouse
@@ -118,9 +118,8 @@ def fact_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     parts = []
     for service in ("yellow", "green"):
-        wh.fact(service)
-        stored = spark.read.parquet(wh.path(f"{service}_fact"))
-        per_file = stored.groupBy(F.col(PARTITION_COL).alias("month"), "_metadata.file_path", "_metadata.file_size").agg(
+        stored = wh.fact_table(service).read(wh.fact_version(service))
+        per_file = stored.groupBy(F.col(MONTH).alias("month"), "_metadata.file_path", "_metadata.file_size").agg(
             F.count(F.lit(1)).alias("n"), F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last"))
         parts.append(per_file.groupBy("month").agg(
             F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("n").alias("rows"),

@@ -10,8 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hackney.operators.loading import read_fact
-from hackney.operators.rules import SERVICES
 from hackney.plans.facts import STAGE_GREEN_SQL, STAGE_YELLOW_SQL
 from hackney.plans.warehouse import warehouse
 from hackney.sources.tables import TRIP_TABLES, stream_glob
@@ -22,13 +20,11 @@ from hackney.streaming.loads import run_fact_stream
 def _stream_load(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     run = uuid.uuid4().hex
-    target = wh.path(f"streams/{service}_fact-{run}")
-    run_fact_stream(spark, stream_glob(data_dir, TRIP_TABLES[service]), wh.raw(service).schema,
-                    service, target, wh.path(f"streams/{service}_checkpoint-{run}"),
-                    wh.path("staging"), as_of=wh.as_of,
-                    quarantine_path=wh.path(f"streams/{service}_quarantine-{run}")
-                    if service == "green" else None)
-    return read_fact(spark, target, SERVICES[service].fact_columns)
+    table = wh.fact_table(service, f"stream-{run}")
+    run_fact_stream(table, stream_glob(data_dir, TRIP_TABLES[service]), wh.raw(service).schema, service,
+                    wh.path(f"streams/{service}_checkpoint-{run}"), as_of=wh.as_of,
+                    quarantine_path=wh.path(f"streams/{service}_quarantine-{run}") if service == "green" else None)
+    return wh.rows_of(service, table.version())
 
 
 def yellow_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The trip warehouse: stored facts and dimensions that reports read.
 
-Facts are built from the raw feeds once, written partitioned by pickup month
-and read back, so every report scans compact typed Parquet with partition
-pruning instead of re-running the cleansing pipeline. Dimensions are stored
-the same way; their files are small, so the planner's own size statistics
-turn joins against them into broadcasts without any unchecked hint.
-
-Tables live under the application's checkpoint folder (shared storage on a
-cluster), one folder per source dataset.
+Facts are built from the raw feeds, stored by pickup month and read back, so every report
+scans compact typed Parquet with partition pruning instead of cleansing the feeds again.
+They outlive the session: the next one reads them as they are, and builds anew only if the
+landed files, the moment of judgement or the rules have changed. Dimensions are small
+stored tables; the planner's own size statistics turn joins against them into broadcasts
+without any unchecked hint.
+
+Facts lie in the folder that ``hackney.session.warehouse_root`` names, one subfolder per
+source dataset; other tables under the application's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import file_month, money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
-from hackney.operators.loading import write_fact
+from hackney.operators.month_tables import MonthTable, Version
 from hackney.operators.rules import SERVICES
-from hackney.session import configure, dataset_tag, work_dir
-from hackney.sources.tables import raw_trips, read_table
+from hackney.session import configure, dataset_tag, warehouse_root, work_dir
+from hackney.sources.files import data_files
+from hackney.sources.tables import TRIP_TABLES, raw_trips, read_table, table_path
 
 # The jobs over landed tables judge "future" times as of this moment, so that their results
 # can be repeated. Set hackney.asOf in the session to load later trips through them; the
 # operators themselves use the current time unless told otherwise.
 LANDED_AS_OF = "2026-07-01 00:00:00"
 
+# Part of what a stored fact depends on: raise it whenever a rule or a column changes.
+FACT_RULES = 1
+
 MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
          "total_amount", "congestion_surcharge", "cbd_congestion_fee", "Airport_fee"]
 
@@ -49,6 +54,7 @@ class TripWarehouse:
         self.data_dir = data_dir
         self.as_of = as_of
         self.root = root or work_dir(spark, "warehouse", dataset_tag(data_dir))
+        self.durable = f"{root or warehouse_root(spark)}/{dataset_tag(data_dir)}"
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -60,11 +66,16 @@ class TripWarehouse:
             return self._frames[key]
 
     # Sources -----------------------------------------------------------
+    def landed(self, name: str) -> dict[str, list[int]]:
+        """The files that a landed table has now."""
+        return data_files(self.spark, table_path(self.data_dir, name))
+
     def table(self, name: str) -> DataFrame:
         return self._frame(f"source:{name}", lambda: read_table(self.spark, self.data_dir, name))
 
     def raw(self, service: str) -> DataFrame:
-        return self._frame(f"raw:{service}", lambda: raw_trips(self.spark, self.data_dir, service))
+        files = self.landed(TRIP_TABLES[service])
+        return self._frame(f"raw:{service}:{sorted(files.items())}", lambda: raw_trips(self.spark, self.data_dir, service))
 
     def staged(self, service: str) -> DataFrame:
         return staging.stage(self.raw(service), service)
@@ -80,27 +91,40 @@ class TripWarehouse:
             return self.spark.read.parquet(self.path(name))
         return self._frame(f"stored:{name}", make)
 
-    def fact(self, service: str) -> DataFrame:
-        """The full-build fact of a service, built and stored on first use."""
-        svc = SERVICES[service]
-
-        def build(path: str) -> None:
-            write_fact(build_fact(self.staged(service), svc, self.as_of), path)
+    def fact_table(self, service: str, name: str = "current") -> MonthTable:
+        """Where a service's facts are stored; facts of every name share their files."""
+        return MonthTable(self.spark, f"{self.durable}/{service}_fact", name)
 
-        stored = self._stored(f"{service}_fact", build)
-        return stored.select(*svc.fact_columns)
+    def kept(self, service: str, name: str, rows, rebuild: bool = False) -> Version:
+        """The stored version called ``name`` if it fits what has landed, else one built from ``rows()``."""
+        with self._lock:
+            table, sources = self.fact_table(service, name), self.landed(TRIP_TABLES[service])
+            settings = {"as_of": self.as_of, "rules": FACT_RULES}
+            version = None if rebuild else table.version()
+            if version is None or (version.sources, version.settings) != (sources, settings):
+                version = table.publish(table.build(rows(), sources, settings))
+            return version
+
+    def rows_of(self, service: str, version: Version, months: list[str] | None = None) -> DataFrame:
+        """A stored version's rows with the fact's own columns."""
+        svc, table = SERVICES[service], self.fact_table(service)
+        key = f"{service}:{sorted(version.folders.items())}:{months}"
+        return self._frame(key, lambda: table.read(version, months)).select(*svc.fact_columns)
+
+    def fact_version(self, service: str, rebuild: bool = False) -> Version:
+        """The full build of a service's fact over everything landed."""
+        return self.kept(service, "current", lambda: build_fact(self.staged(service), service, self.as_of), rebuild)
 
-    def fact_before(self, service: str, month: str) -> DataFrame:
-        """The fact built only from files of months before ``month`` (YYYY-MM-DD), stored once."""
-        svc = SERVICES[service]
+    def fact(self, service: str) -> DataFrame:
+        return self.rows_of(service, self.fact_version(service))
 
-        def build(path: str) -> None:
-            staged = self.staged(service).where(
-                file_month("source_file") < F.lit(month).cast("date"))
-            write_fact(build_fact(staged, svc, self.as_of), path)
+    def version_before(self, service: str, month: str) -> Version:
+        """The fact built only from files of months before ``month`` (YYYY-MM-DD)."""
+        def rows() -> DataFrame:
+            staged = self.staged(service).where(file_month("source_file") < F.lit(month).cast("date"))
+            return build_fact(staged, service, self.as_of)
 
-        stored = self._stored(f"{service}_fact_before_{month}", build)
-        return stored.select(*svc.fact_columns)
+        return self.kept(service, f"before-{month}", rows)
 
     def zone_best_match(self) -> DataFrame:
         def build(path: str) -> None:

@@ -89,6 +89,19 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "hackney", *parts])
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """The folder of tables that later sessions read too.
+
+    Named by ``hackney.warehouse`` in the session, else it lies in the configured checkpoint
+    folder. Without either, tables last as long as the application's own folder.
+    """
+    named = spark.conf.get("hackney.warehouse", None)
+    if named:
+        return named.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{shared.rstrip('/')}/hackney-warehouse" if shared else work_dir(spark, "warehouse")
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for a source folder, to keep its derived tables apart."""
     norm = os.path.abspath(data_dir) if "://" not in data_dir else data_dir

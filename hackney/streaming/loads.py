@@ -7,20 +7,21 @@ rules file by file (a key repeated within one file is ambiguous and dropped;
 no high-water filter, so late files load), keeps for each key the row of the
 last file in name order, and merges the result into the fact by key. The
 merge is idempotent, so a batch replayed after a failure gives the same fact.
+A backlog is taken a bounded number of files at a time, in order of arrival.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hackney.operators import staging
 from hackney.operators.facts import build_fact
-from hackney.operators.loading import merge_into_fact
+from hackney.operators.month_tables import MonthTable
 from hackney.operators.rules import SERVICES
 
 
@@ -34,10 +35,9 @@ def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
     return fact_rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, service: str, target_path: str,
-               staging_root: str, as_of: str | None = None,
-               quarantine_path: str | None = None, batch_id: int = 0) -> list:
-    """Load one micro-batch of raw records into the fact; returns the months rewritten."""
+def load_batch(table: MonthTable, batch: DataFrame, service: str, as_of: str | None = None,
+               quarantine_path: str | None = None, batch_id: int = 0) -> None:
+    """Load one micro-batch of raw records into the fact."""
     svc = SERVICES[service]
     if service == "green":
         parsed = staging.stage_green_with_validity(batch)
@@ -49,23 +49,19 @@ def load_batch(spark: SparkSession, batch: DataFrame, service: str, target_path:
         staged = staging.stage_yellow(batch)
     rows = build_fact(staged, svc, as_of, scope=["source_file"], keep=["source_file"])
     latest = latest_file_rows(rows, svc.id_col).drop("source_file")
-    return merge_into_fact(spark, latest, target_path, svc.id_col, staging_root)
+    stored = table.version()
+    table.publish(table.merge(stored, latest, svc.id_col)[0] if stored else table.build(latest))
 
 
-def start_fact_stream(spark: SparkSession, source_path: str, schema: StructType, service: str,
-                      target_path: str, checkpoint_path: str, staging_root: str,
+def start_fact_stream(table: MonthTable, source_path: str, schema: StructType, service: str, checkpoint_path: str,
                       as_of: str | None = None, quarantine_path: str | None = None,
-                      max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Start the continuous load of ``service`` files at ``source_path`` into the fact."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    stream = (table.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+              .parquet(source_path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch.sparkSession, batch, service, target_path, staging_root, as_of,
-                   quarantine_path, batch_id)
+        load_batch(table, batch, service, as_of, quarantine_path, batch_id)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint_path)
@@ -75,11 +71,10 @@ def start_fact_stream(spark: SparkSession, source_path: str, schema: StructType,
     return writer.start()
 
 
-def run_fact_stream(spark: SparkSession, source_path: str, schema: StructType, service: str,
-                    target_path: str, checkpoint_path: str, staging_root: str, **kwargs) -> None:
+def run_fact_stream(table: MonthTable, source_path: str, schema: StructType, service: str, checkpoint_path: str,
+                    **options) -> None:
     """Load every file available now, then stop."""
-    q = start_fact_stream(spark, source_path, schema, service, target_path, checkpoint_path,
-                          staging_root, available_now=True, **kwargs)
+    q = start_fact_stream(table, source_path, schema, service, checkpoint_path, **options)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

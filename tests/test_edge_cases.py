@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hackney.operators import dimensions, graph, staging
 from hackney.operators.facts import build_fact
-from hackney.operators.loading import read_fact, write_fact
+from hackney.operators.month_tables import MonthTable
 from hackney.operators.rules import YELLOW, label_outcomes
 from hackney.plans import facts as plan_facts
 from hackney.sources import landing
@@ -217,14 +217,13 @@ def test_incremental_run_twice_changes_nothing(spark, scratch):
     d = data_dir("sf0.001")
     from hackney.plans.warehouse import warehouse
     wh = warehouse(spark, d)
-    target = os.path.join(scratch, f"incr-{uuid.uuid4().hex}")
+    table, before = wh.fact_table("yellow"), wh.version_before("yellow", plan_facts.INCREMENTAL_SPLIT)
     staged = wh.staged("yellow")
-    write_fact(build_fact(plan_facts._before_split(staged), "yellow"), target)
-    plan_facts.load_increment(spark, staged, "yellow", target, os.path.join(scratch, "staging"))
-    first = sorted(r.yellow_id for r in read_fact(spark, target).collect())
-    plan_facts.load_increment(spark, staged, "yellow", target, os.path.join(scratch, "staging"))
-    second = sorted(r.yellow_id for r in read_fact(spark, target).collect())
-    assert first == second and len(first) == len(set(first))
+    once = plan_facts.load_increment(table, before, staged, "yellow")
+    first = sorted(r.yellow_id for r in table.read(once).collect())
+    twice = plan_facts.load_increment(table, once, staged, "yellow")
+    second = sorted(r.yellow_id for r in table.read(twice).collect())
+    assert first == second and len(first) == len(set(first)) == once.total_rows > before.total_rows
 
 
 def test_stream_restart_loads_each_file_once(spark, scratch):
@@ -246,18 +245,17 @@ def test_stream_restart_loads_each_file_once(spark, scratch):
     schema = spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trip_records.parquet").schema
     half = len(files) // 2
     land(files[:half])
-    target = os.path.join(scratch, f"stream-{run}")
+    fact = MonthTable(spark, os.path.join(scratch, f"stream-{run}"))
     ckpt = os.path.join(scratch, f"ckpt-{run}")
-    run_fact_stream(spark, landing_dir, schema, "yellow", target, ckpt, os.path.join(scratch, "staging"))
+    run_fact_stream(fact, landing_dir, schema, "yellow", ckpt)
     land(files[half:])
-    run_fact_stream(spark, landing_dir, schema, "yellow", target, ckpt, os.path.join(scratch, "staging"))
-    run_fact_stream(spark, landing_dir, schema, "yellow", target, ckpt, os.path.join(scratch, "staging"))
-    restarted = Counter(tuple(r) for r in read_fact(spark, target).collect())
-
-    target2 = os.path.join(scratch, f"stream2-{run}")
-    run_fact_stream(spark, landing_dir, schema, "yellow", target2, os.path.join(scratch, f"ckpt2-{run}"),
-                    os.path.join(scratch, "staging"))
-    straight = Counter(tuple(r) for r in read_fact(spark, target2).collect())
+    run_fact_stream(fact, landing_dir, schema, "yellow", ckpt, max_files_per_trigger=9)
+    run_fact_stream(fact, landing_dir, schema, "yellow", ckpt)
+    restarted = Counter(tuple(r) for r in fact.read(fact.version()).collect())
+
+    whole = MonthTable(spark, os.path.join(scratch, f"stream2-{run}"))
+    run_fact_stream(whole, landing_dir, schema, "yellow", os.path.join(scratch, f"ckpt2-{run}"))
+    straight = Counter(tuple(r) for r in whole.read(whole.version()).collect())
     assert restarted == straight
     assert len(straight) > 0
 

@@ -54,8 +54,7 @@ def test_reports_join_dimensions_after_aggregating(spark):
 def test_stored_fact_months_are_pruned_by_partition_filter(spark):
     from pyspark.sql import functions as F
     wh = warehouse(spark, data_dir("sf0.01"))
-    wh.fact("yellow")
-    stored = spark.read.parquet(wh.path("yellow_fact")).where(F.col("pickup_month") == F.lit("2024-03-01").cast("date"))
+    stored = wh.fact_table("yellow").read(wh.fact_version("yellow")).where(F.col("pickup_month") == F.lit("2024-03-01").cast("date"))
     plan = formatted(stored)
     line = next(x for x in plan.splitlines() if x.startswith("PartitionFilters:"))
     assert "pickup_month" in line and "2024-03-01" in line
