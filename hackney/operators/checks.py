@@ -9,6 +9,7 @@ with lookups against small parent tables joined in as flags first.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import moment, ts
 from hackney.functions.literals import inline_table
 from hackney.sources import codes
+from hackney.sources.files import names_in
 
 # Building blocks ---------------------------------------------------------------------
 
@@ -278,3 +280,21 @@ def freshness(latest: DataFrame, as_of: str | None = None, max_lag_days: int = 4
     lag = F.floor(F.timestamp_diff("SECOND", F.col("latest_pickup"), moment(as_of)) / F.lit(86400)).cast("int")
     return latest.select("service", "latest_pickup", lag.alias("lag_days"),
                          (F.col("latest_pickup").isNull() | (lag > max_lag_days)).alias("stale"))
+
+
+def record_run(results: DataFrame, path: str) -> int:
+    """Append a suite's results to the history at ``path``, each beside the same check's failures in the run before.
+
+    Returns the number of the run, counted from 1. Earlier runs are only read.
+    """
+    spark, key = results.sparkSession, ["model", "column_name", "check_type"]
+    runs = [int(n.removeprefix("run=")) for n in names_in(spark, path) if n.startswith("run=")]
+    number = max(runs, default=0) + 1
+    before = results.select(*key, F.lit(None).cast("bigint").alias("previous_failures")).limit(0)
+    if runs:
+        before = spark.read.parquet(f"{path}/run={max(runs)}").select(*key, F.col("failures").alias("previous_failures"))
+    run_at = F.lit(datetime.datetime.now(datetime.UTC))
+    (results.join(F.broadcast(before), key, "left").withColumn("run_at", run_at)
+     .withColumn("change", F.col("failures") - F.col("previous_failures"))
+     .coalesce(1).write.mode("error").parquet(f"{path}/run={number}"))
+    return number

@@ -81,13 +81,20 @@ class MonthTable:
         """A version that holds exactly ``rows``."""
         return replace(self._stored(rows), sources=sources or {}, settings=settings or {})
 
-    def merge(self, version: Version, batch: DataFrame, key: str, sources: dict | None = None) -> tuple[Version, int]:
+    @staticmethod
+    def difference(old: dict[str, list[str]], new: dict[str, list[str]]) -> dict[str, list[str]]:
+        """The folders by month that ``new`` has beyond ``old``."""
+        extra = {m: [f for f in folders if f not in old.get(m, [])] for m, folders in new.items()}
+        return {m: folders for m, folders in extra.items() if folders}
+
+    def merge(self, version: Version, batch: DataFrame | Version, key: str, sources: dict | None = None) -> tuple[Version, int]:
         """``version`` with the batch's rows, which replace stored rows of equal key, and how many they replaced.
 
-        A key never changes month. Months without replaced rows only gain files; in the
-        others, the rows that stay are written anew.
+        The batch may have been stored already, by ``build``. A key never changes month.
+        Months without replaced rows only gain files; in the others, the rows that stay are
+        written anew.
         """
-        added = self._stored(batch)
+        added = batch if isinstance(batch, Version) else self._stored(batch)
         shared = [m for m in added.folders if m in version.folders]
         keys = self.read(added, shared).select(key, MONTH)
         replaced = dict(map(tuple, self.read(version, shared).select(key, MONTH).join(keys, [MONTH, key], "left_semi")
@@ -111,6 +118,12 @@ class MonthTable:
         folders, counts = ({m: x for m, x in old.items() if m not in months} for old in (version.folders, version.rows))
         return replace(version, folders=folders | new.folders, rows=counts | new.rows)
 
+    def take_months(self, version: Version, other: Version, months: Sequence[str]) -> Version:
+        """``version`` with the given months as ``other`` has them, sharing its files."""
+        folders, rows = ({m: x for m, x in own.items() if m not in months} | {m: x for m, x in theirs.items() if m in months}
+                         for own, theirs in ((version.folders, other.folders), (version.rows, other.rows)))
+        return replace(version, folders=folders, rows=rows)
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/load={name}"
 

@@ -29,11 +29,12 @@ def _model(wh: TripWarehouse, model: str) -> DataFrame:
     return wh.fact(service) if model in C.FACT_MODELS else wh.staged(service)
 
 
-def _counts(wh: TripWarehouse, model: str, check_types: set[str] | None = None) -> DataFrame:
+def _counts(wh: TripWarehouse, model: str, check_types: set[str] | None = None,
+            rows: DataFrame | None = None) -> DataFrame:
     """One pass over a model computing the failure count of each selected row-level check."""
     checks = [ch for ch in C.row_checks(model, wh.as_of)
               if check_types is None or ch.check_type in check_types]
-    df = _model(wh, model)
+    df = _model(wh, model) if rows is None else rows
     zone_cols = [ch.column_name for ch in checks
                  if ch.check_type == "relationships"
                  and C.RELATIONSHIP_COLUMNS[model].get(ch.column_name) == "zone"]
@@ -83,11 +84,14 @@ def value_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts).select("model", "column_name", F.col("failures").alias("violations"))
 
 
-def check_suite(wh: TripWarehouse) -> DataFrame:
-    """All declared checks: one pass per table for the row-level ones, plus key uniqueness."""
-    parts = [_counts(wh, m) for m in (*C.FACT_MODELS, *C.SOURCE_MODELS)]
-    for m in C.FACT_MODELS:
-        parts.append(C.unique_failures(wh.fact(m), m, SERVICES[m].id_col))
+def check_suite(wh: TripWarehouse, models: dict[str, DataFrame] | None = None) -> DataFrame:
+    """All declared checks: one pass per table for the row-level ones, plus key uniqueness.
+
+    ``models`` gives other facts and sources to check than the full builds and all that landed.
+    """
+    models = models or {m: _model(wh, m) for m in (*C.FACT_MODELS, *C.SOURCE_MODELS)}
+    parts = [_counts(wh, m, rows=rows) for m, rows in models.items()]
+    parts += [C.unique_failures(models[m], m, SERVICES[m].id_col) for m in C.FACT_MODELS]
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 

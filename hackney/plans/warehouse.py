@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hackney.functions.columns import file_month, money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
+from hackney.operators.file_loads import rows_by_file
 from hackney.operators.month_tables import MonthTable, Version
 from hackney.operators.rules import SERVICES
 from hackney.session import configure, dataset_tag, warehouse_root, work_dir
@@ -95,13 +96,16 @@ class TripWarehouse:
         """Where a service's facts are stored; facts of every name share their files."""
         return MonthTable(self.spark, f"{self.durable}/{service}_fact", name)
 
-    def kept(self, service: str, name: str, rows, rebuild: bool = False) -> Version:
-        """The stored version called ``name`` if it fits what has landed, else one built from ``rows()``."""
+    def kept(self, service: str, name: str, rows, rebuild: bool = False, sources: dict | None = None, **choice) -> Version:
+        """The stored version called ``name`` if it fits what has landed, else one built from ``rows()``.
+
+        ``choice`` holds further settings that the rows depend on.
+        """
         with self._lock:
-            table, sources = self.fact_table(service, name), self.landed(TRIP_TABLES[service])
-            settings = {"as_of": self.as_of, "rules": FACT_RULES}
+            table = self.fact_table(service, name)
+            settings = {"as_of": self.as_of, "rules": FACT_RULES, "landed": self.landed(TRIP_TABLES[service]), **choice}
             version = None if rebuild else table.version()
-            if version is None or (version.sources, version.settings) != (sources, settings):
+            if version is None or version.settings != settings:
                 version = table.publish(table.build(rows(), sources, settings))
             return version
 
@@ -126,6 +130,13 @@ class TripWarehouse:
 
         return self.kept(service, f"before-{month}", rows)
 
+    def version_by_file(self, service: str, without: list[str]) -> Version:
+        """The fact after loading all files but some one by one, each trip with the files that brought it."""
+        staged, left_out = self.staged(service), F.col("source_file").isin(without)
+        files = self.raw(service).where(~left_out).select("source_file").distinct().collect()
+        return self.kept(service, "by-file", lambda: rows_by_file(staged.where(~left_out), service, self.as_of),
+                         sources={r.source_file: {} for r in files}, without=without)
+
     def zone_best_match(self) -> DataFrame:
         def build(path: str) -> None:
             dims = dimensions.zone_best_match(self.table("taxi_zones"), self.table("boroughs"))
