@@ -95,14 +95,15 @@ def moment(as_of: str | None) -> Column:
 def parse_whole_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else NULL.
 
-    The parser ignores what follows a value. Parsing the text inside an outer object that
-    ends with a mark shows whether the value ended where the text does.
+    The parser ignores what follows a value. So the text is parsed as the first of two
+    items of a list; the second is a hash of the text, which no text can hold itself. Only
+    if both are there, and nothing else, did the value end where the text does.
     """
-    outer = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"end":1}')))
-    fields = F.array(F.try_variant_get(outer, "$", "map<string,variant>"))
-    return F.transform(fields, lambda m: F.when(
-        (F.size(m) == 2) & F.try_variant_get(F.element_at(m, "end"), "$", "int").eqNullSafe(1),
-        F.element_at(m, "record")))[0]
+    mark = F.xxhash64(text).cast("string")
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    return F.transform(F.array(items), lambda found: F.when(
+        (F.size(found) == 2) & F.try_variant_get(F.get(found, F.lit(1)), "$", "string").eqNullSafe(mark),
+        F.get(found, F.lit(0))))[0]
 
 
 def ts(value: str) -> Column:

@@ -69,7 +69,7 @@ def _zone_names(df: DataFrame, zones: DataFrame, on: str, name: str) -> DataFram
 
 def kpi_summary(trips: DataFrame) -> DataFrame:
     return trips.agg(trips_count(), money_sum("total_amount").alias("revenue"),
-                     mean("fare_amount").alias("mean_fare"),
+                     mean("fare").alias("mean_fare"),
                      mean("trip_distance").alias("mean_distance"),
                      mean("trip_minutes").alias("mean_minutes"))
 
@@ -85,7 +85,7 @@ def _monthly(trips: DataFrame, *extra: Column) -> DataFrame:
 
 
 def monthly_trip_volume(trips: DataFrame) -> DataFrame:
-    return _monthly(trips, mean("fare_amount").alias("mean_fare"))
+    return _monthly(trips, mean("fare").alias("mean_fare"))
 
 
 def monthly_revenue_by_payment(trips: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def airport_patterns(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for direction, col in (("from", "PULocationID"), ("to", "DOLocationID")):
         g = (trips.join(airports.withColumnRenamed("location_id", col), col, "left_semi")
              .groupBy("service", F.col(col).alias("location_id"))
-             .agg(trips_count(), mean("fare_amount").alias("mean_fare"),
+             .agg(trips_count(), mean("fare").alias("mean_fare"),
                   F.when(F.col("service") == "green", F.lit(None))
                   .otherwise(money_sum("Airport_fee")).cast(SUM_TYPE).alias("airport_fee_total"),
                   money_sum("tolls_amount").alias("tolls_total"))
@@ -310,7 +310,7 @@ def fare_components(trips: DataFrame) -> DataFrame:
 def fare_by_distance(trips: DataFrame, width: float = 1.0) -> DataFrame:
     band = F.floor(F.col("trip_distance") / F.lit(float(width)))
     g = trips.groupBy(band.alias("_band")).agg(
-        trips_count(), mean("fare_amount").alias("mean_fare"),
+        trips_count(), mean("fare").alias("mean_fare"),
         F.sum(F.col("fare_amount")).alias("_fare"), F.sum("trip_distance").alias("_dist"),
         mean("fare_per_mile").alias("mean_fare_per_mile"))
     return g.select((F.col("_band") * F.lit(float(width))).cast("double").alias("band_start"),
@@ -333,7 +333,7 @@ def distance_distribution(trips: DataFrame, width: float = 1.0) -> DataFrame:
 
 def passenger_patterns(trips: DataFrame) -> DataFrame:
     return trips.groupBy("service", "passenger_count").agg(
-        trips_count(), mean("fare_amount").alias("mean_fare"),
+        trips_count(), mean("fare").alias("mean_fare"),
         mean("trip_distance").alias("mean_distance"))
 
 
@@ -420,7 +420,7 @@ def peak_hours(trips: DataFrame) -> DataFrame:
 def service_comparison(trips: DataFrame) -> DataFrame:
     g = trips.groupBy("service").agg(
         trips_count(), money_sum("total_amount").alias("revenue"),
-        mean("fare_amount").alias("mean_fare"), mean("trip_distance").alias("mean_distance"),
+        mean("fare").alias("mean_fare"), mean("trip_distance").alias("mean_distance"),
         mean("trip_minutes").alias("mean_minutes"))
     return g.select("service", "trips", "revenue",
                     ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())).alias("revenue_share"),
@@ -430,7 +430,7 @@ def service_comparison(trips: DataFrame) -> DataFrame:
 def hail_vs_dispatch(trips: DataFrame) -> DataFrame:
     g = (trips.where(F.col("service") == "green").groupBy("trip_type_id")
          .agg(trips_count(), money_sum("total_amount").alias("revenue"),
-              mean("fare_amount").alias("mean_fare")))
+              mean("fare").alias("mean_fare")))
     g = _labels(g, "trip_type", "trip_type_id")
     return g.select("trip_type_id", "trip_type_desc", "trips",
                     ratio(F.col("trips"), F.sum("trips").over(Window.partitionBy())).alias("share"),
@@ -439,7 +439,7 @@ def hail_vs_dispatch(trips: DataFrame) -> DataFrame:
 
 def fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile fares; rank error about 1/accuracy."""
-    q = F.percentile_approx(F.col("fare_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx("fare", [0.5, 0.9, 0.99], accuracy)
     g = trips.groupBy("service", month_start("pickup_datetime").alias("month")).agg(
         trips_count(), q.alias("_q"))
     return g.select("service", "month", "trips", F.col("_q")[0].alias("p50"),

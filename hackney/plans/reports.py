@@ -186,13 +186,13 @@ SELECT 'yellow' AS service, DateID, pickup_datetime, dropoff_datetime, VendorID,
        RatecodeID, CAST(NULL AS INTEGER) AS trip_type_id, PULocationID, DOLocationID,
        passenger_count, CAST(trip_distance AS DOUBLE) AS trip_distance,
        {', '.join(_yellow_money(c) for c in _MONEY)}, {_yellow_money('Airport_fee')},
-       trip_minutes, trip_hours, mph, fare_per_mile
+       trip_minutes, trip_hours, mph, fare_per_mile, CAST(fare_amount AS DOUBLE) AS fare
 FROM ({YELLOW_FACT_SQL})
 UNION ALL
 SELECT 'green', DateID, pickup_datetime, dropoff_datetime, VendorID, payment_type_id,
        RatecodeID, trip_type_id, PULocationID, DOLocationID, passenger_count,
        CAST(trip_distance AS DOUBLE), {', '.join(_MONEY)}, CAST(NULL AS DECIMAL(10,2)),
-       trip_minutes, trip_hours, mph, fare_per_mile
+       trip_minutes, trip_hours, mph, fare_per_mile, CAST(fare_amount AS DOUBLE)
 FROM ({GREEN_FACT_SQL})
 """
 
@@ -221,7 +221,7 @@ FROM m LEFT JOIN {_PAYMENT_TYPES} USING (payment_type_id)
 
 KPI_SUMMARY_SQL = f"""
 SELECT count(*) AS trips, {_money_sum('total_amount')} AS revenue,
-       avg(CAST(fare_amount AS DOUBLE)) AS mean_fare, avg(trip_distance) AS mean_distance,
+       avg(fare) AS mean_fare, avg(trip_distance) AS mean_distance,
        avg(trip_minutes) AS mean_minutes
 FROM ({TRIPS_SQL})
 """
@@ -233,7 +233,7 @@ FROM ({TRIPS_SQL}) GROUP BY ALL
 
 MONTHLY_TRIP_VOLUME_SQL = f"""
 SELECT service, {_MONTH} AS month, count(*) AS trips, {_money_sum('total_amount')} AS revenue,
-       avg(CAST(fare_amount AS DOUBLE)) AS mean_fare
+       avg(fare) AS mean_fare
 FROM ({TRIPS_SQL}) GROUP BY ALL
 """
 
@@ -325,7 +325,7 @@ FROM l WHERE NOT (service <> 'yellow' AND component = 'Airport_fee')
 
 FARE_BY_DISTANCE_SQL = f"""
 SELECT CAST(floor(trip_distance / 1.0) * 1.0 AS DOUBLE) AS band_start, count(*) AS trips,
-       avg(CAST(fare_amount AS DOUBLE)) AS mean_fare,
+       avg(fare) AS mean_fare,
        CASE WHEN sum(trip_distance) <> 0
             THEN CAST(sum(fare_amount) AS DOUBLE) / sum(trip_distance) END AS fare_per_mile,
        avg(fare_per_mile) AS mean_fare_per_mile
@@ -344,7 +344,7 @@ FROM ({TRIPS_SQL}) GROUP BY ALL
 """
 
 PASSENGER_PATTERNS_SQL = f"""
-SELECT service, passenger_count, count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS mean_fare,
+SELECT service, passenger_count, count(*) AS trips, avg(fare) AS mean_fare,
        avg(trip_distance) AS mean_distance
 FROM ({TRIPS_SQL}) GROUP BY ALL
 """
@@ -403,12 +403,12 @@ SELECT weekday, hour, trips, trips / sum(trips) OVER () AS share FROM g
 AIRPORT_PATTERNS_SQL = f"""
 WITH t AS ({TRIPS_SQL}),
 a AS (SELECT location_id FROM taxi_zones WHERE service_zone = 'Airports'),
-d AS (SELECT service, PULocationID AS location_id, 'from' AS direction, fare_amount, Airport_fee,
+d AS (SELECT service, PULocationID AS location_id, 'from' AS direction, fare, Airport_fee,
              tolls_amount FROM t WHERE PULocationID IN (SELECT location_id FROM a)
       UNION ALL
-      SELECT service, DOLocationID, 'to', fare_amount, Airport_fee, tolls_amount
+      SELECT service, DOLocationID, 'to', fare, Airport_fee, tolls_amount
       FROM t WHERE DOLocationID IN (SELECT location_id FROM a))
-SELECT service, location_id, direction, count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS mean_fare,
+SELECT service, location_id, direction, count(*) AS trips, avg(fare) AS mean_fare,
        CASE WHEN service = 'green' THEN NULL ELSE {_money_sum('Airport_fee')} END AS airport_fee_total,
        {_money_sum('tolls_amount')} AS tolls_total
 FROM d GROUP BY service, location_id, direction
@@ -416,7 +416,7 @@ FROM d GROUP BY service, location_id, direction
 
 SERVICE_COMPARISON_SQL = f"""
 WITH g AS (SELECT service, count(*) AS trips, {_money_sum('total_amount')} AS revenue,
-                  avg(CAST(fare_amount AS DOUBLE)) AS mean_fare, avg(trip_distance) AS mean_distance,
+                  avg(fare) AS mean_fare, avg(trip_distance) AS mean_distance,
                   avg(trip_minutes) AS mean_minutes
            FROM ({TRIPS_SQL}) GROUP BY ALL)
 SELECT service, trips, revenue,
@@ -427,7 +427,7 @@ FROM g
 
 HAIL_VS_DISPATCH_SQL = f"""
 WITH g AS (SELECT trip_type_id, count(*) AS trips, {_money_sum('total_amount')} AS revenue,
-                  avg(CAST(fare_amount AS DOUBLE)) AS mean_fare
+                  avg(fare) AS mean_fare
            FROM ({TRIPS_SQL}) WHERE service = 'green' GROUP BY ALL)
 SELECT g.trip_type_id, trip_type_desc, trips, trips / sum(trips) OVER () AS share, revenue, mean_fare
 FROM g LEFT JOIN {_TRIP_TYPES} USING (trip_type_id)

@@ -43,7 +43,7 @@ MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "impro
 TRIP_COLUMNS = ["service", "trip_id", "DateID", "pickup_datetime", "dropoff_datetime", "VendorID",
                 "payment_type_id", "RatecodeID", "trip_type_id", "store_and_fwd_flag",
                 "PULocationID", "DOLocationID", "passenger_count", "trip_distance", *MONEY,
-                "trip_minutes", "trip_hours", "mph", "fare_per_mile"]
+                "trip_minutes", "trip_hours", "mph", "fare_per_mile", "fare"]
 
 
 class TripWarehouse:
@@ -154,12 +154,16 @@ class TripWarehouse:
 
 
 def trip_rows(fact: DataFrame, service: str) -> DataFrame:
-    """One fact in the shared trip layout; yellow money is rounded half-up to cents."""
+    """One fact in the shared trip layout; yellow money is rounded half-up to cents.
+
+    ``fare`` keeps the fare as charged, for means and quantiles.
+    """
     svc = SERVICES[service]
     cols = {
         "service": F.lit(service),
         "trip_id": F.col(svc.id_col),
         "trip_distance": F.col("trip_distance").cast("double"),
+        "fare": F.col("fare_amount").cast("double"),
         "trip_type_id": F.col("trip_type_id") if "trip_type_id" in fact.columns
         else F.lit(None).cast("int"),
     }

@@ -26,7 +26,8 @@ def test_late_columns_and_changed_types_keep_every_value(spark, scratch):
 @pytest.mark.parametrize(("text", "whole"), [
     # Deliberately broken records, made up for the test.
     ('{"a": 1}', True), (' {"a": 1, "a": 2} ', True), ('{"a": 1} trailing', False), ('{"a": 1}}', False),
-    ('{"a": 1}{"b": 2}', False), ('{"a": 1}, "b": 2', False), ('{"a": 1', False), ("", False)])
+    ('{"a": 1}{"b": 2}', False), ('{"a": 1}, "b": 2', False), ('{"a": 1', False), ("", False),
+    ('{"V": 1},"end":1', False), ('{"V": 1},"record":{"V": 2}', False), ('{"V": 1},"x"]', False), ('{"V": 1}],["x"', False)])
 def test_only_whole_json_counts(spark, text, whole):
     row = spark.createDataFrame([(text,)], "t string").select(parse_whole_json(F.col("t")).isNotNull().alias("ok")).first()
     assert row.ok == whole
