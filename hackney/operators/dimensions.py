@@ -136,6 +136,43 @@ def borough_coordinates(boroughs: DataFrame, coords: DataFrame) -> DataFrame:
     return boroughs.join(coords, "borough_id", "left")
 
 
+def _names(c: str) -> Column:
+    """The names in a text, parted by slashes, in lower case and without needless blanks."""
+    tidy = F.transform(F.split(c, "/"), lambda n: F.lower(F.trim(F.regexp_replace(n, r"(?U)\s+", " "))))
+    return F.array_distinct(F.filter(tidy, lambda n: n != ""))
+
+
+def _letter_pairs(name: Column) -> Column:
+    """The pairs of neighbouring letters of a name, and the name itself."""
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(name) - 1, F.lit(1))), lambda i: F.substring(name, i, 2))
+    return F.array_distinct(F.concat(pairs, F.array(name)))
+
+
+def nearest_places(zones: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per zone with the place whose name takes the fewest edits, or NULLs if none is near.
+
+    Places count only within the zone's borough, and only if the edits are at most a fifth
+    of the longer name. Two names that near always share a pair of neighbouring letters, or
+    are equal, so the join on letter pairs misses none. Of equally near places the smallest
+    id is taken, then the smallest latitude and longitude.
+    """
+    labels = places.select(F.col("borough_label").alias("borough_id"), F.col("borough_label").alias("borough")).distinct()
+    spelled = borough_matches(zones, labels).select(F.col("zone_borough").alias("borough"), F.col("borough_id").alias("borough_label"))
+    z = (zones.select("location_id", "borough", F.explode(_names("zone")).alias("name")).join(spelled, "borough")
+         .select("location_id", "borough_label", "name", F.explode(_letter_pairs(F.col("name"))).alias("pair")))
+    plain = F.lower(F.trim(F.regexp_replace("zone_label", r"(?U)\s+", " ")))
+    p = (places.withColumn("place_name", plain).where("place_name <> ''")
+         .select("borough_label", "place_name", F.explode(_letter_pairs(F.col("place_name"))).alias("pair")))
+    near = (z.join(p, ["borough_label", "pair"]).select("location_id", "borough_label", "name", "place_name").distinct()
+            .withColumn("distance", F.levenshtein("name", "place_name"))
+            .where(F.col("distance") * 5 <= F.greatest(F.length("name"), F.length("place_name"))))
+    found = near.join(places.withColumn("place_name", plain), ["borough_label", "place_name"])
+    best = found.groupBy("location_id").agg(F.min(F.struct(
+        "distance", F.col("zone").alias("place"), "lat", "long", F.col("zone_label").alias("place_label"))).alias("b"))
+    return zones.join(best, "location_id", "left").select(
+        "location_id", "zone", "b.place", "b.place_label", "b.lat", "b.long", "b.distance")
+
+
 def star_join(trips: DataFrame, best_match: DataFrame) -> DataFrame:
     """Trips with code labels, zone names and borough ids; one output row per trip.
 

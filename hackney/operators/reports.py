@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.columns import month_start
+from hackney.operators.dimensions import borough_coordinates
 from hackney.sources import codes
 
 SUM_TYPE = "decimal(18,2)"
@@ -241,7 +242,7 @@ def borough_activity(trips: DataFrame, best_match: DataFrame, boroughs: DataFram
                    .groupBy("borough_id")
                    .agg(F.sum("trips").alias("trips"),
                         F.coalesce(F.sum("_rev"), F.lit(0)).cast(SUM_TYPE).alias("revenue")))
-    return (per_borough.join(boroughs.select("borough_id", "borough", "lat", "lon"), "borough_id", "left")
+    return (borough_coordinates(per_borough, boroughs.select("borough_id", "borough", "lat", "lon"))
             .select("borough_id", "borough", "lat", "lon", "trips", "revenue"))
 
 
@@ -500,3 +501,26 @@ def route_travel_times(trips: DataFrame) -> DataFrame:
     return hourly.join(usual, same).select(
         *route, "hour", "trips", "median_minutes", "p90_minutes", "route_median_minutes",
         F.try_divide("median_minutes", "route_median_minutes").alias("delay_ratio"))
+
+
+CUBE = {"service": "string", "month": "date", "pickup_borough_id": "int", "payment_type_id": "int"}
+
+
+def dashboard_cube(trips: DataFrame, best_match: DataFrame) -> DataFrame:
+    """Totals for every choice of service, month, pickup borough and payment type, down to the grand total.
+
+    ``level`` names the dimensions that a row is about; the others are NULL in it. Trips are
+    first added up by route, so that the 16 levels are made from a table whose size the
+    calendar and the map bound, and distinct routes can still be counted.
+    """
+    per_route = trips.groupBy("service", month_start("pickup_datetime").alias("month"), "payment_type_id", "PULocationID",
+                              "DOLocationID").agg(trips_count(), money_sum("total_amount").alias("revenue"),
+                                                  F.sum("trip_minutes").alias("minutes"), F.count("trip_minutes").alias("timed"))
+    route = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(), F.struct("PULocationID", "DOLocationID"))
+    named = _with_borough(per_route, best_match, "PULocationID", "pickup_borough_id").withColumn("route", route)
+    bits = len(CUBE) - 1
+    level = F.concat_ws(",", *(F.when(F.col("inside").bitwiseAND(1 << (bits - i)) == 0, F.lit(c)) for i, c in enumerate(CUBE)))
+    return (named.cube(*CUBE).agg(
+        F.grouping_id().alias("inside"), F.sum("trips").alias("trips"), F.sum("revenue").cast(SUM_TYPE).alias("revenue"),
+        (F.sum("minutes") / F.sum("timed")).alias("mean_minutes"), F.count_distinct("route").alias("routes"))
+        .where("trips > 0").select(level.alias("level"), *CUBE, "trips", "revenue", "mean_minutes", "routes"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hackney.operators import dimensions as D
+from hackney.operators import graph
+from hackney.plans.places import BOROUGH_ROOT
 from hackney.plans.reports import TRIPS_SQL
 from hackney.plans.warehouse import warehouse
 from hackney.sources import codes
@@ -47,6 +49,20 @@ def borough_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(wh.path("borough_dimension"))
 
 
+def dimension_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code of the four code dimensions with its label and how many landed trips use it."""
+    wh = warehouse(spark, data_dir)
+    staged = {service: wh.staged(service) for service in ("yellow", "green")}
+    return codes.with_use_counts(spark, list(staged.values()))
+
+
+def zone_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A point on the map for every taxi zone: the place of the same borough whose name is most like the zone's."""
+    wh = warehouse(spark, data_dir)
+    places = graph.place_coordinates(wh.table("place_triples"), BOROUGH_ROOT)
+    return D.nearest_places(wh.table("taxi_zones"), places)
+
+
 def trip_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both facts joined to every dimension, published as the ``trip_star`` view."""
     wh = warehouse(spark, data_dir)
@@ -57,21 +73,14 @@ def trip_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
+# The boroughs that each spelling of the zone seed means, worked out by hand.
 BOROUGH_MATCHES_SQL = """
-SELECT z.borough AS zone_borough, b.borough_id,
-       bool_or(upper(trim(z.borough)) = upper(trim(b.borough))) AS exact
-FROM (SELECT DISTINCT borough FROM taxi_zones) z
-JOIN boroughs b ON
-     upper(trim(z.borough)) = upper(trim(b.borough))
-  OR (upper(trim(z.borough)) IN ('MANHATTAN', 'BROOKLYN', 'QUEENS')
-      AND contains(upper(trim(b.borough)), upper(trim(z.borough))))
-  OR (contains(upper(trim(z.borough)), 'BRONX') AND contains(upper(trim(b.borough)), 'BRONX'))
-  OR (contains(upper(trim(z.borough)), 'STATEN') AND contains(upper(trim(b.borough)), 'STATEN'))
-  OR (contains(upper(trim(z.borough)), 'NEWARK') AND contains(upper(trim(b.borough)), 'NEWARK'))
-  OR (length(z.borough) > 3 AND length(b.borough) > 3
-      AND (contains(upper(trim(z.borough)), upper(trim(b.borough)))
-           OR contains(upper(trim(b.borough)), upper(trim(z.borough)))))
-GROUP BY ALL
+SELECT DISTINCT z.borough AS zone_borough, b.borough_id, m.exact
+FROM (VALUES ('manhattan', 'Manhattan', true), ('queens', 'Queens', true), ('queens', 'Queens County', false),
+             ('brooklyn', 'Brooklyn (Kings)', false), ('bronx', 'The Bronx', false),
+             ('staten island', 'Staten Is.', false)) AS m(spelling, name, exact)
+JOIN taxi_zones z ON lower(trim(z.borough)) = m.spelling
+JOIN boroughs b ON b.borough = m.name
 """
 
 ZONE_DIMENSION_SQL = f"""

@@ -6,9 +6,13 @@ landed tables, and returns the report as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hackney.operators import reports as R
+from hackney.operators import tariffs, value_shifts
 from hackney.plans.facts import GREEN_FACT_SQL, YELLOW_FACT_SQL
 from hackney.plans.warehouse import trip_rows, warehouse
 from hackney.sources import codes
@@ -170,6 +174,32 @@ def distinct_routes_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.distinct_routes_estimate(_trips(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every total and subtotal that the dashboard's filters can ask for, stored as one small table."""
+    wh = warehouse(spark, data_dir)
+    path = wh.path(f"dashboard-{uuid.uuid4().hex}")
+    R.dashboard_cube(wh.trips(), wh.zone_best_match()).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def meter_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariff that meters charged each month on standard-rate trips; trips that depart from it are stored."""
+    wh = warehouse(spark, data_dir)
+    trips = wh.trips().where("RatecodeID = 1")
+    fits = tariffs.fit_tariffs(trips)
+    path = wh.path(f"unusual_fares-{uuid.uuid4().hex}")
+    tariffs.unusual_fares(trips, fits).write.parquet(path)
+    return tariffs.with_unusual_counts(fits, spark.read.parquet(path))
+
+
+def file_value_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of values in each code and fee column moved from one monthly file to the next."""
+    wh = warehouse(spark, data_dir)
+    shifts = [value_shifts.file_value_shift(wh.staged(s), value_shifts.COLUMNS + more).select(F.lit(s).alias("service"), "*")
+              for s, more in (("yellow", ["Airport_fee"]), ("green", ["trip_type_id"]))]
+    return shifts[0].unionByName(shifts[1])
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # TRIPS_SQL is both facts in the shared trip layout; each report then states
 # its own aggregation over it. The tests compare these with the jobs above.

@@ -38,7 +38,7 @@ def test_fare_quantiles_are_values_near_the_exact_rank(spark, folder):
     d = data_dir(folder)
     rows = duck_for(d).execute(f"""
         SELECT service, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
-               list(CAST(fare_amount AS DOUBLE) ORDER BY fare_amount) AS fares
+               list(fare ORDER BY fare) AS fares
         FROM ({reports.TRIPS_SQL}) GROUP BY ALL""").fetchall()
     groups = {(s, m): f for s, m, f in rows}
     got = reports.fare_quantiles(spark, d).collect()
