@@ -37,7 +37,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files and report each document as read back from them."""
     path = work_dir(spark, "token-files", uuid.uuid4().hex)
-    write_token_files(_table(spark, folder, "documents"), path)
+    write_token_files(_table(spark, folder, "documents"), path, control_ids=True)
     return token_checksums(read_token_files(spark, path))
 
 
@@ -85,7 +85,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), 1024)
+    return pack_documents(_table(spark, folder, "documents"), 1024, control_ids=True)
 
 
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:

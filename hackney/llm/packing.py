@@ -55,13 +55,15 @@ class Windows:
 
 
 def pack_documents(docs: DataFrame, length: int = 1024, open_windows: int = 64, tokenizer: str | None = None,
-                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False,
+                   control_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its sequence.
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, and
     with ``with_ids`` the piece's token_ids. Each document is closed by the end id, so
     a NULL or empty text is one piece of one token. Only documents longer than a
     sequence are cut. Repeated rows are packed once each; other columns are ignored.
+    Control strings inside texts are ordinary text unless ``control_ids`` is set.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer)
@@ -90,7 +92,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, open_windows: int = 64,
         return pa.schema([("doc_id", id_type), *((n, pa.int64()) for n in names), *ids, ("open", pa.bool_())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows, size = encoder_for(definition), Windows(length, open_windows), length * ID_BYTES
+        encoder, windows, size = encoder_for(definition, control_ids), Windows(length, open_windows), length * ID_BYTES
         task, id_type = TaskContext.get().partitionId(), pa.int64()
 
         def sequences(part: pa.RecordBatch | None) -> Iterator[tuple[int, bool, list]]:

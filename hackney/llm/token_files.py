@@ -26,12 +26,14 @@ END = np.array([END_ID], "<u4").tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, id_column: str = "doc_id",
-                      text_column: str = "text", row_group_bytes: int = 64 << 20, page_bytes: int = 256 << 10) -> None:
+                      text_column: str = "text", row_group_bytes: int = 64 << 20, page_bytes: int = 256 << 10,
+                      control_ids: bool = False) -> None:
     """Encode every document and write its ids, closed by the end id, to ``path``.
 
     A NULL text counts as empty and yields the end id alone. Documents are ordered
     by id, NULL ids first; rows that share an id are ordered by their text. Other
-    columns of ``docs`` are ignored. An empty table gives empty files.
+    columns of ``docs`` are ignored. An empty table gives empty files. Control strings
+    inside texts are ordinary text unless ``control_ids`` is set.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
@@ -40,7 +42,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     kind = docs.schema[id_column].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = encoder_for(definition), TaskContext.get().partitionId(), 0
+        encoder, shard, start = encoder_for(definition, control_ids), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in _parts(batch):
                 ids = [encoder.encode(t) + END for t in part.column(1).to_pylist()]

@@ -66,25 +66,48 @@ _BYTE_LETTERS = _byte_letters()
 
 
 class TextEncoder:
-    """Encodes whole texts; control strings inside a text count as ordinary text."""
+    """Encodes whole texts.
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    Control strings inside a text count as ordinary text, unless ``control_ids`` asks for
+    their own ids. Texts that hold one then go to the tokenizer whole.
+    """
+
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000, control_ids: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not control_ids
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._controls = [t.content for t in added if control_ids or not t.special]
         self._model = self._tokenizer.model
+        self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
         self._stems = _Remembered(self._ask, remembered)
-        self._spaced = _Remembered(lambda part: self._pieces(" " + part), remembered)
+        self._spaced = _Remembered(self._after_space, remembered)
 
     def _ask(self, piece: str) -> bytes:
-        if piece.removeprefix(" ").isalpha():  # one word: straight to the merges
-            letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = [t.id for t in self._model.tokenize(letters)]
-        else:
-            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if piece.removeprefix(" ").isalpha():
+            return self._merged(piece)
+        return self._plain(piece)
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join([self._packed[i] for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def _merged(self, word: str) -> bytes:
+        """The ids of one word of letters, with or without a space before it, straight from the merges."""
+        letters = word.replace(" ", _BYTE_LETTERS[32]) if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(letters)])
+
+    def _after_space(self, part: str) -> bytes:
+        if part.isalpha():
+            return self._merged(" " + part)
+        stem = part.rstrip(_TAIL)
+        if len(stem) < len(part) and stem.isalpha():
+            return self._spaced[stem] + self._stems[part[len(stem):]]
+        line, _, following = part.partition("\n")
+        if line and following[:1].strip():  # a lone line break is a word of its own
+            return self._spaced[line] + self._stems["\n"] + self._pieces(following)
+        return self._pieces(" " + part)
 
     def _chunk(self, chunk: str) -> bytes:
         stem = chunk.rstrip(_TAIL)
@@ -99,6 +122,8 @@ class TextEncoder:
         """The text's ids as little-endian unsigned 32-bit integers; none for NULL."""
         if not text:
             return b""
+        if any(control in text for control in self._controls):
+            return self._plain(text)
         return b"".join(map(self._encode_slice, slices(text)))
 
     def _encode_slice(self, text: str) -> bytes:
@@ -132,13 +157,13 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-_encoders: dict[int, TextEncoder] = {}
+_encoders: dict[tuple[int, bool], TextEncoder] = {}
 
 
-def encoder_for(definition: Broadcast) -> TextEncoder:
+def encoder_for(definition: Broadcast, control_ids: bool = False) -> TextEncoder:
     """One encoder per Python worker, so that tasks share what it remembers."""
-    key = hash(definition.value)
+    key = hash(definition.value), control_ids
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(definition.value)
+        _encoders[key] = TextEncoder(definition.value, control_ids=control_ids)
     return _encoders[key]

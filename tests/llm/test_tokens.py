@@ -30,6 +30,14 @@ def test_remembered_pieces_encode_like_whole_texts(direct, text):
     assert encoder.encode(text) == encoder.encode(text) == direct(text)
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b.\nNew line", "<|endoftext|>", "word.\nNext, one\n\nmore 中文字\n\x1cx"])
+def test_control_strings_get_their_own_ids_on_request(text):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    plain = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert TextEncoder(definition, control_ids=True).encode(text) == np.array(plain, "<u4").tobytes()
+
+
 def test_long_texts_are_cut_without_changing_ids(direct):
     text = prose(4, 3000)
     parts = list(slices(text, 500))
