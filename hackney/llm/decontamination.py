@@ -41,6 +41,16 @@ def seeds(words: Column) -> Column:
     return let(words, hashed)
 
 
+def phrases(words: Column, lengths: list[int]) -> Column:
+    """Every run of words of the given lengths as a struct of its first word's position and a hash."""
+    def runs(t: Column, n: int) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.greatest(F.size(t) - n, F.lit(0))), lambda i: F.struct(
+            i.alias("word"), F.xxhash64(F.lit(n), F.slice(t, i + 1, n)).alias("seed")))
+        return F.filter(each, lambda _: F.size(t) >= n)
+
+    return let(words, lambda t: F.concat(*(runs(t, n) for n in lengths)))
+
+
 def agreeing(a: Column, b: Column) -> Column:
     """How many words agree, place by place, where most of their neighbours do too.
 
@@ -56,15 +66,16 @@ def agreeing(a: Column, b: Column) -> Column:
     return let(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), counted)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, id_column: str = "doc_id",
-                       text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, shortest_item: int = 4,
+                       id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
     Columns: doc_id, text_key (a hash that tells apart rows with the same id), item_id,
     matched_words and doc_word, the word of the document where the alignment starts.
     Words are compared without case and punctuation. ``min_words`` agreeing words are
-    needed, so items shorter than that are never reported. NULL texts share nothing,
-    repeated rows give one result, and other columns are ignored.
+    needed, or all words of a shorter item. Items of fewer than ``shortest_item`` words
+    occur anywhere by chance and are not looked for. NULL texts share nothing, repeated
+    rows give one result, and other columns are ignored.
 
     The benchmark's seeds are broadcast if there are fewer than a million (their number is
     counted first); a larger set is joined by shuffling.
@@ -74,12 +85,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     items = items.withColumn("item_key", F.xxhash64("item_words")).distinct().checkpoint()
     known = (items.select("item_key", F.size("item_words").alias("item_size"), F.posexplode(seeds(F.col("item_words"))))
              .select("item_key", "item_size", F.col("col").alias("seed"), F.floor(F.col("pos") / masks).cast("int").alias("item_word"))
-             .distinct().checkpoint())
+             .distinct())
+    size = F.size("item_words")
+    brief = items.where((size >= shortest_item) & (size < SPAN))
+    known = known.unionByName(brief.select("item_key", size.alias("item_size"), F.xxhash64(size, "item_words").alias("seed"),
+                                           F.lit(0).alias("item_word")).distinct()).checkpoint()
+    lengths = sorted(r[0] for r in brief.select(size).distinct().collect())  # a few numbers below a mask's span
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
-    probes = texts.select("text_key", F.posexplode(seeds(word_hashes(F.col("text")))).alias("probe", "seed"))
-    doc_word = F.floor(F.col("probe") / masks).cast("int") - F.col("item_word")
+    probes = (texts.select("text_key", F.posexplode(seeds(word_hashes(F.col("text")))).alias("probe", "seed"))
+              .select("text_key", F.floor(F.col("probe") / masks).cast("int").alias("word"), "seed"))
+    if lengths:
+        probes = probes.unionByName(texts.select("text_key", F.inline(phrases(word_hashes(F.col("text")), lengths))))
+    doc_word = F.col("word") - F.col("item_word")
     hits = probes.join(known, "seed").select("text_key", "item_key", "item_size", doc_word.alias("doc_word")).distinct()
     hits = hits.groupBy("text_key").agg(F.collect_list(F.struct("item_key", "item_size", "doc_word")).alias("hits")).checkpoint()
 
@@ -91,8 +110,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
                .select("doc_id", "text_key", F.explode(let(word_hashes(F.col("text")), passage)).alias("p"))
                .select("doc_id", "text_key", "p.*").join(small(items), "item_key"))
     same_place = F.slice("item_words", F.greatest(-F.col("doc_word"), F.lit(0)) + 1, F.size("words"))
-    aligned = (aligned.withColumn("matched_words", agreeing(F.col("words"), same_place))
-               .where(F.col("matched_words") >= min_words))
+    matched = F.when(F.size("item_words") >= SPAN, agreeing(F.col("words"), same_place)).when(
+        F.col("words") == F.col("item_words"), F.size("item_words"))
+    aligned = (aligned.withColumn("matched_words", matched)
+               .where(F.col("matched_words") >= F.least(F.lit(min_words), F.size("item_words"))))
     return (aligned.groupBy("doc_id", "text_key", "item_id")
             .agg(F.max(F.struct("matched_words", -F.col("doc_word"))).alias("best"))
             .select("doc_id", "text_key", "item_id", "best.matched_words", (-F.col("best")["col2"]).alias("doc_word")))

@@ -21,6 +21,13 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"{BLANK}+"), lambda w: w != "")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the table has it."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: one in four, by its id's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
