@@ -10,10 +10,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hackney.operators import staging
 from hackney.plans.facts import STAGE_GREEN_SQL, STAGE_YELLOW_SQL
 from hackney.plans.warehouse import warehouse
 from hackney.sources.tables import TRIP_TABLES, stream_glob
-from hackney.streaming import hourly
+from hackney.streaming import feed_gaps, hourly
 from hackney.streaming.loads import run_fact_stream
 
 
@@ -52,6 +53,19 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.read_hourly(spark, out)
 
 
+def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of more than six hours without a record of a vendor, per service, after streaming both feeds in."""
+    wh = warehouse(spark, data_dir)
+    out = wh.path(f"streams/gaps-{uuid.uuid4().hex}")
+    records = None
+    for service, table in TRIP_TABLES.items():
+        arriving = spark.readStream.schema(wh.raw(service).schema).parquet(stream_glob(data_dir, table))
+        own = feed_gaps.vendor_records(staging.stage(arriving, service), service, wh.as_of)
+        records = own if records is None else records.unionByName(own)
+    feed_gaps.start_gap_stream(records, out, f"{out}-checkpoint").awaitTermination()
+    return feed_gaps.read_gaps(spark, out)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -65,3 +79,16 @@ WHERE pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00'
   AND pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
 GROUP BY ALL
 """
+
+VENDOR_FEED_GAPS_SQL = f"""
+WITH r AS (SELECT 'yellow' AS service, VendorID, pickup_datetime FROM ({STAGE_YELLOW_SQL})
+           UNION ALL
+           SELECT 'green', VendorID, pickup_datetime FROM ({STAGE_GREEN_SQL})),
+t AS (SELECT service, VendorID, lag(pickup_datetime) OVER (PARTITION BY service, VendorID ORDER BY pickup_datetime) AS gap_start,
+             pickup_datetime AS gap_end
+      FROM r
+      WHERE pickup_datetime >= TIMESTAMP '2021-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2026-07-01 00:00:00'
+        AND VendorID IS NOT NULL)
+SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 3.6e9 AS hours
+FROM t WHERE gap_end > gap_start + INTERVAL 6 HOUR
+"""

@@ -34,29 +34,33 @@ def read_landed(spark: SparkSession, path: str, expected: StructType | None = No
     all (double among numbers, else text). ``expected`` fixes the columns, their order and
     types; a column that no file has is then NULL throughout.
     """
-    read = _read_drifting(spark, path)
-    if expected is None:
-        return read
-    return read.select(*((F.col(f"`{f.name}`") if f.name in read.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+    whole = spark.read.parquet(path)
+    files = sorted(whole.inputFiles())
+    read = unite_files(spark, file_schemas(spark, files)) if len(files) > 1 else whole
+    return read if expected is None else fit_columns(read, expected)
+
+
+def fit_columns(rows: DataFrame, expected: StructType) -> DataFrame:
+    """The expected columns in their order and types, NULL where the rows lack one."""
+    return rows.select(*((F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                          for f in expected))
 
 
-def _read_drifting(spark: SparkSession, path: str) -> DataFrame:
-    whole = spark.read.parquet(path)
-    files = sorted(whole.inputFiles())
-    if len(files) < 2:
-        return whole
+def file_schemas(spark: SparkSession, files: list[str]) -> dict[str, StructType]:
+    """Each Parquet file's own schema, from its footer."""
     with ThreadPoolExecutor(16) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True))
+
+
+def unite_files(spark: SparkSession, schemas: dict[str, StructType]) -> DataFrame:
+    """All rows of the files: one scan for each distinct schema, columns in order of appearance."""
     groups: dict[tuple, list[str]] = {}
     kinds: dict[str, set[str]] = {}
-    for file, schema in zip(files, schemas, strict=True):
+    for file, schema in schemas.items():
         fields = tuple((f.name, f.dataType.simpleString()) for f in schema)
         groups.setdefault(tuple(sorted(fields)), []).append(file)
         for name, kind in fields:
             kinds.setdefault(name, set()).add(kind)
-    if len(groups) == 1:
-        return whole
     parts = [spark.read.parquet(*own) for own in groups.values()]
     typed = [p.select(*(F.col(f"`{c}`").cast(_widest(kinds[c])).alias(c) for c in p.columns)) for p in parts]
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)

@@ -51,6 +51,7 @@ CASES = {
     "yellow_stream_load": (streams.yellow_stream_load, facts.YELLOW_STREAM_LOAD_SQL),
     "green_stream_load": (streams.green_stream_load, facts.GREEN_STREAM_LOAD_SQL),
     "stream_hourly_volume": (streams.stream_hourly_volume, streams.STREAM_HOURLY_VOLUME_SQL),
+    "vendor_feed_gaps": (streams.vendor_feed_gaps, streams.VENDOR_FEED_GAPS_SQL),
     "ambiguous_trip_keys": (facts.ambiguous_trip_keys, facts.AMBIGUOUS_TRIP_KEYS_SQL),
     "rejection_funnel": (facts.rejection_funnel, facts.REJECTION_FUNNEL_SQL),
     "rejected_trip_quarantine": (facts.rejected_trip_quarantine, facts.REJECTED_TRIP_QUARANTINE_SQL),
