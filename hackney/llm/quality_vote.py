@@ -1,10 +1,11 @@
 """Text quality by nearest-neighbour voting in a latent space.
 
-A document becomes counts of hashed character shapes (letters by case, digits, and
-punctuation as itself) and of how its words repeat. Latent semantic analysis over a
-bounded sample of labelled documents turns counts into short vectors. The labelled
-vectors are broadcast, and every document is compared with all of them exactly, in
-blocks of matrix products; the closest ones vote, weighted by similarity.
+A document becomes counts of its hashed character 3-grams, which carry its words; of the
+same 3-grams by shape (letters by case, digits, and punctuation as itself), which hold in
+any language; and of how much its words and lines repeat. Latent semantic analysis over a
+bounded sample of labelled documents turns counts into short vectors. The labelled vectors
+are broadcast, and every document is compared with all of them exactly, in blocks of
+matrix products; the closest ones vote, weighted by similarity.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+BUCKETS = 2048  # for characters, and as many for their shapes
 REPEATS = 32
-FEATURES = BUCKETS + REPEATS
+FEATURES = 2 * BUCKETS + REPEATS
 SLICE_CHARS = 1 << 19
 BLOCK = 512
 
@@ -36,25 +37,31 @@ def _shapes() -> np.ndarray:
 _SHAPES = _shapes()
 
 
+def _count_3grams(symbols: np.ndarray, counts: np.ndarray) -> None:
+    if len(symbols) > 2:
+        key = (symbols[:-2] * np.uint32(0x9E3779B1) + symbols[1:-1] * np.uint32(0x85EBCA6B)
+               + symbols[2:] * np.uint32(0xC2B2AE35))
+        key = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+        counts += np.bincount(key >> np.uint32(21), minlength=BUCKETS)
+
+
 def features(text: str | None) -> np.ndarray:
-    """Counts of shape 3-grams by hash bucket, and weights of the repetition measures."""
+    """Counts of 3-grams of characters and of shapes by hash bucket, and weights of the repetition measures."""
     out = np.zeros(FEATURES, np.float32)
     text = text or ""
+    characters, shapes = out[:BUCKETS], out[BUCKETS:2 * BUCKETS]
     for start in range(0, len(text), SLICE_CHARS):
         code = np.frombuffer(text[start:start + SLICE_CHARS].encode("utf-32-le"), np.uint32)
-        shape = _SHAPES[np.where(code < 128, code, ord("a"))]
-        if len(shape) > 2:
-            key = (shape[:-2] * np.uint32(0x9E3779B1) + shape[1:-1] * np.uint32(0x85EBCA6B)
-                   + shape[2:] * np.uint32(0xC2B2AE35))
-            key = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-            out[:BUCKETS] += np.bincount(key >> np.uint32(22), minlength=BUCKETS)
-    out[:BUCKETS] = np.sqrt(out[:BUCKETS] / max(1.0, out[:BUCKETS].sum()))
+        _count_3grams(code, characters)
+        _count_3grams(_SHAPES[np.where(code < 128, code, ord("a"))], shapes)
+    for counts in (characters, shapes):
+        counts[:] = np.sqrt(counts / max(1.0, counts.sum()))
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
     measures = (sum(map(eq, words, words[1:])) / n, 1 - len(set(words)) / n,
                 1 - len(set(lines)) / len(lines), min(1.0, np.log2(n + 1) / 8))
     for k, value in enumerate(measures):
-        out[BUCKETS + k * 8 + min(7, int(value * 8))] = 0.35
+        out[2 * BUCKETS + k * 8 + min(7, int(value * 8))] = 0.35
     return out
 
 
@@ -114,8 +121,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     weighted = counts * weights
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
-    projection = np.ascontiguousarray(directions[:, ::-1][:, :dimensions]).astype(np.float32)
+    strengths, directions = np.linalg.eigh(weighted @ weighted.T)
+    kept = np.flatnonzero(strengths > 1e-4 * strengths[-1])[::-1][:dimensions]
+    projection = np.ascontiguousarray(weighted.T @ directions[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
     model = QualityVote(weights, projection, np.zeros((0, 1), np.float32), rows["label"].to_numpy(np.float32),
                         neighbours)
     return QualityVote(weights, projection, model.latent(counts), model.labels, neighbours)
