@@ -4,10 +4,10 @@ Passwords and tokens assigned to a name, access key ids and long hexadecimal str
 are found by their form. Other long strings are put through a battery of randomness
 tests chosen by the encoding they seem to be in: uniformity of the alphabet
 (chi-squared), runs above and below its middle, and correlation of neighbours. A string
-counts as random if it passes all three and repeats characters less than text does.
-Short strings show that less clearly, so the false-discovery rate is controlled
-separately for each range of lengths, and for strings of letters alone, among which
-ordinary words are far more common.
+must pass all three as random. Each statistic also gets a p-value: how likely an ordinary
+name or path comes as close to randomness. Their combination is the evidence on which the
+false-discovery rate is controlled, separately for each range of lengths, as short strings
+show less, and for strings of letters alone, among which ordinary words are far more common.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,end:int,band:int,level:int>>"
 
-# How often two letters of ordinary text are the same.
+# Ordinary names and paths of 20 characters or more: how often two of their characters are the
+# same; mean and deviation of how often neighbours lie on different sides of the alphabet's
+# middle, and of the size of neighbours' correlation.
 TEXT_REPEATS = 0.066
+TEXT_CHANGES = (0.09, 0.13)
+TEXT_CORRELATION = (0.19, 0.14)
 DEVIATIONS = 3.5
 LEVELS_PER_DECADE = 4
 MOST_LEVEL = 160
@@ -85,16 +89,21 @@ def _randomness(string: Column) -> Column:
             spread = F.aggregate(codes, F.lit(1e-9), lambda a, c: a + (c - m) * (c - m))
             return F.abs(F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - m) * (p["b"] - m))) / spread
 
-        serial = let(mean, correlation) * F.sqrt(n)
-        # Evidence against ordinary text: fewer equal pairs of characters than text has, or,
-        # for hexadecimal strings, an alphabet that text of that length would leave.
-        expected = n * (n - 1) / 2 * TEXT_REPEATS
-        z = F.greatest((expected - (squares - n) / 2) / F.sqrt(1.5 * expected), F.lit(0.0))
-        decades = F.when(is_hex, n * -math.log10(0.35)).otherwise((z * z / 2 + F.log(1 + 2.5 * z)) / math.log(10))
-        passed = (uneven < DEVIATIONS) & (runs < DEVIATIONS) & (serial < DEVIATIONS)
+        def graded(related: Column) -> Column:
+            # Chi-squared grows with the number of equal pairs of characters, so both have the same p-value.
+            expected = n * (n - 1) / 2 * TEXT_REPEATS
+            deviations = ((expected - (squares - n) / 2) / F.sqrt(1.5 * expected)
+                          + (changes / (n - 1) - TEXT_CHANGES[0]) / TEXT_CHANGES[1]
+                          + (TEXT_CORRELATION[0] - related) / TEXT_CORRELATION[1])
+            z = F.greatest(deviations / math.sqrt(3), F.lit(0.0))
+            tests = (z * z / 2 + F.log(1 + 2.5 * z)) / math.log(10)
+            # Few texts of that length would keep to hexadecimal digits, whatever their order.
+            decades = tests + F.when(is_hex, n * -math.log10(0.35)).otherwise(0.0)
+            passed = (uneven < DEVIATIONS) & (runs < DEVIATIONS) & (related * F.sqrt(n) < DEVIATIONS)
+            return F.when(passed, F.least(F.floor(decades * LEVELS_PER_DECADE), F.lit(MOST_LEVEL))).otherwise(0)
+
         band = sum(((n >= low).cast("int") for low in BANDS[1:]), F.when(string.rlike("[0-9]"), 0).otherwise(len(BANDS)))
-        return F.struct(band.alias("band"), F.when(passed, F.least(F.floor(decades * LEVELS_PER_DECADE), F.lit(
-            MOST_LEVEL))).otherwise(0).cast("int").alias("level"))
+        return F.struct(band.alias("band"), let(let(mean, correlation), graded).cast("int").alias("level"))
 
     return let(F.transform(F.split(string, ""), lambda c: F.ascii(c)), battery)
 
