@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 2048  # for characters, and as many for their shapes
+BUCKETS = 1024  # for characters, and as many for their shapes
 REPEATS = 32
 FEATURES = 2 * BUCKETS + REPEATS
 SLICE_CHARS = 1 << 19
@@ -42,7 +42,7 @@ def _count_3grams(symbols: np.ndarray, counts: np.ndarray) -> None:
         key = (symbols[:-2] * np.uint32(0x9E3779B1) + symbols[1:-1] * np.uint32(0x85EBCA6B)
                + symbols[2:] * np.uint32(0xC2B2AE35))
         key = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        counts += np.bincount(key >> np.uint32(21), minlength=BUCKETS)
+        counts += np.bincount(key >> np.uint32(22), minlength=BUCKETS)
 
 
 def features(text: str | None) -> np.ndarray:
@@ -109,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             yield pd.DataFrame({"id": f["id"].astype(str), "label": f["label"],
-                                "counts": [features(t).tobytes() for t in f["text"]]})
+                                "counts": [features(t).astype(np.float16).tobytes() for t in f["text"]]})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = (texts.join(sample, "id").mapInPandas(vectors, "id string, label int, counts binary")
@@ -118,12 +118,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
         none = np.zeros((0, 1), np.float32)
         return QualityVote(np.ones(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32), none,
                            np.zeros(0), neighbours)
-    counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
+    counts = np.stack([np.frombuffer(c, np.float16) for c in rows.pop("counts")]).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     weighted = counts * weights
-    strengths, directions = np.linalg.eigh(weighted @ weighted.T)
-    kept = np.flatnonzero(strengths > 1e-4 * strengths[-1])[::-1][:dimensions]
-    projection = np.ascontiguousarray(weighted.T @ directions[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
+    _, directions = np.linalg.eigh(weighted.T @ weighted)
+    projection = np.ascontiguousarray(directions[:, ::-1][:, :dimensions]).astype(np.float32)
+    del weighted, directions
     model = QualityVote(weights, projection, np.zeros((0, 1), np.float32), rows["label"].to_numpy(np.float32),
                         neighbours)
     return QualityVote(weights, projection, model.latent(counts), model.labels, neighbours)
