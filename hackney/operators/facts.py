@@ -3,11 +3,10 @@
 A trip's key is a hash of the columns that identify it. A key seen more than
 once in a batch is ambiguous, and every copy is dropped, not just the extras.
 
-De-duplication is one grouped aggregate per key: the number of copies and the
-row itself, keeping groups of exactly one row. The batch is read once, and
-the map-side partial aggregate combines the copies of a key within each task
-before the shuffle, so a key holding a third of all rows costs one row per
-task rather than one task holding a third of the data.
+Rows are shuffled once, by pickup date. A key contains its pickup time, so all its copies
+meet there, are counted, and can be written by month from where they are. Nothing is
+sorted or gathered before that shuffle, so the size of the landed files does not matter.
+The copies of one key share a task, which sorts them on disk if they exceed its memory.
 """
 
 from __future__ import annotations
@@ -85,8 +84,8 @@ def build_fact(staged: DataFrame, service: str | Service, as_of: str | None = No
     """
     svc = SERVICES[service] if isinstance(service, str) else service
     columns = list(dict.fromkeys([*svc.fact_columns, *keep, *scope]))
-    keyed = passing_rows(staged, svc, as_of).select(*columns)
-    return drop_ambiguous(keyed, svc.id_col, scope).select(*svc.fact_columns, *keep)
+    keyed = passing_rows(staged, svc, as_of).select(*columns).repartition("DateID")
+    return drop_ambiguous(keyed, svc.id_col, ["DateID", *scope]).select(*svc.fact_columns, *keep)
 
 
 def ambiguous_trip_keys(staged: DataFrame, service: str | Service,

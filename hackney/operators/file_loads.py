@@ -24,7 +24,7 @@ def rows_by_file(staged: DataFrame, service: str, as_of: str | None = None) -> D
     """The fact of a batch in which every file passes the rules on its own and later files replace earlier ones."""
     key = SERVICES[service].id_col
     rows = build_fact(staged, service, as_of, scope=["source_file"], keep=["source_file"])
-    all_files = (Window.partitionBy(key).orderBy("source_file")
+    all_files = (Window.partitionBy("DateID", key).orderBy("source_file")
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (rows.withColumn(BROUGHT_BY, F.collect_list("source_file").over(all_files))
             .where(F.col("source_file") == F.element_at(BROUGHT_BY, -1)).drop("source_file"))
@@ -51,7 +51,7 @@ def load_files(table: MonthTable, stored: Version, raw: DataFrame, staged: DataF
     if not files:
         return stored
     svc, named = SERVICES[service], F.col("source_file").isin(list(files))
-    added = table.build(rows_by_file(staged.where(named), service, as_of))
+    added = table.build(rows_by_file(staged.where(named), service, as_of), arranged=True)
     held = table.read(stored, added.folders).select(MONTH, svc.id_col, F.col(BROUGHT_BY).alias("held"))
     brought = table.read(added).select(MONTH, svc.id_col, F.posexplode(BROUGHT_BY).alias("place", "file"))
     kept = {r.file: r for r in brought.join(held, [MONTH, svc.id_col], "left").groupBy("file").agg(

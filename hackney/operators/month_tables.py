@@ -77,9 +77,10 @@ class MonthTable:
         stored = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
         return stored.drop("load")
 
-    def build(self, rows: DataFrame, sources: dict | None = None, settings: dict | None = None) -> Version:
-        """A version that holds exactly ``rows``."""
-        return replace(self._stored(rows), sources=sources or {}, settings=settings or {})
+    def build(self, rows: DataFrame, sources: dict | None = None, settings: dict | None = None,
+              arranged: bool = False) -> Version:
+        """A version that holds exactly ``rows``; ``arranged`` if each day's rows already lie together."""
+        return replace(self._stored(rows, arranged), sources=sources or {}, settings=settings or {})
 
     @staticmethod
     def difference(old: dict[str, list[str]], new: dict[str, list[str]]) -> dict[str, list[str]]:
@@ -127,10 +128,11 @@ class MonthTable:
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/load={name}"
 
-    def _stored(self, rows: DataFrame) -> Version:
+    def _stored(self, rows: DataFrame, arranged: bool = False) -> Version:
         """Write rows to a new folder; returns the version that it makes by itself."""
         name = f"n{uuid.uuid4().hex}"
-        write_partitioned(rows.withColumn(MONTH, month_start(self.time_column)), self._folder(name), [MONTH])
+        write_partitioned(rows.withColumn(MONTH, month_start(self.time_column)), self._folder(name), [MONTH],
+                          arranged=arranged)
         written = self.spark.read.schema(StructType(list(rows.schema)).add(MONTH, "date")).parquet(self._folder(name))
         counts = dict(map(tuple, written.groupBy(F.col(MONTH).cast("string")).count().collect()))
         return Version(rows.schema.json(), {m: [name] for m in counts}, counts)

@@ -95,7 +95,7 @@ def load_increment(table: MonthTable, stored: Version, staged: DataFrame, servic
     batch = build_fact(batch_rows, svc, as_of)
     if service == "green":
         batch = exclude_loaded(batch, table.read(stored, recent), svc.id_col)
-    return table.merge(stored, batch, svc.id_col)[0]
+    return table.merge(stored, table.build(batch, arranged=service == "yellow"), svc.id_col)[0]
 
 
 def incremental_version(wh: TripWarehouse, service: str, late: str = "skip") -> Version:

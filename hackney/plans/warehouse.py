@@ -106,7 +106,7 @@ class TripWarehouse:
             settings = {"as_of": self.as_of, "rules": FACT_RULES, "landed": self.landed(TRIP_TABLES[service]), **choice}
             version = None if rebuild else table.version()
             if version is None or version.settings != settings:
-                version = table.publish(table.build(rows(), sources, settings))
+                version = table.publish(table.build(rows(), sources, settings, arranged=True))
             return version
 
     def rows_of(self, service: str, version: Version, months: list[str] | None = None) -> DataFrame:

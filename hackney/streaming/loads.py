@@ -31,7 +31,7 @@ def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
     Repeats within a file are already gone, so a key's window holds at most
     one row per file of the micro-batch.
     """
-    w = Window.partitionBy(key).orderBy(F.desc("source_file"))
+    w = Window.partitionBy("DateID", key).orderBy(F.desc("source_file"))
     return fact_rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
@@ -49,8 +49,8 @@ def load_batch(table: MonthTable, batch: DataFrame, service: str, as_of: str | N
         staged = staging.stage_yellow(batch)
     rows = build_fact(staged, svc, as_of, scope=["source_file"], keep=["source_file"])
     latest = latest_file_rows(rows, svc.id_col).drop("source_file")
-    stored = table.version()
-    table.publish(table.merge(stored, latest, svc.id_col)[0] if stored else table.build(latest))
+    stored, loaded = table.version(), table.build(latest, arranged=True)
+    table.publish(table.merge(stored, loaded, svc.id_col)[0] if stored else loaded)
 
 
 def start_fact_stream(table: MonthTable, source_path: str, schema: StructType, service: str, checkpoint_path: str,

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from hackney.operators.facts import build_fact
+from hackney.operators.file_loads import rows_by_file
 from hackney.operators.staging import stage_yellow
 from hackney.sources.tables import read_table
 from hackney.plans import dimensions, facts, quality, reports
 from hackney.plans.warehouse import warehouse
+from hackney.streaming.loads import latest_file_rows
 from tests.conftest import data_dir
 
 
@@ -30,6 +32,17 @@ def test_fact_build_pushes_timestamp_and_amount_filters_into_the_scan(spark):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("service", ["yellow", "green"])
+def test_fact_build_shuffles_trips_once_and_sorts_nothing_before(spark, service):
+    staged = warehouse(spark, data_dir("sf0.01")).staged(service)
+    steps = [build_fact(staged, service), rows_by_file(staged, service),
+             latest_file_rows(build_fact(staged, service, scope=["source_file"], keep=["source_file"]), f"{service}_id")]
+    for rows in steps:
+        tree = formatted(rows).split("\n\n")[0]
+        assert tree.count("Exchange") == 1
+        assert "Sort" not in tree.split("Exchange")[1] and "Aggregate" not in tree.split("Exchange")[1]
+
+
 @pytest.mark.parametrize("job", [reports.kpi_summary, reports.top_zones, reports.borough_flows,
                                  reports.vendor_payment_matrix, reports.fare_compliance,
                                  dimensions.trip_star_build, quality.quality_check_suite,
