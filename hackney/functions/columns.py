@@ -24,7 +24,7 @@ def micros_to_timestamp(c: str | Column) -> Column:
 
 def timestamp_to_micros(c: str | Column) -> Column:
     """Zoneless timestamp to epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", ts(EPOCH_TEXT), col(c))
+    return F.unix_micros(col(c).cast("timestamp"))
 
 
 def round_half_away(x: Column) -> Column:
@@ -42,8 +42,7 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
 
     Both ends are cut to the second first, so 00:00.9 to 01:00.1 counts 60.
     """
-    return F.timestamp_diff("SECOND", F.date_trunc("second", col(start)),
-                            F.date_trunc("second", col(end)))
+    return F.unix_seconds(col(end).cast("timestamp")) - F.unix_seconds(col(start).cast("timestamp"))
 
 
 def month_start(c: str | Column) -> Column:

@@ -122,7 +122,9 @@ def derive(df: DataFrame, svc: Service) -> DataFrame:
     df = df.withColumns(cols)
     secs = whole_seconds_between("pickup_datetime", "dropoff_datetime")
     dist, fare = F.col("trip_distance"), F.col("fare_amount")
-    df = df.withColumn("_secs", secs)
+    # Every later rule reads the seconds. Coming from a one-row generator they are computed once,
+    # instead of once more in each predicate that is pushed below this projection.
+    df = df.withColumn("_secs", F.explode(F.array(secs)))
     s = F.col("_secs")
     return df.withColumns({
         "trip_minutes": s / F.lit(60.0),

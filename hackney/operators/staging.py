@@ -82,32 +82,28 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
 def parse_records(raw: DataFrame, text_col: str = "record") -> DataFrame:
     """Add ``_v`` (the record as a variant) and ``_valid`` (record is a JSON object)."""
     text = F.col(text_col)
-    return raw.withColumn("_v", parse_whole_json(text)).withColumn(
+    return raw.withColumn("_v", F.explode(F.array(parse_whole_json(text)))).withColumn(
         "_valid", F.col("_v").isNotNull() & F.coalesce(text.rlike(JSON_OBJECT), F.lit(False)))
 
 
-def _json_int(key: str) -> Column:
-    return round_to_int(F.try_variant_get("_v", f"$.{key}", "double"))
-
-
-def _json_double(key: str) -> Column:
-    return F.try_variant_get("_v", f"$.{key}", "double")
-
-
-def _json_micros(key: str) -> Column:
-    return micros_to_timestamp(F.try_variant_get("_v", f"$.{key}", "bigint"))
+def with_record_fields(parsed: DataFrame) -> DataFrame:
+    """Add ``_f``: the fields of each parsed green record, taken in one pass. Keys match exactly, case kept."""
+    kinds = {**dict.fromkeys([*INT_FIELDS, *AMOUNT_FIELDS, "payment_type", "trip_type"], "double"),
+             "store_and_fwd_flag": "string", "lpep_pickup_datetime": "bigint", "lpep_dropoff_datetime": "bigint"}
+    fields = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
+    return parsed.withColumn("_f", F.explode(F.array(F.try_variant_get("_v", "$", f"struct<{fields}>"))))
 
 
 def green_fields() -> dict[str, Column]:
-    """Typed staged fields of a parsed green record. Keys match exactly, case kept."""
-    cols = {name: _json_int(name) for name in INT_FIELDS}
-    cols.update({name: _json_double(name) for name in AMOUNT_FIELDS})
-    cols["payment_type_id"] = _json_int("payment_type")
-    cols["store_and_fwd_flag"] = F.try_variant_get("_v", "$.store_and_fwd_flag", "string")
-    cols["pickup_datetime"] = _json_micros("lpep_pickup_datetime")
-    cols["dropoff_datetime"] = _json_micros("lpep_dropoff_datetime")
+    """Typed staged fields of a parsed green record."""
+    cols = {name: round_to_int(f"_f.{name}") for name in INT_FIELDS}
+    cols.update({name: F.col(f"_f.{name}") for name in AMOUNT_FIELDS})
+    cols["payment_type_id"] = round_to_int("_f.payment_type")
+    cols["store_and_fwd_flag"] = F.col("_f.store_and_fwd_flag")
+    cols["pickup_datetime"] = micros_to_timestamp("_f.lpep_pickup_datetime")
+    cols["dropoff_datetime"] = micros_to_timestamp("_f.lpep_dropoff_datetime")
     cols["source_file"] = F.col("source_file")
-    cols["trip_type_id"] = _json_double("trip_type")
+    cols["trip_type_id"] = F.col("_f.trip_type")
     return cols
 
 
@@ -125,8 +121,7 @@ def evaluate_once(df: DataFrame, columns: list[Column]) -> DataFrame:
 def stage_green(raw: DataFrame) -> DataFrame:
     """Typed projection of green JSON records that are valid JSON objects."""
     cols = green_fields()
-    return evaluate_once(parse_records(raw).where("_valid"),
-                         [cols[name].alias(name) for name in GREEN_STAGED])
+    return with_record_fields(parse_records(raw).where("_valid")).select(*[cols[name].alias(name) for name in GREEN_STAGED])
 
 
 def green_quarantine(raw: DataFrame) -> DataFrame:
@@ -137,7 +132,7 @@ def green_quarantine(raw: DataFrame) -> DataFrame:
 def stage_green_with_validity(raw: DataFrame) -> DataFrame:
     """All green rows, staged fields NULL for invalid ones, plus ``_valid`` and ``record``."""
     cols = green_fields()
-    return evaluate_once(parse_records(raw), [*[cols[name].alias(name) for name in GREEN_STAGED],
+    return evaluate_once(with_record_fields(parse_records(raw)), [*[cols[name].alias(name) for name in GREEN_STAGED],
                                                F.col("_valid"), F.col("record")])
 
 
