@@ -6,6 +6,9 @@ once in a batch is ambiguous, and every copy is dropped, not just the extras.
 Rows are shuffled once, by pickup date. A key contains its pickup time, so all its copies
 meet there, are counted, and can be written by month from where they are. Nothing is
 sorted or gathered before that shuffle, so the size of the landed files does not matter.
+Keys and measures follow from the other columns and are long, so they are added after it.
+Rows are then sorted once, by month first: the order serves the count of copies, later
+steps over the files of a trip, and the write by month.
 The copies of one key share a task, which sorts them on disk if they exceed its memory.
 """
 
@@ -13,15 +16,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import scaled_int, surrogate_key, timestamp_to_micros
+from hackney.functions.columns import month_start, scaled_int, surrogate_key, timestamp_to_micros
+from hackney.operators.month_tables import MONTH
 from hackney.operators.rules import (
+    FACT_BODY,
     KEY_COLUMNS,
     SERVICES,
     Service,
     apply_rules,
+    with_measures,
 )
 
 
@@ -57,12 +63,11 @@ def repeated_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFra
             .where(F.col("_copies") > 1))
 
 
-def drop_ambiguous(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Keep only rows whose key occurs once (within each scope); all copies of a repeat go.
+def drop_ambiguous(df: DataFrame, grouping: Sequence[str]) -> DataFrame:
+    """Keep only rows whose values of the ``grouping`` columns occur once; all copies of a repeat go.
 
     For a group of one row, ``first`` returns that row exactly.
     """
-    grouping = [*scope, key]
     others = [c for c in df.columns if c not in grouping]
     groups = df.groupBy(*grouping).agg(F.count(F.lit(1)).alias("_copies"),
                                        F.first(F.struct(*others)).alias("_row"))
@@ -80,12 +85,23 @@ def build_fact(staged: DataFrame, service: str | Service, as_of: str | None = No
     """The cleansed fact of a staged batch.
 
     ``scope`` limits the repeated-key judgement to groups (for example one
-    source file); ``keep`` carries extra columns through to the output.
+    source file); ``keep`` carries extra columns through to the output, among
+    them ``pickup_month`` on request, by which the rows of each task are then sorted.
     """
     svc = SERVICES[service] if isinstance(service, str) else service
-    columns = list(dict.fromkeys([*svc.fact_columns, *keep, *scope]))
-    keyed = passing_rows(staged, svc, as_of).select(*columns).repartition("DateID")
-    return drop_ambiguous(keyed, svc.id_col, ["DateID", *scope]).select(*svc.fact_columns, *keep)
+    carried = [c for c in dict.fromkeys([*FACT_BODY, *svc.extra_columns, *keep, *scope]) if c != MONTH]
+    passing = apply_rules(staged, svc, as_of).select(F.to_date("pickup_datetime").alias("DateID"), *carried)
+    measured = with_measures(passing.repartition("DateID")).drop("_secs")
+    # Coming from a one-row generator, keys are computed once per row and not in each comparison of the sort.
+    keys = F.struct(trip_key().alias(svc.id_col), month_start("pickup_datetime").alias(MONTH))
+    keyed = measured.select("*", F.inline(F.array(keys)))
+    single = drop_ambiguous(keyed, [MONTH, "DateID", svc.id_col, *scope])
+    return single.select(*svc.fact_columns, *keep)
+
+
+def by_trip(rows: DataFrame, key: str) -> WindowSpec:
+    """The rows of each trip in the order of their files, as ``build_fact`` leaves them."""
+    return Window.partitionBy(*(c for c in (MONTH, "DateID", key) if c in rows.columns)).orderBy("source_file")
 
 
 def ambiguous_trip_keys(staged: DataFrame, service: str | Service,

@@ -19,17 +19,18 @@ EMPTY_HIGH_WATER = "1900-01-01 00:00:00"
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      mode: str = "overwrite", overwrite: str = "static", arranged: bool = False) -> None:
+                      mode: str = "overwrite", overwrite: str = "static", arranged: bool = False, **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     Rows are rebalanced on the partition columns first, so each task writes
     few files; adaptive execution splits a month that is unusually large.
     ``arranged`` rows already lie together and are written where they are.
-    ``overwrite="dynamic"`` replaces only the partitions present in ``df``.
+    ``overwrite="dynamic"`` replaces only the partitions present in ``df``. Further
+    options go to the writer.
     """
     rows = df if arranged else df.hint("rebalance", *partition_cols)
     (rows.write.mode(mode)
-     .option("partitionOverwriteMode", overwrite)
+     .option("partitionOverwriteMode", overwrite).options(**options)
      .partitionBy(*partition_cols).parquet(path))
 
 

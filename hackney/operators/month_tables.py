@@ -110,9 +110,9 @@ class MonthTable:
         sources = {**version.sources, **(sources or {})}
         return replace(version, folders=folders, rows=rows, sources=sources), sum(replaced.values())
 
-    def replace_months(self, version: Version, rows: DataFrame, months: Sequence[str]) -> Version:
+    def replace_months(self, version: Version, rows: DataFrame, months: Sequence[str], arranged: bool = False) -> Version:
         """``version`` with the given months holding exactly ``rows``; the other months stay as they are."""
-        new = self._stored(rows)
+        new = self._stored(rows, arranged)
         beyond = set(new.folders) - set(months)
         if beyond:
             raise ValueError(f"rows of other months: {sorted(beyond)}")
@@ -131,8 +131,9 @@ class MonthTable:
     def _stored(self, rows: DataFrame, arranged: bool = False) -> Version:
         """Write rows to a new folder; returns the version that it makes by itself."""
         name = f"n{uuid.uuid4().hex}"
-        write_partitioned(rows.withColumn(MONTH, month_start(self.time_column)), self._folder(name), [MONTH],
-                          arranged=arranged)
-        written = self.spark.read.schema(StructType(list(rows.schema)).add(MONTH, "date")).parquet(self._folder(name))
+        schema = StructType([f for f in rows.schema if f.name != MONTH])
+        dated = rows if MONTH in rows.columns else rows.withColumn(MONTH, month_start(self.time_column))
+        write_partitioned(dated, self._folder(name), [MONTH], arranged=arranged, compression="zstd")
+        written = self.spark.read.schema(StructType(list(schema)).add(MONTH, "date")).parquet(self._folder(name))
         counts = dict(map(tuple, written.groupBy(F.col(MONTH).cast("string")).count().collect()))
-        return Version(rows.schema.json(), {m: [name] for m in counts}, counts)
+        return Version(schema.json(), {m: [name] for m in counts}, counts)

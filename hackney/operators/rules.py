@@ -119,7 +119,11 @@ def derive(df: DataFrame, svc: Service) -> DataFrame:
         for c in GREEN_MONEY:
             cols[c] = money(cols.get(c, F.col(c)))
         cols["trip_type_id"] = F.col("trip_type_id").try_cast("int")
-    df = df.withColumns(cols)
+    return with_measures(df.withColumns(cols))
+
+
+def with_measures(df: DataFrame) -> DataFrame:
+    """Add the duration, speed and price measures of trips whose defaults are filled."""
     secs = whole_seconds_between("pickup_datetime", "dropoff_datetime")
     dist, fare = F.col("trip_distance"), F.col("fare_amount")
     # Every later rule reads the seconds. Coming from a one-row generator they are computed once,

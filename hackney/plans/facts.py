@@ -23,7 +23,7 @@ from hackney.operators.loading import (
     high_water_mark,
     write_partitioned,
 )
-from hackney.operators.month_tables import MonthTable, Version
+from hackney.operators.month_tables import MONTH, MonthTable, Version
 from hackney.operators.rules import OUTCOMES, SERVICES, label_outcomes
 from hackney.plans.warehouse import TripWarehouse, warehouse
 
@@ -92,7 +92,7 @@ def load_increment(table: MonthTable, stored: Version, staged: DataFrame, servic
         high_water = high_water_mark(table.read(stored, [newest]) if newest else None)
         batch_rows = after_high_water(staged, high_water)
         recent = [m for m in stored.folders if m >= high_water.strftime("%Y-%m-01")]
-    batch = build_fact(batch_rows, svc, as_of)
+    batch = build_fact(batch_rows, svc, as_of, keep=[MONTH])
     if service == "green":
         batch = exclude_loaded(batch, table.read(stored, recent), svc.id_col)
     return table.merge(stored, table.build(batch, arranged=service == "yellow"), svc.id_col)[0]

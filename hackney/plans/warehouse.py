@@ -23,7 +23,7 @@ from hackney.functions.columns import file_month, money
 from hackney.operators import dimensions, staging
 from hackney.operators.facts import build_fact
 from hackney.operators.file_loads import rows_by_file
-from hackney.operators.month_tables import MonthTable, Version
+from hackney.operators.month_tables import MONTH, MonthTable, Version
 from hackney.operators.rules import SERVICES
 from hackney.session import configure, dataset_tag, warehouse_root, work_dir
 from hackney.sources.files import data_files
@@ -117,7 +117,7 @@ class TripWarehouse:
 
     def fact_version(self, service: str, rebuild: bool = False) -> Version:
         """The full build of a service's fact over everything landed."""
-        return self.kept(service, "current", lambda: build_fact(self.staged(service), service, self.as_of), rebuild)
+        return self.kept(service, "current", lambda: build_fact(self.staged(service), service, self.as_of, keep=[MONTH]), rebuild)
 
     def fact(self, service: str) -> DataFrame:
         return self.rows_of(service, self.fact_version(service))
@@ -126,7 +126,7 @@ class TripWarehouse:
         """The fact built only from files of months before ``month`` (YYYY-MM-DD)."""
         def rows() -> DataFrame:
             staged = self.staged(service).where(file_month("source_file") < F.lit(month).cast("date"))
-            return build_fact(staged, service, self.as_of)
+            return build_fact(staged, service, self.as_of, keep=[MONTH])
 
         return self.kept(service, f"before-{month}", rows)
 
