@@ -89,8 +89,11 @@ def fact_month_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_differences(table: MonthTable, stored: Version, full: Version, key: str) -> DataFrame:
-    """By month: rows of ``stored``, those of ``full`` that it lacks, and those that it has beyond ``full``."""
-    sides = [table.read(version).select(MONTH, key, F.lit(here).alias("stored"), F.lit(not here).alias("full"))
+    """By month: rows of ``stored``, those of ``full`` that it lacks, and those that it has beyond ``full``.
+
+    Trip keys are hexadecimal text; as bytes, half as much is shuffled.
+    """
+    sides = [table.read(version).select(MONTH, F.unhex(key).alias(key), F.lit(here).alias("stored"), F.lit(not here).alias("full"))
              for version, here in ((stored, True), (full, False))]
     keys = sides[0].unionByName(sides[1]).groupBy(MONTH, key).agg(F.max("stored").alias("stored"), F.max("full").alias("full"))
     return keys.groupBy(F.col(MONTH).cast("string").alias("month")).agg(
