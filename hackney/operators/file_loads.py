@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.operators.facts import build_fact
+from hackney.operators.facts import build_fact, by_trip
 from hackney.operators.month_tables import MONTH, MonthTable, Version
 from hackney.operators.rules import SERVICES
 from hackney.sources.landing import files_to_load
@@ -23,9 +23,8 @@ BROUGHT_BY = "source_files"
 def rows_by_file(staged: DataFrame, service: str, as_of: str | None = None) -> DataFrame:
     """The fact of a batch in which every file passes the rules on its own and later files replace earlier ones."""
     key = SERVICES[service].id_col
-    rows = build_fact(staged, service, as_of, scope=["source_file"], keep=["source_file"])
-    all_files = (Window.partitionBy("DateID", key).orderBy("source_file")
-                 .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = build_fact(staged, service, as_of, scope=["source_file"], keep=["source_file", MONTH])
+    all_files = by_trip(rows, key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (rows.withColumn(BROUGHT_BY, F.collect_list("source_file").over(all_files))
             .where(F.col("source_file") == F.element_at(BROUGHT_BY, -1)).drop("source_file"))
 
@@ -52,7 +51,10 @@ def load_files(table: MonthTable, stored: Version, raw: DataFrame, staged: DataF
         return stored
     svc, named = SERVICES[service], F.col("source_file").isin(list(files))
     added = table.build(rows_by_file(staged.where(named), service, as_of), arranged=True)
-    held = table.read(stored, added.folders).select(MONTH, svc.id_col, F.col(BROUGHT_BY).alias("held"))
+    # Only the stored trips that the files bring again matter below; they are looked up once.
+    held = (table.read(stored, added.folders).select(MONTH, svc.id_col, F.col(BROUGHT_BY).alias("held"))
+            .join(table.read(added).select(MONTH, svc.id_col), [MONTH, svc.id_col], "left_semi").persist())
+    held.count()
     brought = table.read(added).select(MONTH, svc.id_col, F.posexplode(BROUGHT_BY).alias("place", "file"))
     kept = {r.file: r for r in brought.join(held, [MONTH, svc.id_col], "left").groupBy("file").agg(
         F.count("*").alias("kept"), F.count_if((F.col("place") > 0) | F.col("held").isNotNull()).alias("replaced")).collect()}
@@ -62,7 +64,9 @@ def load_files(table: MonthTable, stored: Version, raw: DataFrame, staged: DataF
         new, replaced = (kept[name].kept, kept[name].replaced) if name in kept else (0, 0)
         rows += new - replaced
         log[name] = {**files[name], "records": records.get(name, 0), "kept": new, "replaced": replaced, "fact_rows": rows}
-    return table.merge(stored, _with_earlier_files(table, added, held, svc.id_col), svc.id_col, log)[0]
+    loaded = table.merge(stored, _with_earlier_files(table, added, held, svc.id_col), svc.id_col, log)[0]
+    held.unpersist()
+    return loaded
 
 
 def _with_earlier_files(table: MonthTable, added: Version, held: DataFrame, key: str) -> Version:
@@ -73,7 +77,7 @@ def _with_earlier_files(table: MonthTable, added: Version, held: DataFrame, key:
         return added
     before = F.array_except(F.coalesce("held", F.array().cast("array<string>")), BROUGHT_BY)
     named = again.where(F.col(MONTH).cast("string").isin(months)).withColumn(BROUGHT_BY, F.concat(before, BROUGHT_BY))
-    return table.replace_months(added, named.drop("held", MONTH), months)
+    return table.replace_months(added, named.drop("held"), months)
 
 
 def withdraw_file(table: MonthTable, stored: Version, staged: DataFrame, service: str, file: str,
