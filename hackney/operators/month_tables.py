@@ -98,12 +98,14 @@ class MonthTable:
         added = batch if isinstance(batch, Version) else self._stored(batch)
         shared = [m for m in added.folders if m in version.folders]
         keys = self.read(added, shared).select(key, MONTH)
-        replaced = dict(map(tuple, self.read(version, shared).select(key, MONTH).join(keys, [MONTH, key], "left_semi")
-                            .groupBy(F.col(MONTH).cast("string")).count().collect())) if shared else {}
+        # Kept with its true size, so that few replaced keys are sent to the stored rows and not the rows to them.
+        gone = self.read(version, shared).select(key, MONTH).join(keys, [MONTH, key], "left_semi").persist()
+        replaced = dict(map(tuple, gone.groupBy(F.col(MONTH).cast("string")).count().collect())) if shared else {}
         folders, rows = dict(version.folders), dict(version.rows)
         if replaced:
-            stay = self.read(version, replaced).join(keys, [MONTH, key], "left_anti")
-            folders |= {m: [] for m in replaced} | self._stored(stay.drop(MONTH)).folders
+            stay = self.read(version, replaced).join(gone, [MONTH, key], "left_anti")
+            folders |= {m: [] for m in replaced} | self._stored(stay).folders
+        gone.unpersist()
         for month, n in added.rows.items():
             folders[month] = folders.get(month, []) + added.folders[month]
             rows[month] = rows.get(month, 0) - replaced.get(month, 0) + n
