@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hackney.operators import staging
-from hackney.operators.facts import build_fact
-from hackney.operators.month_tables import MonthTable
+from hackney.operators.facts import build_fact, by_trip
+from hackney.operators.month_tables import MONTH, MonthTable
 from hackney.operators.rules import SERVICES
 
 
@@ -31,8 +31,8 @@ def latest_file_rows(fact_rows: DataFrame, key: str) -> DataFrame:
     Repeats within a file are already gone, so a key's window holds at most
     one row per file of the micro-batch.
     """
-    w = Window.partitionBy("DateID", key).orderBy(F.desc("source_file"))
-    return fact_rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    later = F.lead(F.lit(True)).over(by_trip(fact_rows, key))
+    return fact_rows.withColumn("_later", later).where("_later is null").drop("_later")
 
 
 def load_batch(table: MonthTable, batch: DataFrame, service: str, as_of: str | None = None,
@@ -47,7 +47,7 @@ def load_batch(table: MonthTable, batch: DataFrame, service: str, as_of: str | N
         staged = parsed.where("_valid").drop("_valid", "record")
     else:
         staged = staging.stage_yellow(batch)
-    rows = build_fact(staged, svc, as_of, scope=["source_file"], keep=["source_file"])
+    rows = build_fact(staged, svc, as_of, scope=["source_file"], keep=["source_file", MONTH])
     latest = latest_file_rows(rows, svc.id_col).drop("source_file")
     stored, loaded = table.version(), table.build(latest, arranged=True)
     table.publish(table.merge(stored, loaded, svc.id_col)[0] if stored else loaded)
