@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.operators.facts import build_fact, by_trip
+from hackney.operators.facts import build_fact, by_trip, drop_ambiguous, passing_rows
 from hackney.operators.month_tables import MONTH, MonthTable, Version
 from hackney.operators.rules import SERVICES
 from hackney.sources.landing import files_to_load
@@ -87,20 +87,22 @@ def withdraw_file(table: MonthTable, stored: Version, staged: DataFrame, service
     Trips that only this file brought go. Where it had replaced another file's values, these
     return, from that file's records. Only months in which the file has trips are written.
     """
-    key = SERVICES[service].id_col
+    svc = SERVICES[service]
+    key = svc.id_col
     if file not in stored.sources:
         return stored
     touched = table.read(stored).where(F.array_contains(BROUGHT_BY, file))
     others = F.array_remove(BROUGHT_BY, file)
     months = [r[0] for r in touched.select(F.col(MONTH).cast("string")).distinct().collect()]
     rows = table.read(stored, months).withColumn("latest", F.element_at(BROUGHT_BY, -1) == file).withColumn(BROUGHT_BY, others)
-    stay = rows.where(~F.col("latest")).drop("latest", MONTH)
+    stay = rows.where(~F.col("latest")).drop("latest")
     lost = rows.where(F.col("latest") & (F.size(BROUGHT_BY) > 0)).select(
-        key, F.element_at(BROUGHT_BY, -1).alias("source_file"), BROUGHT_BY)
+        MONTH, key, F.element_at(BROUGHT_BY, -1).alias("source_file"), BROUGHT_BY).persist()
     earlier = [r[0] for r in lost.select("source_file").distinct().collect()]
     in_months = F.trunc("pickup_datetime", "month").cast("string").isin(months)
-    restored = build_fact(staged.where(F.col("source_file").isin(earlier) & in_months), service, as_of,
-                          scope=["source_file"], keep=["source_file"]).join(lost, [key, "source_file"]).drop("source_file")
+    again = passing_rows(staged.where(F.col("source_file").isin(earlier) & in_months), svc, as_of)
+    restored = drop_ambiguous(again.join(lost, [key, "source_file"]), [MONTH, key, "source_file"]).select(*stay.columns)
     sources = {name: entry for name, entry in stored.sources.items() if name != file}
-    changed = table.replace_months(stored, stay.unionByName(restored), months) if months else stored
+    changed = table.replace_months(stored, stay.unionByName(restored), months, arranged=True) if months else stored
+    lost.unpersist()
     return replace(changed, sources=sources)
