@@ -25,7 +25,7 @@ from hackney.operators.facts import build_fact
 from hackney.operators.file_loads import rows_by_file
 from hackney.operators.month_tables import MONTH, MonthTable, Version
 from hackney.operators.rules import SERVICES
-from hackney.session import configure, dataset_tag, warehouse_root, work_dir
+from hackney.session import configure, dataset_tag, fit_shuffles, warehouse_root, work_dir
 from hackney.sources.files import data_files
 from hackney.sources.tables import TRIP_TABLES, raw_trips, read_table, table_path
 
@@ -76,6 +76,7 @@ class TripWarehouse:
 
     def raw(self, service: str) -> DataFrame:
         files = self.landed(TRIP_TABLES[service])
+        fit_shuffles(self.spark, sum(size for size, _ in files.values()))
         return self._frame(f"raw:{service}:{sorted(files.items())}", lambda: raw_trips(self.spark, self.data_dir, service))
 
     def staged(self, service: str) -> DataFrame:

@@ -33,6 +33,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# A shuffle of trips gets a part for so many landed bytes. Up to this number of parts, Spark writes rows
+# straight to them; beyond it, each task would first gather and sort all that it sends.
+LANDED_BYTES_PER_PART = 4_000_000
+MOST_PARTS = 200
+
+
+def fit_shuffles(spark: SparkSession, landed_bytes: int) -> None:
+    """Let shuffles begin with enough parts for the landed files, so that each part fits a task's memory.
+
+    Adaptive execution joins parts that turn out small. A larger number set before stays.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    now = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(landed_bytes // LANDED_BYTES_PER_PART, MOST_PARTS)
+    if wanted > now:
+        spark.conf.set(key, str(wanted))
+
+
 def build_session(master: str | None = None, app_name: str = "hackney",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.

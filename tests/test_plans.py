@@ -6,10 +6,12 @@ import pytest
 
 from hackney.operators.facts import build_fact
 from hackney.operators.file_loads import rows_by_file
+from hackney.operators.month_tables import MONTH
 from hackney.operators.staging import stage_yellow
 from hackney.sources.tables import read_table
 from hackney.plans import dimensions, facts, quality, reports
 from hackney.plans.warehouse import warehouse
+from hackney.session import fit_shuffles
 from hackney.streaming.loads import latest_file_rows
 from tests.conftest import data_dir
 
@@ -43,6 +45,28 @@ def test_fact_build_shuffles_trips_once_and_sorts_nothing_before(spark, service)
         assert "Sort" not in tree.split("Exchange")[1] and "Aggregate" not in tree.split("Exchange")[1]
 
 
+@pytest.mark.parametrize("service", ["yellow", "green"])
+def test_fact_build_shuffles_no_derived_columns_and_sorts_once_for_count_and_write(spark, service):
+    staged, key = warehouse(spark, data_dir("sf0.01")).staged(service), f"{service}_id"
+    by_file = build_fact(staged, service, scope=["source_file"], keep=["source_file", MONTH])
+    for rows in (build_fact(staged, service, keep=[MONTH]), rows_by_file(staged, service), latest_file_rows(by_file, key)):
+        tree, *steps = formatted(rows.sortWithinPartitions(MONTH)).split("\n\n")
+        shuffled = next(step for step in steps if ") Exchange" in step)
+        assert "pickup_datetime" in shuffled and not any(c in shuffled for c in (key, "mph", "fare_per_mile", "trip_minutes"))
+        assert tree.count("- Sort (") == 1
+
+
+def test_shuffles_get_more_parts_for_more_landed_bytes_and_never_fewer(spark):
+    session = spark.newSession()
+    parts = lambda: session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    fit_shuffles(session, 1_000_000)
+    assert parts() is None
+    for landed, expected in ((100_000_000, "25"), (6_000_000_000, "200"), (100_000_000, "200")):
+        fit_shuffles(session, landed)
+        assert parts() == expected
+
+
 @pytest.mark.parametrize("job", [reports.kpi_summary, reports.top_zones, reports.borough_flows,
                                  reports.vendor_payment_matrix, reports.fare_compliance,
                                  dimensions.trip_star_build, quality.quality_check_suite,
