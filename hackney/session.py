@@ -38,12 +38,21 @@ def configure(spark: SparkSession) -> SparkSession:
 LANDED_BYTES_PER_PART = 4_000_000
 MOST_PARTS = 200
 
+# Adaptive execution joins small parts up to this size. A task that sorts trips needs about six times as
+# much memory as it reads, and fewer, larger parts also leave cores idle at the end.
+JOINED_PART_BYTES = 16 * 1024 * 1024
+
 
 def fit_shuffles(spark: SparkSession, landed_bytes: int) -> None:
     """Let shuffles begin with enough parts for the landed files, so that each part fits a task's memory.
 
-    Adaptive execution joins parts that turn out small. A larger number set before stays.
+    Adaptive execution joins parts that turn out small, but only up to ``JOINED_PART_BYTES``. A larger
+    number of parts or a smaller size set before stays.
     """
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(size)) > JOINED_PART_BYTES:
+        spark.conf.set(size, str(JOINED_PART_BYTES))
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     now = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(landed_bytes // LANDED_BYTES_PER_PART, MOST_PARTS)

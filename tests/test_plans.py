@@ -67,6 +67,15 @@ def test_shuffles_get_more_parts_for_more_landed_bytes_and_never_fewer(spark):
         assert parts() == expected
 
 
+def test_joined_parts_of_a_shuffle_stay_small_enough_to_sort_in_memory(spark):
+    session, size = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fit_shuffles(session, 1_000_000)
+    assert session.conf.get(size) == str(16 * 1024 * 1024)
+    session.conf.set(size, "64k")
+    fit_shuffles(session, 6_000_000_000)
+    assert session.conf.get(size) == "64k"
+
+
 @pytest.mark.parametrize("job", [reports.kpi_summary, reports.top_zones, reports.borough_flows,
                                  reports.vendor_payment_matrix, reports.fare_compliance,
                                  dimensions.trip_star_build, quality.quality_check_suite,
