@@ -51,9 +51,14 @@ def month_start(c: str | Column) -> Column:
 
 
 def file_month(source_file: str | Column) -> Column:
-    """The month named in a monthly file name (``..._YYYY-MM.parquet``) as a DATE."""
-    ym = F.regexp_extract(col(source_file), r"(\d{4})-(\d{2})\.parquet$", 0)
-    return F.try_to_date(F.concat(F.substring(ym, 1, 7), F.lit("-01")), "yyyy-MM-dd")
+    """The month named in a monthly file name (``...YYYY-MM.parquet``) as a DATE.
+
+    Every raw record is asked for it, so the name is cut and not searched by a pattern. Only text
+    that the date gives back unchanged is a month.
+    """
+    day = F.concat(F.substring(col(source_file), -len("YYYY-MM.parquet"), len("YYYY-MM")), F.lit("-01"))
+    month = day.try_cast("date")
+    return F.when(col(source_file).endswith(".parquet") & (month.cast("string") == day), month)
 
 
 def money(c: str | Column) -> Column:

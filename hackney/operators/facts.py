@@ -93,7 +93,7 @@ def build_fact(staged: DataFrame, service: str | Service, as_of: str | None = No
     passing = apply_rules(staged, svc, as_of).select(F.to_date("pickup_datetime").alias("DateID"), *carried)
     measured = with_measures(passing.repartition("DateID")).drop("_secs")
     # Coming from a one-row generator, keys are computed once per row and not in each comparison of the sort.
-    keys = F.struct(trip_key().alias(svc.id_col), month_start("pickup_datetime").alias(MONTH))
+    keys = F.struct(trip_key().alias(svc.id_col), month_start("DateID").alias(MONTH))
     keyed = measured.select("*", F.inline(F.array(keys)))
     single = drop_ambiguous(keyed, [MONTH, "DateID", svc.id_col, *scope])
     return single.select(*svc.fact_columns, *keep)

@@ -91,7 +91,9 @@ def check_suite(wh: TripWarehouse, models: dict[str, DataFrame] | None = None) -
     """
     models = models or {m: _model(wh, m) for m in (*C.FACT_MODELS, *C.SOURCE_MODELS)}
     parts = [_counts(wh, m, rows=rows) for m, rows in models.items()]
-    parts += [C.unique_failures(models[m], m, SERVICES[m].id_col) for m in C.FACT_MODELS]
+    # Trip keys are hexadecimal text; as bytes, half as much is grouped and shuffled.
+    keys = {m: models[m].select(F.unhex(SERVICES[m].id_col).alias(SERVICES[m].id_col)) for m in C.FACT_MODELS}
+    parts += [C.unique_failures(keys[m], m, SERVICES[m].id_col) for m in C.FACT_MODELS]
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +103,13 @@ def month_differences(table: MonthTable, stored: Version, full: Version, key: st
 
 
 def check_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality suite's results before and after the incremental loads, each run beside the one before."""
+    """The quality suite's results before and after the incremental loads, each run beside the one before.
+
+    Both loads and both runs read the green records. Parsing these takes longer than all else that is done
+    with them, so they are parsed once and kept on disk; Spark reads them from there whenever they are staged again.
+    """
     wh = warehouse(spark, data_dir)
+    parsed = wh.staged("green").persist(StorageLevel.DISK_ONLY)
     path = wh.path(f"check_history-{uuid.uuid4().hex}")
     early = file_month("source_file") < F.lit(INCREMENTAL_SPLIT).cast("date")
     first = {s: wh.rows_of(s, wh.version_before(s, INCREMENTAL_SPLIT)) for s in SERVICES}
@@ -111,5 +117,6 @@ def check_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
     record_run(check_suite(wh, first), path)
     second = {s: wh.rows_of(s, incremental_version(wh, s)) for s in SERVICES} | {f"{s}_source": wh.staged(s) for s in SERVICES}
     record_run(check_suite(wh, second), path)
+    parsed.unpersist()
     return spark.read.parquet(path).select("run", "run_at", "model", "column_name", "check_type", "failures", "passed",
                                            "previous_failures", "change")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hackney.functions.columns import moment, parse_whole_json
+from hackney.functions.columns import file_month, moment, parse_whole_json
 from hackney.operators import loading, reports
 from hackney.operators.checks import primary_key
 from hackney.sources.tables import read_landed
@@ -75,3 +75,10 @@ def test_balance_and_travel_times_by_hand(spark):
     assert balance[(2, 7, 23)] == (None, 1, 0, -1) and sum(b[3] for b in balance.values()) == 0
     times = {tuple(r)[:3]: tuple(r)[3:] for r in reports.route_travel_times(trips).collect()}
     assert times[(1, 2, 8)] == (2, 10.0, 30.0, 30.0, 10 / 30) and times[(1, 2, 12)] == (1, 40.0, 40.0, 30.0, 40 / 30)
+
+
+def test_only_names_that_end_in_a_month_have_one(spark):
+    names = {"yellow_tripdata_2024-02.parquet": datetime.date(2024, 2, 1), "2024-02.parquet": datetime.date(2024, 2, 1),
+             "a_2024-13.parquet": None, "12024-2.parquet": None, "a_2024-2.parquet": None, "a_2024-02.csv": None, "": None, None: None}
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", file_month("name").alias("month")).collect()
+    assert {r.name: r.month for r in rows} == names

@@ -13,7 +13,7 @@ from hackney.operators.checks import record_run
 from hackney.operators.file_loads import BROUGHT_BY, load_files, rows_by_file, withdraw_file
 from hackney.operators.month_tables import MONTH, MonthTable
 from hackney.operators.zone_totals import read_totals, refresh_totals, zone_day_totals
-from hackney.plans import facts, streams, upkeep
+from hackney.plans import facts, quality, streams, upkeep
 from hackney.plans.warehouse import warehouse
 from tests.conftest import data_dir
 
@@ -141,3 +141,17 @@ def test_both_suite_runs_hold_every_check(spark):
     rows = upkeep.check_results_history(spark, data_dir("sf0.001")).collect()
     assert Counter(r.run for r in rows) == {1: 76, 2: 76}
     assert all((r.change is None) == (r.run == 1) for r in rows)
+
+
+def test_check_history_parses_green_records_once(spark, monkeypatch):
+    plans = []
+
+    def noted(wh, models):
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(models["green_source"]._jdf.queryExecution(), "simple"))
+        return quality.check_suite(wh, models)
+
+    monkeypatch.setattr(upkeep, "check_suite", noted)
+    upkeep.check_results_history(spark, data_dir("sf0.001"))
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert not warehouse(spark, data_dir("sf0.001")).staged("green").storageLevel.useDisk
