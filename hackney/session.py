@@ -33,29 +33,32 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# A shuffle of trips gets a part for so many landed bytes. Up to this number of parts, Spark writes rows
-# straight to them; beyond it, each task would first gather and sort all that it sends.
+# A shuffle of trips gets a part for so many landed bytes, so that parts stay small however much has landed.
 LANDED_BYTES_PER_PART = 4_000_000
-MOST_PARTS = 200
 
 # Adaptive execution joins small parts up to this size. A task that sorts trips needs about six times as
 # much memory as it reads, and fewer, larger parts also leave cores idle at the end.
 JOINED_PART_BYTES = 16 * 1024 * 1024
 
+# With more than 200 parts, a task that reads files holds the rows that it sends on until all are sorted by
+# part, so it reads no more than this.
+READ_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def fit_shuffles(spark: SparkSession, landed_bytes: int) -> None:
-    """Let shuffles begin with enough parts for the landed files, so that each part fits a task's memory.
+    """Let tasks read and shuffles deal out the landed files in pieces that fit a task's memory.
 
     Adaptive execution joins parts that turn out small, but only up to ``JOINED_PART_BYTES``. A larger
-    number of parts or a smaller size set before stays.
+    number of parts or smaller sizes set before stay.
     """
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    if in_bytes(spark.conf.get(size)) > JOINED_PART_BYTES:
-        spark.conf.set(size, str(JOINED_PART_BYTES))
+    for size, most in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", JOINED_PART_BYTES),
+                       ("spark.sql.files.maxPartitionBytes", READ_BYTES_PER_TASK)):
+        if in_bytes(spark.conf.get(size)) > most:
+            spark.conf.set(size, str(most))
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     now = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(landed_bytes // LANDED_BYTES_PER_PART, MOST_PARTS)
+    wanted = landed_bytes // LANDED_BYTES_PER_PART
     if wanted > now:
         spark.conf.set(key, str(wanted))
 

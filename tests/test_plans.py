@@ -62,7 +62,7 @@ def test_shuffles_get_more_parts_for_more_landed_bytes_and_never_fewer(spark):
     session.conf.set("spark.sql.shuffle.partitions", "8")
     fit_shuffles(session, 1_000_000)
     assert parts() is None
-    for landed, expected in ((100_000_000, "25"), (6_000_000_000, "200"), (100_000_000, "200")):
+    for landed, expected in ((100_000_000, "25"), (6_000_000_000, "1500"), (100_000_000, "1500")):
         fit_shuffles(session, landed)
         assert parts() == expected
 
@@ -76,6 +76,16 @@ def test_joined_parts_of_a_shuffle_stay_small_enough_to_sort_in_memory(spark):
     assert session.conf.get(size) == "64k"
 
 
+def test_tasks_read_no_more_landed_rows_than_they_can_hold(spark):
+    session, size = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(size, "128m")
+    fit_shuffles(session, 6_000_000_000)
+    assert session.conf.get(size) == str(32 * 1024 * 1024)
+    session.conf.set(size, "64k")
+    fit_shuffles(session, 6_000_000_000)
+    assert session.conf.get(size) == "64k"
+
+
 @pytest.mark.parametrize("job", [reports.kpi_summary, reports.top_zones, reports.borough_flows,
                                  reports.vendor_payment_matrix, reports.fare_compliance,
                                  dimensions.trip_star_build, quality.quality_check_suite,
